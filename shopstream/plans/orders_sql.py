@@ -158,3 +158,81 @@ firsts AS (SELECT user_id, substr(min(create_time), 1, 10) AS d FROM buying GROU
 SELECT create_date, count(DISTINCT user_id) AS buyers,
        (SELECT count(*) FROM firsts WHERE d = b.create_date) AS first_time_buyers
 FROM buying b GROUP BY create_date"""
+
+# ---- sale rows ---------------------------------------------------------------------------------
+
+_WIDE = """,
+wide AS (
+  SELECT s.order_detail_id, s.order_id, s.user_id, s.sku_id, s.sku_name, s.order_price AS sku_price, s.sku_num,
+         k.tm_id AS sku_tm_id, k.category3_id, s.province_id, upper(u.gender) AS user_gender,
+         CAST(year(CAST(s.dt AS DATE)) - year(u.birthday)
+              - CASE WHEN month(CAST(s.dt AS DATE)) < month(u.birthday)
+                       OR (month(CAST(s.dt AS DATE)) = month(u.birthday)
+                           AND day(CAST(s.dt AS DATE)) < day(u.birthday)) THEN 1 ELSE 0 END AS INTEGER) AS user_age,
+         u.user_level, s.dt
+  FROM sale_rows s
+  LEFT JOIN users u ON TRY_CAST(s.user_id AS BIGINT) = u.id
+  LEFT JOIN sku_info k ON TRY_CAST(s.sku_id AS BIGINT) = k.id)
+"""
+
+
+def _matches(dt: str, keyword: str) -> str:
+    terms = keyword.lower().split()
+    cond = " AND ".join(f"contains(lower(sku_name), '{t}')" for t in terms) or "TRUE"
+    return f",\nmatches AS (SELECT * FROM wide WHERE dt = '{dt}' AND {cond})\n"
+
+
+ORDER_DETAIL_JOIN = BASE + """
+SELECT order_detail_id, order_id, user_id, province_id, sku_id, sku_name, order_price, sku_num, total_amount,
+       create_date, create_hour FROM sale_rows"""
+
+SALE_DETAIL_WIDE = BASE + _WIDE + "SELECT * FROM wide"
+
+SALE_DETAIL_SEARCH = BASE + _WIDE + _matches("2026-03-09", "nova PHONE") + "SELECT * FROM matches"
+
+SALE_DETAIL_PAGE = BASE + _WIDE + _matches("2026-03-09", "nova") + """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY TRY_CAST(order_detail_id AS BIGINT), order_detail_id) - 1 AS BIGINT)
+           AS position, *, (SELECT count(*) FROM matches) AS total
+  FROM matches) WHERE position >= 10 AND position < 20"""
+
+AGE_BAND_SHARE = BASE + _WIDE + _matches("2026-03-09", "nova") + """
+SELECT CASE WHEN user_age IS NULL THEN 'unknown' WHEN user_age < 20 THEN '<20' WHEN user_age < 30 THEN '20-29'
+            ELSE '>=30' END AS band, count(*) AS lines, count(*) / (SELECT count(*) FROM matches) AS share
+FROM matches GROUP BY ALL"""
+
+GENDER_SHARE = BASE + _WIDE + _matches("2026-03-09", "nova") + """
+SELECT coalesce(user_gender, 'unknown') AS gender, count(*) AS lines,
+       count(*) / (SELECT count(*) FROM matches) AS share
+FROM matches GROUP BY ALL"""
+
+SALES_BY_PROVINCE = BASE + """
+SELECT province_id, p.name, sum(sku_num) AS units, count(*) AS lines
+FROM sale_rows LEFT JOIN base_province p ON TRY_CAST(province_id AS BIGINT) = p.id GROUP BY ALL"""
+
+USER_SKU_DAILY = BASE + """
+SELECT dt, user_id, sku_id, sum(sku_num) AS sku_num, count(DISTINCT order_id) AS order_count,
+       CAST(sum(CAST(order_price * sku_num AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS order_amount
+FROM sale_rows GROUP BY ALL"""
+
+ORDER_LINE_RECONCILE = BASE + """
+SELECT order_id, dt, count(*) AS lines,
+       CAST(sum(CAST(order_price * sku_num AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS lines_amount,
+       any_value(total_amount) AS total_amount,
+       CAST(any_value(total_amount) - sum(CAST(order_price * sku_num AS DECIMAL(18,2))) AS DECIMAL(18,2))
+         AS difference
+FROM sale_rows GROUP BY order_id, dt"""
+
+SKU_TOPK_DAILY = BASE + """,
+per AS (SELECT dt, sku_id, sum(coalesce(sku_num, 0)) AS units,
+               CAST(sum(CAST(order_price * sku_num AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS amount
+        FROM sale_rows GROUP BY ALL)
+SELECT * FROM (
+  SELECT dt, CAST(row_number() OVER (PARTITION BY dt ORDER BY units DESC, TRY_CAST(sku_id AS BIGINT), sku_id)
+                  AS INTEGER) AS rank, sku_id, units, amount FROM per) WHERE rank <= 10"""
+
+SKU_HEAVY_HITTERS = BASE + """,
+per AS (SELECT dt, sku_id, sum(coalesce(sku_num, 0)) AS units FROM sale_rows GROUP BY ALL),
+days AS (SELECT dt, sum(units) AS day_units FROM per GROUP BY dt)
+SELECT dt, sku_id, CAST(units AS DOUBLE) AS units_estimate, CAST(day_units AS BIGINT) AS day_units
+FROM per JOIN days USING (dt) WHERE units >= 0.01 * day_units"""
