@@ -160,3 +160,33 @@ FROM distinct_actions WHERE itemid IS NOT NULL GROUP BY ALL"""
 PAGE_FLOW = STARTUPS + """
 SELECT log_date, pgid, npgid, count(*) AS actions, count(DISTINCT mid) AS devices
 FROM distinct_actions WHERE pgid IS NOT NULL AND npgid IS NOT NULL GROUP BY ALL"""
+
+# Every action in its 30 windows (start every 10 s, 300 s long), then the rule per device window.
+_ALERT_WINDOWS = """,
+wins AS (SELECT a.*, (a.ts // 10000 - k) * 10000 AS ws FROM distinct_actions a, range(30) t(k)),
+per AS (
+  SELECT mid, ws,
+    list_sort(list(DISTINCT uid) FILTER (WHERE evid = 'coupon' AND uid IS NOT NULL)) AS uids,
+    list_sort(list(DISTINCT itemid) FILTER (WHERE evid = 'coupon' AND itemid IS NOT NULL)) AS item_ids,
+    list(evid ORDER BY ts, msg_id) AS events, bool_or(coalesce(evid = 'clickItem', FALSE)) AS clicked
+  FROM wins GROUP BY mid, ws),
+alerting AS (
+  SELECT mid, make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 300000) * 1000) AS window_end,
+         uids, item_ids, events, mid || '_' || CAST((ws + 300000) // 60000 AS VARCHAR) AS alert_id,
+         ws + 300000 AS ts
+  FROM per WHERE len(uids) >= 3 AND NOT clicked),
+alerts AS (
+  SELECT alert_id, mid, uids, item_ids, events, ts FROM (
+    SELECT *, row_number() OVER (PARTITION BY alert_id ORDER BY ts DESC) AS rn FROM alerting) WHERE rn = 1)
+"""
+
+COUPON_ALERT_WINDOWS = STARTUPS + _ALERT_WINDOWS + """
+SELECT mid, window_start, window_end, uids, item_ids, events, alert_id FROM alerting"""
+
+COUPON_ALERTS = STARTUPS + _ALERT_WINDOWS + "SELECT * FROM alerts"
+
+ALERT_DAILY_SUMMARY = STARTUPS + _ALERT_WINDOWS + """
+SELECT strftime(epoch_ms(ts), '%Y-%m-%d') AS alert_date, count(*) AS alerts, count(DISTINCT mid) AS devices,
+       (SELECT count(DISTINCT u) FROM (SELECT unnest(uids) AS u FROM alerts b
+         WHERE strftime(epoch_ms(b.ts), '%Y-%m-%d') = strftime(epoch_ms(a.ts), '%Y-%m-%d'))) AS accounts
+FROM alerts a GROUP BY ALL"""
