@@ -190,3 +190,12 @@ SELECT strftime(epoch_ms(ts), '%Y-%m-%d') AS alert_date, count(*) AS alerts, cou
        (SELECT count(DISTINCT u) FROM (SELECT unnest(uids) AS u FROM alerts b
          WHERE strftime(epoch_ms(b.ts), '%Y-%m-%d') = strftime(epoch_ms(a.ts), '%Y-%m-%d'))) AS accounts
 FROM alerts a GROUP BY ALL"""
+
+DAU_HOURS_REPORT = STARTUPS + """,
+hours AS (SELECT lpad(CAST(h AS VARCHAR), 2, '0') AS hour FROM range(24) t(h)),
+days AS (SELECT DISTINCT log_date AS report_date FROM first_launch)
+SELECT report_date, hour,
+  (SELECT count(*) FROM first_launch WHERE log_date = report_date AND log_hour = hour) AS today,
+  (SELECT count(*) FROM first_launch
+   WHERE log_date = strftime(CAST(report_date AS DATE) - 1, '%Y-%m-%d') AND log_hour = hour) AS yesterday
+FROM days, hours"""

@@ -236,3 +236,16 @@ per AS (SELECT dt, sku_id, sum(coalesce(sku_num, 0)) AS units FROM sale_rows GRO
 days AS (SELECT dt, sum(units) AS day_units FROM per GROUP BY dt)
 SELECT dt, sku_id, CAST(units AS DOUBLE) AS units_estimate, CAST(day_units AS BIGINT) AS day_units
 FROM per JOIN days USING (dt) WHERE units >= 0.01 * day_units"""
+
+_HOURS = "hours AS (SELECT lpad(CAST(h AS VARCHAR), 2, '0') AS hour FROM range(24) t(h))"
+
+ORDER_AMOUNT_HOURS_REPORT = BASE + """,
+""" + _HOURS + """,
+days AS (SELECT DISTINCT create_date AS report_date FROM orders)
+SELECT report_date, hour,
+  CAST(coalesce((SELECT sum(total_amount) FROM orders WHERE create_date = report_date AND create_hour = hour), 0)
+       AS DECIMAL(18,2)) AS today,
+  CAST(coalesce((SELECT sum(total_amount) FROM orders
+                 WHERE create_date = strftime(CAST(report_date AS DATE) - 1, '%Y-%m-%d') AND create_hour = hour), 0)
+       AS DECIMAL(18,2)) AS yesterday
+FROM days, hours"""
