@@ -21,7 +21,8 @@ SESSION_DEFAULTS = {
 def build_session(master: str = "local[*]", app_name: str = "shopstream",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """A session with the defaults above; on a cluster pass the cluster's master URL."""
-    builder = SparkSession.builder.master(master).appName(app_name).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.master(master).appName(app_name).config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     for key, value in SESSION_DEFAULTS.items():
         builder = builder.config(key, value)
     if shuffle_partitions:

@@ -75,18 +75,27 @@ def change_feed(entries: DataFrame) -> DataFrame:
         .otherwise(F.array().cast("array<string>")).alias("changed"))
 
 
-def forward_inserts(entries: DataFrame) -> DataFrame:
-    """Inserts of orders, order lines and users as flat JSON messages with their topic.
-
-    Columns: entry_id, row_index, topic, value, execute_time.
-    """
+def forward_rows(images: DataFrame) -> DataFrame:
+    """Insert images of the forwarded tables as (entry_id, row_index, topic, value, execute_time)."""
     tables = list(FORWARD_TOPICS)
-    images = distinct_images(row_images(shop_entries(entries, tables, ["INSERT"])))
     topic = F.create_map(*[x for t in tables for x in (F.lit(t), F.lit(FORWARD_TOPICS[t]))])
     return images.select("entry_id", "row_index", topic[F.col("table_name")].alias("topic"),
                          image_json(F.col("after")).alias("value"), "execute_time")
 
 
+def forwarded_images(entries: DataFrame) -> DataFrame:
+    """Row images of inserts into the forwarded tables (copies of re-delivered entries kept)."""
+    return row_images(shop_entries(entries, list(FORWARD_TOPICS), ["INSERT"]))
+
+
+def forward_inserts(entries: DataFrame) -> DataFrame:
+    """Inserts of orders, order lines and users as flat JSON messages with their topic.
+
+    Columns: entry_id, row_index, topic, value, execute_time; a re-delivered entry counts once.
+    """
+    return forward_rows(distinct_images(forwarded_images(entries)))
+
+
 def _inserted(entries: DataFrame, table: str, columns: list[str]) -> DataFrame:
     """After images of a table's inserts, one column per name (text), plus entry_id, row_index and
     execute_time. Copies of re-delivered entries stay; keyed reducers drop them."""

@@ -30,10 +30,14 @@ REASON_BAD_TYPE = "bad_type"
 
 
 def with_parsed(messages: DataFrame) -> DataFrame:
-    """Add ``_v`` (VARIANT), ``_obj``, ``mid`` and ``ts`` to topic messages with a ``value`` column."""
-    v = J.parse(F.col("value"))
-    return (messages
-            .withColumn("_v", v)
+    """Add ``_v`` (VARIANT), ``_obj``, ``mid`` and ``ts`` to topic messages with a ``value`` column.
+
+    The value is parsed once per row: the VARIANT is produced by a one-element ``inline`` generator,
+    which filters and projections above it reference instead of re-parsing the text for every
+    field they read (predicate pushdown would otherwise inline the parse into each reference).
+    """
+    parsed = F.inline(F.array(F.struct(J.parse(F.col("value")).alias("_v"))))
+    return (messages.select("*", parsed)
             .withColumn("_obj", J.is_object(F.col("value"), F.col("_v")))
             .withColumn("mid", F.when(F.col("_obj"), J.nonempty_string_field(F.col("_v"), "mid")))
             .withColumn("ts", F.when(F.col("_obj"), J.integer_field(F.col("_v"), "ts"))))
@@ -77,14 +81,8 @@ def decode_startups(messages: DataFrame, keep_payload_key: bool = False) -> Data
     return good.select(*cols)
 
 
-def decode_actions(messages: DataFrame, keep_payload_key: bool = False) -> DataFrame:
-    """Action records of the event topic.
-
-    Columns: msg_id, mid, uid, appid, area, os, type, evid, pgid, npgid, itemid, ts, log_date,
-    log_hour, arrival_time. Page and item ids are decimal text (quoted digits accepted).
-    """
-    parsed = with_parsed(messages.where(F.col("topic") == EVENT_TOPIC))
-    good = parsed.where(reject_reason(F.col("topic")).isNull())
+def action_columns(keep_payload_key: bool = False) -> list[Column]:
+    """Typed action columns of a parsed message (see :func:`with_parsed`)."""
     v = F.col("_v")
     cols = [F.col("msg_id"), F.col("mid"), J.account_field(v, "uid").alias("uid")]
     cols += [J.text_field(v, k).alias(k) for k in ACTION_TEXT_FIELDS]
@@ -93,7 +91,18 @@ def decode_actions(messages: DataFrame, keep_payload_key: bool = False) -> DataF
              F.col("arrival_time")]
     if keep_payload_key:
         cols.append(payload_key(F.col("value")).alias("payload_key"))
-    return good.select(*cols)
+    return cols
+
+
+def decode_actions(messages: DataFrame, keep_payload_key: bool = False) -> DataFrame:
+    """Action records of the event topic.
+
+    Columns: msg_id, mid, uid, appid, area, os, type, evid, pgid, npgid, itemid, ts, log_date,
+    log_hour, arrival_time. Page and item ids are decimal text (quoted digits accepted).
+    """
+    parsed = with_parsed(messages.where(F.col("topic") == EVENT_TOPIC))
+    good = parsed.where(reject_reason(F.col("topic")).isNull())
+    return good.select(*action_columns(keep_payload_key))
 
 
 def quarantine(messages: DataFrame, topics: list[str] | None = None) -> DataFrame:
