@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopstream.operators import activity as A
 from shopstream.operators import logs as L
+from shopstream.operators.collector import stamp_and_route
 from shopstream.operators.sessions import device_sessions as _device_sessions
 from shopstream.sources import tables as T
 
@@ -113,3 +114,8 @@ def item_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page transitions per day."""
     return A.page_flow(_distinct_actions(spark, data_dir))
+
+
+def log_collect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploaded logs stamped with their receipt time and routed to their topic."""
+    return stamp_and_route(T.log_posts(spark, data_dir))

@@ -42,9 +42,13 @@ class KeyedTable:
 
     def raw(self, spark: SparkSession) -> DataFrame | None:
         try:
-            return spark.read.parquet(self.path)
+            raw = spark.read.parquet(self.path)
         except AnalysisException:
             return None
+        # partition discovery reads yyyy-MM-dd folder names back as dates; the columns are text
+        for c in self.partition_by:
+            raw = raw.withColumn(c, F.col(c).cast("string"))
+        return raw
 
     def read(self, spark: SparkSession, columns: list[str] | None = None) -> DataFrame | None:
         """The resolved table: one row per key; None when nothing was written yet."""
