@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopstream.operators import activity as A
 from shopstream.operators import logs as L
+from shopstream.operators import sketches as K
 from shopstream.operators.collector import stamp_and_route
 from shopstream.operators.sessions import device_sessions as _device_sessions
 from shopstream.sources import tables as T
@@ -119,3 +120,13 @@ def page_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploaded logs stamped with their receipt time and routed to their topic."""
     return stamp_and_route(T.log_posts(spark, data_dir))
+
+
+def dau_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate daily active devices with fixed memory per day."""
+    return K.dau_approx(_startups(spark, data_dir))
+
+
+def hourly_active_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct devices launching in each hour."""
+    return K.hourly_active_approx(_startups(spark, data_dir))
