@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopstream.operators import activity as A
 from shopstream.operators import logs as L
+from shopstream.operators import graph as G
 from shopstream.operators import sketches as K
 from shopstream.operators.collector import stamp_and_route
 from shopstream.operators.sessions import device_sessions as _device_sessions
@@ -130,3 +131,8 @@ def dau_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_active_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct devices launching in each hour."""
     return K.hourly_active_approx(_startups(spark, data_dir))
+
+
+def account_device_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts linked through shared devices, grouped into connected components."""
+    return G.account_device_components(L.activity_records(T.app_logs(spark, data_dir)))
