@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopstream.operators import activity as A
 from shopstream.operators import logs as L
+from shopstream.operators import clusters as C
 from shopstream.operators import graph as G
 from shopstream.operators import sketches as K
 from shopstream.operators.collector import stamp_and_route
@@ -136,3 +137,8 @@ def hourly_active_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_device_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts linked through shared devices, grouped into connected components."""
     return G.account_device_components(L.activity_records(T.app_logs(spark, data_dir)))
+
+
+def device_behavior_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device-days grouped by behaviour (launches, actions, accounts, coupon and click shares)."""
+    return C.behaviour_clusters(A.device_daily_activity(L.activity_records(T.app_logs(spark, data_dir))))

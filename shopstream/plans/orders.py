@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopstream.operators import cdc as C
+from shopstream.operators import forecast as FC
 from shopstream.operators import orders as O
 from shopstream.sources import tables as T
 
@@ -76,3 +78,10 @@ def order_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_first_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyers and first-time buyers per day."""
     return O.first_time_buyers(_orders(spark, data_dir))
+
+
+def order_amount_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly gross amount forecast for every day and the next one, from the preceding week."""
+    hourly = O.amount_by_hour(_orders(spark, data_dir)).select(
+        "create_date", "create_hour", F.coalesce("order_amount", F.lit(0)).alias("amount"))
+    return FC.hourly_forecast(hourly)
