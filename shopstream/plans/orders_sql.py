@@ -249,3 +249,14 @@ SELECT report_date, hour,
                  WHERE create_date = strftime(CAST(report_date AS DATE) - 1, '%Y-%m-%d') AND create_hour = hour), 0)
        AS DECIMAL(18,2)) AS yesterday
 FROM days, hours"""
+
+ORDER_STREAM = BASE + f"""
+SELECT {", ".join("substr(consignee_tel, 1, 3) || '****' || substr(consignee_tel, 8) AS consignee_tel"
+                  if c == "consignee_tel" else c for c in ORDER_COLUMNS)}, create_date, create_hour
+FROM orders"""
+
+SALE_DETAIL_STREAM = BASE + """
+SELECT order_detail_id, order_id, user_id, province_id, sku_id, sku_name, order_price, sku_num, total_amount,
+       create_date, create_hour
+FROM sale_rows
+WHERE arrival_time BETWEEN order_time - INTERVAL 10 MINUTES AND order_time + INTERVAL 10 MINUTES"""
