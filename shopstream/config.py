@@ -60,3 +60,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A folder for one run of one job under the checkpoint root: ``<root>/<job>/<run_id>``."""
     return f"{checkpoint_root(spark)}/{job}/{run_id or uuid.uuid4().hex}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint`` at the shared checkpoint folder when it is not set yet."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark)}/rdd")

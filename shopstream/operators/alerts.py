@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.config import ensure_checkpoint_dir
 from shopstream.functions.timefmt import utc_date
 
 PANE_MS = 10_000
@@ -40,15 +41,20 @@ def _covering_windows(pane):
     return F.sequence(pane - (PANES_PER_WINDOW - 1), pane)
 
 
-def alert_windows(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
+def alert_windows(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS, checkpoint: bool = True) -> DataFrame:
     """Every alerting (device, window): mid, window_start, window_end, uids, item_ids, events,
     alert_id, ts (window end in epoch ms).
 
     ``actions`` holds one row per distinct action with mid, ts, msg_id, uid (account), evid and
-    itemid.
+    itemid. With ``checkpoint`` the pane-tagged actions are checkpointed once (lineage cut, one
+    decode) before the three branches read them.
     """
     acts = actions.select("mid", "ts", "msg_id", "uid", "evid", "itemid",
                           F.floor(F.col("ts") / PANE_MS).alias("pane"))
+    if checkpoint:
+        # read by three branches below: decode the log once and keep it in the checkpoint folder
+        ensure_checkpoint_dir(acts.sparkSession)
+        acts = acts.checkpoint()
     coupon = F.col("evid") == COUPON
     accounts = (acts.where(coupon & F.col("uid").isNotNull()).select("mid", "pane", "uid").distinct()
                 .select("mid", "uid", F.explode(_covering_windows(F.col("pane"))).alias("wpane"))
@@ -85,10 +91,12 @@ def latest_per_alert(windows: DataFrame) -> DataFrame:
 
 
 def daily_summary(alerts: DataFrame) -> DataFrame:
-    """Per UTC day of the alert ts: alerts, distinct devices, distinct accounts over all uids."""
-    day = alerts.select(utc_date(F.col("ts")).alias("alert_date"), "alert_id", "mid", "uids")
-    counts = day.groupBy("alert_date").agg(F.count(F.lit(1)).alias("alerts"), F.count_distinct("mid").alias("devices"))
-    accounts = (day.select("alert_date", F.explode("uids").alias("uid"))
-                .groupBy("alert_date").agg(F.count_distinct("uid").alias("accounts")))
-    return (counts.join(accounts, "alert_date", "left")
-            .select("alert_date", "alerts", "devices", F.coalesce("accounts", F.lit(0)).cast("bigint").alias("accounts")))
+    """Per UTC day of the alert ts: alerts, distinct devices, distinct accounts over all uids.
+
+    One pass: alerts are exploded to (day, alert, device, account) rows and all three distinct
+    counts come from a single aggregate (every alert holds at least one account).
+    """
+    rows = alerts.select(utc_date(F.col("ts")).alias("alert_date"), "alert_id", "mid", F.explode("uids").alias("uid"))
+    return rows.groupBy("alert_date").agg(F.count_distinct("alert_id").alias("alerts"),
+                                          F.count_distinct("mid").alias("devices"),
+                                          F.count_distinct("uid").alias("accounts"))

@@ -13,12 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.config import checkpoint_root
-
-
-def _ensure_checkpoint_dir(spark) -> None:
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark)}/rdd")
+from shopstream.config import ensure_checkpoint_dir
 
 
 def account_labels(edges: DataFrame) -> DataFrame:
@@ -27,7 +22,7 @@ def account_labels(edges: DataFrame) -> DataFrame:
     ``edges`` holds distinct (account, mid) pairs.
     """
     spark = edges.sparkSession
-    _ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(spark)
     edges = edges.select("account", "mid").distinct().checkpoint()
     labels = edges.groupBy("account").agg(F.min("account").alias("label")).checkpoint()
     while True:

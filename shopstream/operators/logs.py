@@ -124,20 +124,20 @@ def activity_records(messages: DataFrame) -> DataFrame:
         "ts", "log_date", "msg_id", "payload_key")
     actions = decode_actions(messages, keep_payload_key=True).select(
         F.lit(EVENT_TOPIC).alias("topic"), "mid", "uid", "evid", "ts", "log_date", "msg_id", "payload_key")
-    return distinct_payloads(startups.unionByName(actions), ["topic"])
+    return distinct_payloads(startups.unionByName(actions))
 
 
-def distinct_payloads(records: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
-    """One row per (extra keys, mid, ts, payload_key): the copy with the least msg_id.
+def distinct_payloads(records: DataFrame) -> DataFrame:
+    """One row per distinct payload: the copy with the least msg_id.
 
-    Equal payloads share mid and ts, so grouping by them as well spreads a hot device over many keys;
-    the map-side partial aggregate collapses retries before the shuffle.
+    Copies of a payload decode to the same fields, so every decoded column joins the grouping key
+    and only msg_id is aggregated: a hash aggregate with a fixed-width buffer, combined map-side.
+    Equal payloads share mid and ts, so the key also spreads a hot device over many groups.
+    ``arrival_time`` differs between copies and is dropped.
     """
-    keys = (extra_keys or []) + ["mid", "ts", "payload_key"]
-    others = [c for c in records.columns if c not in keys and c != "msg_id"]
-    best = F.min(F.struct("msg_id", *others)).alias("_best")
-    return (records.groupBy(*keys).agg(best)
-            .select(*[c for c in keys if c != "payload_key"], "_best.*"))
+    keys = [c for c in records.columns if c not in ("msg_id", "arrival_time")]
+    return (records.groupBy(*keys).agg(F.min("msg_id").alias("msg_id"))
+            .select(*[c for c in records.columns if c not in ("payload_key", "arrival_time")]))
 
 
 def lateness_profile(messages: DataFrame) -> DataFrame:

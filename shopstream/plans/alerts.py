@@ -10,7 +10,8 @@ from shopstream.sources import tables as T
 
 
 def _windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    actions = L.distinct_payloads(L.decode_actions(T.app_logs(spark, data_dir), keep_payload_key=True))
+    decoded = L.decode_actions(T.app_logs(spark, data_dir), keep_payload_key=True)
+    actions = L.distinct_payloads(decoded.select("mid", "ts", "payload_key", "msg_id", "uid", "evid", "itemid"))
     return AL.alert_windows(actions)
 
 

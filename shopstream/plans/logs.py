@@ -21,7 +21,8 @@ def _startups(spark: SparkSession, data_dir: str, keep_payload_key: bool = False
 
 def _distinct_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     actions = L.decode_actions(T.app_logs(spark, data_dir), keep_payload_key=True)
-    return L.distinct_payloads(actions)
+    return L.distinct_payloads(actions.select("mid", "ts", "payload_key", "msg_id", "evid", "pgid", "npgid", "itemid",
+                                              "log_date", "log_hour"))
 
 
 def startup_decode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,11 +39,15 @@ def test_three_accounts_alert_in_thirty_windows(spark):
     assert len(alerts) == len({a.alert_id for a in alerts})
 
 
-def test_click_anywhere_in_window_cancels(spark):
-    rows = [("d", BASE + 1000, "1", "coupon", "5"), ("d", BASE + 1001, "2", "coupon", "6"),
-            ("d", BASE + 1002, "3", "coupon", "5"), ("d", BASE + 200_000, "1", "clickItem", "5")]
-    # every window holding the three coupons also holds the click
-    assert AL.alert_windows(_actions(spark, rows)).count() == 0
+def test_click_in_window_cancels_it(spark):
+    coupons = [("d", BASE + 1000, "1", "coupon", "5"), ("d", BASE + 1001, "2", "coupon", "6"),
+               ("d", BASE + 1002, "3", "coupon", "5")]
+    # a click just after the coupons lies in every window that holds all three
+    assert AL.alert_windows(_actions(spark, coupons + [("d", BASE + 1003, "1", "clickItem", "5")])).count() == 0
+    # a click 200 s later cancels only the windows reaching it: those starting after BASE - 100 s
+    got = AL.alert_windows(_actions(spark, coupons + [("d", BASE + 200_000, "1", "clickItem", "5")])).collect()
+    starts = sorted(int(w.window_start.timestamp() * 1000) - BASE for w in got)
+    assert starts == list(range(-290_000, -90_000, 10_000))
 
 
 def test_two_accounts_and_null_do_not_alert(spark):
