@@ -1,18 +1,23 @@
 """Streaming coupon-abuse alerts.
 
-Actions are watermarked on their own time and aggregated per device into 300 s windows sliding
-every 10 s. The aggregate runs in append mode, so a window is emitted once the watermark has
-passed its end and it can no longer change (a late click can still cancel it until then). Each
-emitted batch applies the rule and upserts into a table keyed by alert_id that keeps the
-latest-ending window per id.
+Each micro-batch of the action topic is handled in three steps inside ``foreachBatch``:
 
-Repeated payloads are removed inside each window rather than with a separate deduplication state:
-the window keeps (ts, payload hash, msg_id, evid) entries, and copies of one payload collapse to
-the least msg_id.
+1. its distinct actions are upserted into an action store (a keyed table partitioned by day);
+2. the watermark moves to the newest action time seen minus ``delay``; the previous watermark comes
+   from a small progress table keyed by batch id;
+3. every window whose end passed the watermark in this batch, so it can no longer change, is
+   computed with the batch pane plan (:func:`shopstream.operators.alerts.alert_windows`) over the
+   stored actions of just that time span (the day partitions prune the read), and its alerts are
+   upserted into a table keyed by alert_id that keeps the latest-ending window per id.
+
+No window state lives in the stream, so one action costs one stored row instead of 30 window
+copies, and a replayed batch recomputes exactly what it wrote before (all three tables are keyed by
+batch id). Actions whose windows had all closed before they arrived are counted as too late and
+not stored.
 
 Watermark heartbeats: a finite input (or an idle topic) never moves the watermark past its last
-windows. A heartbeat is a control message on the action topic carrying only ``ts``; the decoder
-quarantines it (no ``mid``), but it passes the watermark first and so closes windows up to its time.
+windows. A heartbeat is a control message on the action topic carrying only ``ts``; it moves the
+watermark but is not an action (the decoder quarantines it for lacking ``mid``).
 """
 
 from __future__ import annotations
@@ -21,67 +26,87 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from shopstream.config import job_dir
+from shopstream.functions.timefmt import utc_date
 from shopstream.operators import alerts as AL
 from shopstream.operators import logs as L
-from shopstream.sources.keyed import KeyedTable
+from shopstream.sources.keyed import BATCH_COL, KeyedTable
 from shopstream.sources.streams import folder_stream, table_stream
 from shopstream.sources.tables import APP_LOGS, app_logs
 from shopstream.streaming.runner import run_until_done
 
-DEFAULT_DELAY = "31 hours"
-DELAY_MS = 31 * 3_600_000
+DEFAULT_DELAY_MS = 31 * 3_600_000
+DELAY_MS = DEFAULT_DELAY_MS
 ALERT_COLUMNS = ["alert_id", "mid", "uids", "item_ids", "events", "ts"]
+NO_WATERMARK = -(2 ** 62)
 
 
 def alert_table(path: str) -> KeyedTable:
     return KeyedTable(path, keys=["alert_id"], order_by=["ts"], pick="max")
 
 
-def window_aggregates(messages: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Per device and sliding window: coupon accounts, coupon items and all action entries.
-
-    Messages that are not actions (heartbeats, quarantined values) still pass the watermark; they
-    are not filtered out before it (the optimizer would push such a filter below the watermark),
-    but land in a device-less group that never alerts.
-    """
-    parsed = L.with_parsed(messages.where(F.col("topic") == L.EVENT_TOPIC))
-    timed = (parsed.where(F.col("ts").isNotNull()).withColumn("event_time", F.timestamp_millis("ts"))
-             .withWatermark("event_time", delay))
-    is_action = L.reject_reason(F.col("topic")).isNull()
-    cols = [F.when(is_action, F.col("mid")).alias("mid") if str(c) == str(F.col("mid")) else c
-            for c in L.action_columns(keep_payload_key=True)]
-    actions = timed.select(*cols, "event_time")
-    coupon = F.col("evid") == AL.COUPON
-    window = F.window("event_time", f"{AL.WINDOW_MS // 1000} seconds", f"{AL.PANE_MS // 1000} seconds")
-    return (actions.groupBy("mid", window.alias("window"))
-            .agg(F.collect_set(F.when(coupon, F.col("uid"))).alias("uids"),
-                 F.collect_set(F.when(coupon, F.col("itemid"))).alias("item_ids"),
-                 F.collect_list(F.when(F.col("mid").isNotNull(), F.struct("ts", "payload_key", "msg_id", "evid")))
-                 .alias("_entries")))
-
-
-def alerts_of_windows(windows: DataFrame, min_accounts: int = AL.MIN_ACCOUNTS) -> DataFrame:
-    """Apply the rule to closed windows: columns of the alert table."""
-    by_payload = F.array_sort(F.col("_entries"))
-    first_copy = F.filter(by_payload, lambda e, i: (i == 0) | (by_payload[i - 1]["payload_key"] != e["payload_key"])
-                          | (by_payload[i - 1]["ts"] != e["ts"]))
-    ordered = F.array_sort(F.transform(first_copy, lambda e: F.struct(e["ts"].alias("ts"), e["msg_id"].alias("msg_id"),
-                                                                       e["evid"].alias("evid"))))
-    end_ms = F.unix_millis(F.col("window.end"))
-    return (windows.where(F.col("mid").isNotNull()).select("mid", end_ms.alias("ts"), F.array_sort("uids").alias("uids"),
-                           F.array_sort("item_ids").alias("item_ids"),
-                           F.transform(ordered, lambda e: e["evid"]).alias("events"))
-            .where((F.size("uids") >= min_accounts)
-                   & ~F.exists("events", lambda e: F.coalesce(e == AL.CLICK, F.lit(False))))
-            .select(AL.alert_id(F.col("mid"), F.col("ts")).alias("alert_id"), "mid", "uids", "item_ids", "events", "ts"))
-
-
-def alert_batch_writer(table: KeyedTable):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(alerts_of_windows(batch), batch_id)
-    return write
+def action_store(path: str) -> KeyedTable:
+    return KeyedTable(path, keys=["mid", "ts", "payload_key"], order_by=["msg_id"], pick="min",
+                      partition_by=["log_date"])
+
+
+class AlertJob:
+    """The three tables of one alert job under ``base``: actions, alerts and progress."""
+
+    def __init__(self, base: str, delay_ms: int = DEFAULT_DELAY_MS):
+        self.base = base
+        self.delay_ms = delay_ms
+        self.actions = action_store(f"{base}/actions")
+        self.alerts = alert_table(f"{base}/alerts")
+        self.progress_path = f"{base}/progress"
+
+    def previous_watermark(self, spark: SparkSession, batch_id: int) -> int:
+        try:
+            prog = spark.read.parquet(self.progress_path)
+        except AnalysisException:
+            return NO_WATERMARK
+        wm = prog.where(F.col(BATCH_COL) < batch_id).agg(F.max("watermark_ms")).first()[0]
+        return NO_WATERMARK if wm is None else int(wm)
+
+    def progress(self, spark: SparkSession) -> DataFrame:
+        """Per batch: watermark_ms, actions stored, actions dropped as too late."""
+        return spark.read.parquet(self.progress_path)
+
+    def write_batch(self, messages: DataFrame, batch_id: int) -> None:
+        spark = messages.sparkSession
+        parsed = L.with_parsed(messages.where(F.col("topic") == L.EVENT_TOPIC)).persist()
+        try:
+            newest = parsed.agg(F.max("ts")).first()[0]
+            prev_wm = self.previous_watermark(spark, batch_id)
+            new_wm = prev_wm if newest is None else max(prev_wm, int(newest) - self.delay_ms)
+            actions = (parsed.where(L.reject_reason(F.col("topic")).isNull())
+                       .select(*L.action_columns(keep_payload_key=True))
+                       .select("mid", "ts", "payload_key", "msg_id", "uid", "evid", "itemid", "log_date"))
+            last_end = F.floor(F.col("ts") / AL.PANE_MS) * AL.PANE_MS + AL.WINDOW_MS
+            on_time = actions.where(last_end > F.lit(prev_wm))
+            self.actions.write_batch(on_time, batch_id)
+            counts = actions.agg(F.count(F.lit(1)).alias("n"), F.count_if(last_end <= F.lit(prev_wm)).alias("late")).first()
+            if new_wm > prev_wm:
+                self.alerts.write_batch(self.closed_alerts(spark, prev_wm, new_wm), batch_id)
+            (spark.createDataFrame([(int(batch_id), int(new_wm), int(counts.n - counts.late), int(counts.late))],
+                                   f"{BATCH_COL} bigint, watermark_ms bigint, stored bigint, dropped_too_late bigint")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(BATCH_COL).parquet(self.progress_path))
+        finally:
+            parsed.unpersist()
+
+    def closed_alerts(self, spark: SparkSession, prev_wm: int, new_wm: int) -> DataFrame:
+        """Alerts of the windows ending in (prev_wm, new_wm]."""
+        lo = max(prev_wm - AL.WINDOW_MS, -(2 ** 40))
+        stored = self.actions.raw(spark)
+        span = stored.where((F.col("log_date") >= utc_date(F.lit(lo))) & (F.col("log_date") <= utc_date(F.lit(new_wm)))
+                            & (F.col("ts") >= F.lit(lo)) & (F.col("ts") < F.lit(new_wm)))
+        acts = self.actions.resolve(span, ["mid", "ts", "msg_id", "uid", "evid", "itemid"])
+        windows = AL.alert_windows(acts, checkpoint=False)
+        closed = windows.where((F.col("ts") > F.lit(prev_wm)) & (F.col("ts") <= F.lit(new_wm)))
+        return closed.select(*ALERT_COLUMNS)
 
 
 def heartbeat_rows(spark: SparkSession, ts_ms: int) -> DataFrame:
@@ -92,29 +117,23 @@ def heartbeat_rows(spark: SparkSession, ts_ms: int) -> DataFrame:
         "msg_id", "topic", "partition_id", F.current_timestamp().alias("arrival_time"), "value")
 
 
-def run(messages: DataFrame, table: KeyedTable, checkpoint: str, delay: str = DEFAULT_DELAY) -> list:
-    return run_until_done(window_aggregates(messages, delay), alert_batch_writer(table), checkpoint, "append")
-
-
 def write_heartbeat(spark: SparkSession, control_dir: str, ts_ms: int, columns: list[str]) -> None:
     heartbeat_rows(spark, ts_ms).select(*columns).write.mode("append").parquet(control_dir)
 
 
-def coupon_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the alert job over the topic table and read the alert table back.
+def run(messages: DataFrame, job: AlertJob, checkpoint: str) -> list:
+    return run_until_done(messages, job.write_batch, checkpoint, "append")
+
 
-    The watermark used by a batch comes from the batch before it, so closing the last windows of a
-    finite input takes two heartbeats in two runs: the first moves event time one watermark delay
-    plus one window past the newest action, the second starts the batch that emits the windows.
-    """
+def coupon_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the alert job over the topic table, closing the last windows with a heartbeat one
+    watermark delay plus one window after the newest action, and read the alert table back."""
     base = job_dir(spark, "coupon_alert_stream")
     messages = app_logs(spark, data_dir)
     control = f"{base}/control"
     newest = L.with_parsed(messages.where(F.col("topic") == L.EVENT_TOPIC)).agg(F.max("ts")).first()[0] or 0
-    close_at = newest + DELAY_MS + AL.WINDOW_MS + 1
-    table = alert_table(f"{base}/alerts")
-    for step in range(2):
-        write_heartbeat(spark, control, close_at + step, messages.columns)
-        stream = table_stream(spark, data_dir, APP_LOGS).unionByName(folder_stream(spark, control, messages.schema))
-        run(stream, table, f"{base}/checkpoint")
-    return table.read(spark, ALERT_COLUMNS)
+    write_heartbeat(spark, control, newest + DEFAULT_DELAY_MS + AL.WINDOW_MS + 1, messages.columns)
+    stream = table_stream(spark, data_dir, APP_LOGS).unionByName(folder_stream(spark, control, messages.schema))
+    job = AlertJob(base)
+    run(stream, job, f"{base}/checkpoint")
+    return job.alerts.read(spark, ALERT_COLUMNS)

@@ -143,20 +143,44 @@ def test_alert_stream_in_batches_equals_batch(spark, small_dir):
     src = f"{work}/src"
     split_into_files(f"{small_dir}/app_logs.parquet", src, "arrival_time", 4)
     schema = spark.read.parquet(src).schema
-    table = SA.alert_table(f"{work}/alerts")
+    job = SA.AlertJob(f"{work}/job")
     control = f"{work}/control"
 
     def stream():
         return folder_stream(spark, src, schema, 1).unionByName(folder_stream(spark, control, schema))
 
     SA.write_heartbeat(spark, control, 0, schema.fieldNames())
-    SA.run(stream(), table, f"{work}/ck")
+    SA.run(stream(), job, f"{work}/ck")
+    assert job.progress(spark).count() >= 4
     newest = spark.read.parquet(src).agg(F.max(F.get_json_object("value", "$.ts").cast("bigint"))).first()[0]
-    close_at = newest + SA.DELAY_MS + AL.WINDOW_MS + 1
-    for step in range(2):
-        SA.write_heartbeat(spark, control, close_at + step, schema.fieldNames())
-        SA.run(stream(), table, f"{work}/ck")
-    _same(table.read(spark, SA.ALERT_COLUMNS), PA.coupon_alerts(spark, small_dir))
+    SA.write_heartbeat(spark, control, newest + SA.DELAY_MS + AL.WINDOW_MS + 1, schema.fieldNames())
+    SA.run(stream(), job, f"{work}/ck")
+    _same(job.alerts.read(spark, SA.ALERT_COLUMNS), PA.coupon_alerts(spark, small_dir))
+    # replaying the last batch rewrites the same files
+    before = sorted(map(repr, job.alerts.raw(spark).collect()))
+    last = job.progress(spark).agg(F.max("batch_id")).first()[0]
+    heartbeat = SA.heartbeat_rows(spark, newest + SA.DELAY_MS + AL.WINDOW_MS + 1).select(*schema.fieldNames())
+    job.write_batch(heartbeat, last)
+    assert sorted(map(repr, job.alerts.raw(spark).collect())) == before
+
+
+def test_alert_stream_counts_too_late_actions(spark):
+    work = _scratch()
+    job = SA.AlertJob(f"{work}/job", delay_ms=60_000)
+    base = 1_772_409_600_000
+    # made-up actions: coupons from three accounts, then one arriving long after its windows closed
+    first = [(i, "app_event", 0, json.dumps({"mid": "d", "uid": str(i), "evid": "coupon", "ts": base + i}))
+             for i in range(1, 4)]
+    first.append((9, "app_event", 0, json.dumps({"mid": "e", "ts": base + 3_600_000})))
+    late = [(10, "app_event", 0, json.dumps({"mid": "d", "uid": "7", "evid": "coupon", "ts": base + 5}))]
+    cols = "msg_id bigint, topic string, partition_id int, value string"
+    mk = lambda rows: spark.createDataFrame(rows, cols).selectExpr("*", "current_timestamp() AS arrival_time")
+    job.write_batch(mk(first), 0)
+    job.write_batch(mk(late), 1)
+    prog = {r.batch_id: r for r in job.progress(spark).collect()}
+    assert prog[1].dropped_too_late == 1
+    alerts = job.alerts.read(spark, SA.ALERT_COLUMNS).collect()
+    assert alerts and all(a.uids == ["1", "2", "3"] for a in alerts)
 
 
 def test_sale_detail_stream_in_batches_matches_lines_within_ten_minutes(spark, small_dir):
