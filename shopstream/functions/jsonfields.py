@@ -70,3 +70,61 @@ def digits_field(parsed: Column, key: str) -> Column:
     s = F.try_variant_get(parsed, _path(key), "string")
     return (F.when(t == "BIGINT", s)
             .when((t == "STRING") & s.rlike("^[0-9]+$"), F.regexp_replace(s, "^0+(?=[0-9])", "")))
+
+
+# ---- leaf columns ------------------------------------------------------------------------------
+# Decoders read each key of a message once: ``leaf_struct`` yields, per key, the value's type name
+# (``_t_<key>``), its text (``_s_<key>``) and, for integer keys, its 64-bit value (``_n_<key>``).
+# The typed accessors below then only compare those columns.
+
+def leaf_struct(parsed: Column, keys: list[str], integer_keys: list[str], typed_keys: list[str]) -> list[Column]:
+    """Leaf columns of ``keys``; type names only for ``typed_keys`` (plain text fields skip them)."""
+    cols = []
+    for k in keys:
+        if k in typed_keys:
+            cols.append(leaf_type(parsed, k).alias(f"_t_{k}"))
+        cols.append(text_field(parsed, k).alias(f"_s_{k}"))
+        if k in integer_keys:
+            cols.append(F.try_variant_get(parsed, _path(k), "bigint").alias(f"_n_{k}"))
+    return cols
+
+
+def _t(k: str) -> Column:
+    return F.col(f"_t_{k}")
+
+
+def _s(k: str) -> Column:
+    return F.col(f"_s_{k}")
+
+
+def string_of(k: str) -> Column:
+    """The value of ``k`` when it is a JSON string, else NULL."""
+    return F.when(_t(k) == "STRING", _s(k))
+
+
+def nonempty_string_of(k: str) -> Column:
+    return F.when((_t(k) == "STRING") & (F.length(_s(k)) > 0), _s(k))
+
+
+def integer_of(k: str) -> Column:
+    """The value of ``k`` when it is a JSON integer that fits 64 bits, else NULL."""
+    return F.when(_t(k) == "BIGINT", F.col(f"_n_{k}"))
+
+
+def text_of(k: str) -> Column:
+    """Strings as given, numbers as decimal text; NULL when absent or JSON null."""
+    return _s(k)
+
+
+def account_of(k: str = "uid") -> Column:
+    """A non-empty string, or a number as decimal text; otherwise NULL."""
+    t = _t(k)
+    is_number = (t == "BIGINT") | t.startswith("DECIMAL") | (t == "DOUBLE")
+    return F.when(((t == "STRING") & (F.length(_s(k)) > 0)) | is_number, _s(k))
+
+
+def digits_of(k: str) -> Column:
+    """A JSON integer, or a string of ASCII digits, as decimal text without leading zeros."""
+    t, s = _t(k), _s(k)
+    return (F.when(t == "BIGINT", s)
+            .when((t == "STRING") & s.rlike("^[0-9]+$"), F.regexp_replace(s, "^0+(?=[0-9])", "")))

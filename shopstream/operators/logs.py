@@ -29,24 +29,34 @@ REASON_NO_TS = "no_ts"
 REASON_BAD_TYPE = "bad_type"
 
 
-def with_parsed(messages: DataFrame) -> DataFrame:
-    """Add ``_v`` (VARIANT), ``_obj``, ``mid`` and ``ts`` to topic messages with a ``value`` column.
+MESSAGE_KEYS = ["mid", "ts", "type", "uid", "appid", "area", "os", "ch", "vs", "evid", "pgid", "npgid", "itemid"]
+INTEGER_KEYS = ["ts"]
+# keys whose JSON type matters (the rest are read as text)
+TYPED_KEYS = ["mid", "ts", "type", "uid", "pgid", "npgid", "itemid"]
 
-    The value is parsed once per row: the VARIANT is produced by a one-element ``inline`` generator,
-    which filters and projections above it reference instead of re-parsing the text for every
-    field they read (predicate pushdown would otherwise inline the parse into each reference).
+
+def with_parsed(messages: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Add ``_v`` (VARIANT), ``_obj``, the leaf columns of ``keys`` (see
+    :func:`shopstream.functions.jsonfields.leaf_struct`), ``mid`` and ``ts``.
+
+    The value is parsed once per row and every key read once: the VARIANT and then the leaf
+    columns come out of one-element ``inline`` generators. Filters and projections above a
+    generator reference its output instead of re-parsing the text or re-reading a key for every
+    expression (predicate pushdown would otherwise inline those into each reference).
     """
+    keys = list(dict.fromkeys(["mid", "ts", "type"] + (keys if keys is not None else MESSAGE_KEYS)))
     parsed = F.inline(F.array(F.struct(J.parse(F.col("value")).alias("_v"))))
-    return (messages.select("*", parsed)
-            .withColumn("_obj", J.is_object(F.col("value"), F.col("_v")))
-            .withColumn("mid", F.when(F.col("_obj"), J.nonempty_string_field(F.col("_v"), "mid")))
-            .withColumn("ts", F.when(F.col("_obj"), J.integer_field(F.col("_v"), "ts"))))
+    stage = messages.select("*", parsed)
+    leaves = F.inline(F.array(F.struct(J.is_object(F.col("value"), F.col("_v")).alias("_obj"),
+                                       *J.leaf_struct(F.col("_v"), keys, INTEGER_KEYS, TYPED_KEYS))))
+    return (stage.select("*", leaves)
+            .withColumn("mid", F.when(F.col("_obj"), J.nonempty_string_of("mid")))
+            .withColumn("ts", F.when(F.col("_obj"), J.integer_of("ts"))))
 
 
 def reject_reason(topic: Column) -> Column:
     """First failing check of a parsed message, or NULL when it decodes."""
-    v = F.col("_v")
-    startup_type_ok = F.coalesce(J.string_field(v, "type") == "startup", F.lit(False))
+    startup_type_ok = F.coalesce(J.string_of("type") == "startup", F.lit(False))
     return (F.when(~F.col("_obj"), F.lit(REASON_BAD_JSON))
             .when(F.col("mid").isNull(), F.lit(REASON_NO_MID))
             .when(F.col("ts").isNull(), F.lit(REASON_NO_TS))
@@ -59,19 +69,22 @@ def payload_key(value: Column) -> Column:
 
 
 def _startup_columns() -> list[Column]:
-    v = F.col("_v")
-    cols = [F.col("msg_id"), F.col("mid"), J.account_field(v, "uid").alias("uid")]
-    cols += [J.text_field(v, k).alias(k) for k in STARTUP_TEXT_FIELDS]
+    cols = [F.col("msg_id"), F.col("mid"), J.account_of("uid").alias("uid")]
+    cols += [J.text_of(k).alias(k) for k in STARTUP_TEXT_FIELDS]
     return cols
 
 
+STARTUP_KEYS = ["uid"] + STARTUP_TEXT_FIELDS
+ACTION_KEYS = ["uid"] + ACTION_TEXT_FIELDS + ACTION_ID_FIELDS
+
+
 def decode_startups(messages: DataFrame, keep_payload_key: bool = False) -> DataFrame:
     """Startup records of the startup topic (rows of other topics are ignored).
 
     Columns: msg_id, mid, uid, appid, area, os, ch, type, vs, ts, log_date, log_hour, arrival_time.
     ``uid`` "" reads as NULL; numbers are given as decimal text.
     """
-    parsed = with_parsed(messages.where(F.col("topic") == STARTUP_TOPIC))
+    parsed = with_parsed(messages.where(F.col("topic") == STARTUP_TOPIC), STARTUP_KEYS)
     good = parsed.where(reject_reason(F.col("topic")).isNull())
     cols = _startup_columns() + [
         F.col("ts"), utc_date(F.col("ts")).alias("log_date"), utc_hour(F.col("ts")).alias("log_hour"),
@@ -83,10 +96,9 @@ def decode_startups(messages: DataFrame, keep_payload_key: bool = False) -> Data
 
 def action_columns(keep_payload_key: bool = False) -> list[Column]:
     """Typed action columns of a parsed message (see :func:`with_parsed`)."""
-    v = F.col("_v")
-    cols = [F.col("msg_id"), F.col("mid"), J.account_field(v, "uid").alias("uid")]
-    cols += [J.text_field(v, k).alias(k) for k in ACTION_TEXT_FIELDS]
-    cols += [J.digits_field(v, k).alias(k) for k in ACTION_ID_FIELDS]
+    cols = [F.col("msg_id"), F.col("mid"), J.account_of("uid").alias("uid")]
+    cols += [J.text_of(k).alias(k) for k in ACTION_TEXT_FIELDS]
+    cols += [J.digits_of(k).alias(k) for k in ACTION_ID_FIELDS]
     cols += [F.col("ts"), utc_date(F.col("ts")).alias("log_date"), utc_hour(F.col("ts")).alias("log_hour"),
              F.col("arrival_time")]
     if keep_payload_key:
@@ -100,7 +112,7 @@ def decode_actions(messages: DataFrame, keep_payload_key: bool = False) -> DataF
     Columns: msg_id, mid, uid, appid, area, os, type, evid, pgid, npgid, itemid, ts, log_date,
     log_hour, arrival_time. Page and item ids are decimal text (quoted digits accepted).
     """
-    parsed = with_parsed(messages.where(F.col("topic") == EVENT_TOPIC))
+    parsed = with_parsed(messages.where(F.col("topic") == EVENT_TOPIC), ACTION_KEYS)
     good = parsed.where(reject_reason(F.col("topic")).isNull())
     return good.select(*action_columns(keep_payload_key))
 
@@ -108,7 +120,7 @@ def decode_actions(messages: DataFrame, keep_payload_key: bool = False) -> DataF
 def quarantine(messages: DataFrame, topics: list[str] | None = None) -> DataFrame:
     """Messages that do not decode: msg_id, topic, reason, arrival_time."""
     src = messages if topics is None else messages.where(F.col("topic").isin(topics))
-    parsed = with_parsed(src)
+    parsed = with_parsed(src, [])
     return (parsed.select("msg_id", "topic", reject_reason(F.col("topic")).alias("reason"), "arrival_time")
             .where(F.col("reason").isNotNull()))
 
@@ -146,7 +158,7 @@ def lateness_profile(messages: DataFrame) -> DataFrame:
     Every message with a JSON-object value and an integer ts counts, repeated payloads included.
     Columns: topic, log_date, messages, over_1m, over_1h, over_1d, max_delay_ms.
     """
-    parsed = with_parsed(messages.select("topic", "arrival_time", "value"))
+    parsed = with_parsed(messages.select("topic", "arrival_time", "value"), [])
     delays = (parsed.where(F.col("ts").isNotNull())
               .select("topic", utc_date(F.col("ts")).alias("log_date"),
                       (F.unix_millis(F.col("arrival_time")) - F.col("ts")).alias("delay")))

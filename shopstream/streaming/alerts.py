@@ -76,7 +76,7 @@ class AlertJob:
 
     def write_batch(self, messages: DataFrame, batch_id: int) -> None:
         spark = messages.sparkSession
-        parsed = L.with_parsed(messages.where(F.col("topic") == L.EVENT_TOPIC)).persist()
+        parsed = L.with_parsed(messages.where(F.col("topic") == L.EVENT_TOPIC), L.ACTION_KEYS).persist()
         try:
             newest = parsed.agg(F.max("ts")).first()[0]
             prev_wm = self.previous_watermark(spark, batch_id)
@@ -131,7 +131,7 @@ def coupon_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     base = job_dir(spark, "coupon_alert_stream")
     messages = app_logs(spark, data_dir)
     control = f"{base}/control"
-    newest = L.with_parsed(messages.where(F.col("topic") == L.EVENT_TOPIC)).agg(F.max("ts")).first()[0] or 0
+    newest = L.with_parsed(messages.where(F.col("topic") == L.EVENT_TOPIC), []).agg(F.max("ts")).first()[0] or 0
     write_heartbeat(spark, control, newest + DEFAULT_DELAY_MS + AL.WINDOW_MS + 1, messages.columns)
     stream = table_stream(spark, data_dir, APP_LOGS).unionByName(folder_stream(spark, control, messages.schema))
     job = AlertJob(base)
