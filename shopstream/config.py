@@ -66,3 +66,23 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``DataFrame.checkpoint`` at the shared checkpoint folder when it is not set yet."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark)}/rdd")
+
+
+def materialize(df, job: str):
+    """Write ``df`` once as Parquet under the checkpoint root and return it read back.
+
+    Cuts lineage like a reliable checkpoint, but computes the plan once (a checkpoint of an
+    unpersisted DataFrame computes it twice) and later reads are columnar and pruned. Returns the
+    DataFrame and its path, which the caller may remove with :func:`remove_path` once superseded.
+    """
+    spark = df.sparkSession
+    path = job_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.parquet(path), path
+
+
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library wrote earlier in the same run (Hadoop file system API)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.config import ensure_checkpoint_dir
+from shopstream.config import materialize
 from shopstream.functions.timefmt import utc_date
 
 PANE_MS = 10_000
@@ -46,15 +46,14 @@ def alert_windows(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS, checkpoi
     alert_id, ts (window end in epoch ms).
 
     ``actions`` holds one row per distinct action with mid, ts, msg_id, uid (account), evid and
-    itemid. With ``checkpoint`` the pane-tagged actions are checkpointed once (lineage cut, one
-    decode) before the three branches read them.
+    itemid. With ``checkpoint`` the pane-tagged actions are written once to the checkpoint folder
+    (lineage cut, one decode) before the three branches read them.
     """
     acts = actions.select("mid", "ts", "msg_id", "uid", "evid", "itemid",
                           F.floor(F.col("ts") / PANE_MS).alias("pane"))
     if checkpoint:
         # read by three branches below: decode the log once and keep it in the checkpoint folder
-        ensure_checkpoint_dir(acts.sparkSession)
-        acts = acts.checkpoint()
+        acts, _ = materialize(acts, "alerts/actions")
     coupon = F.col("evid") == COUPON
     accounts = (acts.where(coupon & F.col("uid").isNotNull()).select("mid", "pane", "uid").distinct()
                 .select("mid", "uid", F.explode(_covering_windows(F.col("pane"))).alias("wpane"))

@@ -4,7 +4,7 @@ The graph is kept bipartite (account -- device edges) instead of materialising a
 device used by many accounts adds one edge per account, not one per pair. Components are found by
 alternating min-label propagation: every device takes the least label of its accounts, every
 account the least label of its devices, until no label changes. Each step is a join and a
-mergeable ``min`` aggregate (a hot device is combined map-side), and labels are checkpointed to the
+mergeable ``min`` aggregate (a hot device is combined map-side), and labels are written to the
 session's checkpoint folder so lineage stays short however many steps a long chain needs.
 """
 
@@ -13,25 +13,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.config import ensure_checkpoint_dir
+from shopstream.config import materialize, remove_path
 
 
 def account_labels(edges: DataFrame) -> DataFrame:
     """(account, component): the least account (as text) of each account's component.
 
-    ``edges`` holds distinct (account, mid) pairs.
+    ``edges`` holds distinct (account, mid) pairs. Edges and each step's labels are written once
+    to the checkpoint folder (a superseded step's folder is removed).
     """
     spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.select("account", "mid").distinct().checkpoint()
-    labels = edges.groupBy("account").agg(F.min("account").alias("label")).checkpoint()
+    edges, _ = materialize(edges.select("account", "mid").distinct(), "components/edges")
+    labels, path = materialize(edges.groupBy("account").agg(F.min("account").alias("label")), "components/labels")
     while True:
         device = edges.join(labels, "account").groupBy("mid").agg(F.min("label").alias("dlabel"))
-        new = (edges.join(device, "mid").groupBy("account").agg(F.min("dlabel").alias("label"))
-               .checkpoint())
+        new, new_path = materialize(edges.join(device, "mid").groupBy("account").agg(F.min("dlabel").alias("label")),
+                                    "components/labels")
         changed = (new.join(labels.withColumnRenamed("label", "old"), "account")
                    .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
+        remove_path(spark, path)
+        labels, path = new, new_path
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
 
