@@ -111,25 +111,30 @@ def first_per_key(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(best).select(key, "_b.*")
 
 
-def order_inserts(entries: DataFrame) -> DataFrame:
+def order_inserts(entries: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Inserted order images with a validity reason: NULL when id is non-empty and create_time is
-    shaped yyyy-MM-dd HH:mm:ss."""
-    rows = _inserted(entries, ORDER_TABLE, ORDER_COLUMNS)
+    shaped yyyy-MM-dd HH:mm:ss. ``columns`` limits the image columns read (id and create_time are
+    always read)."""
+    wanted = ORDER_COLUMNS if columns is None else [c for c in ORDER_COLUMNS
+                                                    if c in set(columns) | {"id", "create_time"}]
+    rows = _inserted(entries, ORDER_TABLE, wanted)
     reason = (F.when(F.coalesce(F.length("id"), F.lit(0)) == 0, F.lit("no_id"))
               .when(~is_datetime_text(F.col("create_time")), F.lit("bad_create_time")))
     return rows.withColumn("reason", reason)
 
 
-def decode_orders(entries: DataFrame) -> DataFrame:
+def decode_orders(entries: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Valid captured orders, one per id (least entry_id), typed.
 
     All 18 columns as text except total_amount (decimal(18,2), NULL when not a number), plus
     create_date, create_hour (split from create_time, no zone shift), entry_id, execute_time.
+    ``columns`` keeps only some image columns: the per-id reduction then shuffles just those.
     """
-    valid = order_inserts(entries).where(F.col("reason").isNull()).drop("reason")
+    valid = order_inserts(entries, columns).where(F.col("reason").isNull()).drop("reason")
     one = first_per_key(valid, "id")
+    kept = [c for c in ORDER_COLUMNS if c in one.columns]
     return one.select(
-        *[F.col(c).try_cast(MONEY).alias(c) if c == "total_amount" else F.col(c) for c in ORDER_COLUMNS],
+        *[F.col(c).try_cast(MONEY).alias(c) if c == "total_amount" else F.col(c) for c in kept],
         text_date(F.col("create_time")).alias("create_date"), text_hour(F.col("create_time")).alias("create_hour"),
         "entry_id", "execute_time")
 
@@ -140,25 +145,27 @@ def order_rejects(entries: DataFrame) -> DataFrame:
             .select("entry_id", "row_index", "reason").dropDuplicates(["entry_id", "row_index"]))
 
 
-def line_inserts(entries: DataFrame) -> DataFrame:
-    rows = _inserted(entries, LINE_TABLE, LINE_COLUMNS)
+def line_inserts(entries: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    wanted = LINE_COLUMNS if columns is None else [c for c in LINE_COLUMNS if c in set(columns) | {"id", "order_id"}]
+    rows = _inserted(entries, LINE_TABLE, wanted)
     reason = (F.when(F.coalesce(F.length("id"), F.lit(0)) == 0, F.lit("no_id"))
               .when(F.coalesce(F.length("order_id"), F.lit(0)) == 0, F.lit("no_order_id")))
     return rows.withColumn("reason", reason)
 
 
-def decode_lines(entries: DataFrame) -> DataFrame:
+def decode_lines(entries: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Valid captured order lines, one per id (least entry_id).
 
     Columns: id, order_id, sku_id, sku_name, img_url, order_price decimal(18,2), sku_num bigint,
     entry_id, arrival_time (the entry's execute_time; lines carry no time of their own).
+    ``columns`` keeps only some image columns (id and order_id always).
     """
-    valid = line_inserts(entries).where(F.col("reason").isNull()).drop("reason")
+    valid = line_inserts(entries, columns).where(F.col("reason").isNull()).drop("reason")
     one = first_per_key(valid, "id")
-    return one.select("id", "order_id", "sku_id", "sku_name", "img_url",
-                      F.col("order_price").try_cast(MONEY).alias("order_price"),
-                      F.col("sku_num").try_cast("bigint").alias("sku_num"),
-                      "entry_id", F.col("execute_time").alias("arrival_time"))
+    typed = {"order_price": F.col("order_price").try_cast(MONEY).alias("order_price"),
+             "sku_num": F.col("sku_num").try_cast("bigint").alias("sku_num")}
+    kept = [typed.get(c, F.col(c)) for c in LINE_COLUMNS if c in one.columns]
+    return one.select(*kept, "entry_id", F.col("execute_time").alias("arrival_time"))
 
 
 def line_rejects(entries: DataFrame) -> DataFrame:

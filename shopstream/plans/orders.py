@@ -11,8 +11,12 @@ from shopstream.operators import orders as O
 from shopstream.sources import tables as T
 
 
-def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.decode_orders(T.binlog_entries(spark, data_dir))
+# order columns the order figures read
+FIGURE_COLUMNS = ["id", "total_amount", "user_id", "province_id", "create_time"]
+
+
+def _orders(spark: SparkSession, data_dir: str, columns: list[str] | None = FIGURE_COLUMNS) -> DataFrame:
+    return C.decode_orders(T.binlog_entries(spark, data_dir), columns)
 
 
 def cdc_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +31,7 @@ def cdc_forward(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed captured orders with creation date and hour."""
-    return _orders(spark, data_dir)
+    return _orders(spark, data_dir, None)
 
 
 def order_detail_decode(spark: SparkSession, data_dir: str) -> DataFrame:

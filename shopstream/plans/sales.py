@@ -15,16 +15,20 @@ from shopstream.sources import tables as T
 SAMPLE_DAY = "2026-03-09"
 
 
+# image columns sale rows read
+ORDER_COLUMNS = ["id", "user_id", "province_id", "total_amount", "create_time"]
+LINE_COLUMNS = ["id", "order_id", "sku_id", "sku_name", "order_price", "sku_num"]
+
+
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = T.binlog_entries(spark, data_dir)
-    return S.sale_rows(C.decode_lines(entries), C.decode_orders(entries))
+    return S.sale_rows(C.decode_lines(entries, LINE_COLUMNS), C.decode_orders(entries, ORDER_COLUMNS))
 
 
 def wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = T.binlog_entries(spark, data_dir)
     users = C.current_users(T.user_info(spark, data_dir), entries)
-    return S.sale_detail_wide(S.sale_rows(C.decode_lines(entries), C.decode_orders(entries)), users,
-                              T.sku_info(spark, data_dir))
+    return S.sale_detail_wide(_rows(spark, data_dir), users, T.sku_info(spark, data_dir))
 
 
 def order_detail_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +76,7 @@ def user_sku_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_line_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's total against the sum of its captured lines."""
     entries = T.binlog_entries(spark, data_dir)
-    return S.order_line_reconcile(C.decode_lines(entries), C.decode_orders(entries))
+    return S.order_line_reconcile(C.decode_lines(entries, LINE_COLUMNS), C.decode_orders(entries, ORDER_COLUMNS))
 
 
 def sku_topk_daily(spark: SparkSession, data_dir: str) -> DataFrame:
