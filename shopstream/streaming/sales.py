@@ -32,7 +32,8 @@ def sale_table(path: str) -> KeyedTable:
 def matched_lines(entries: DataFrame, tolerance_minutes: int = DEFAULT_TOLERANCE_MINUTES) -> DataFrame:
     """Stream of (line, order) matches within the tolerance, with the images' positions."""
     delay = f"{tolerance_minutes + 5} minutes"
-    orders = (order_inserts(entries).where(F.col("reason").isNull())
+    orders = (order_inserts(entries, ["id", "user_id", "province_id", "total_amount", "create_time"])
+              .where(F.col("reason").isNull())
               .select(F.col("id").alias("_oid"), "user_id", "province_id",
                       F.col("total_amount").try_cast(MONEY).alias("total_amount"),
                       text_date(F.col("create_time")).alias("create_date"),
@@ -40,7 +41,8 @@ def matched_lines(entries: DataFrame, tolerance_minutes: int = DEFAULT_TOLERANCE
                       F.col("entry_id").alias("order_entry_id"), F.col("row_index").alias("order_row_index"),
                       F.col("execute_time").alias("order_time"))
               .withWatermark("order_time", delay))
-    lines = (line_inserts(entries).where(F.col("reason").isNull())
+    lines = (line_inserts(entries, ["id", "order_id", "sku_id", "sku_name", "order_price", "sku_num"])
+             .where(F.col("reason").isNull())
              .select(F.col("id").alias("order_detail_id"), "order_id", "sku_id", "sku_name",
                      F.col("order_price").try_cast(MONEY).alias("order_price"),
                      F.col("sku_num").try_cast("bigint").alias("sku_num"),
