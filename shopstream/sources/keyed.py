@@ -4,7 +4,9 @@ Each micro-batch writes its rows under ``<path>/<partition cols>/batch_id=<n>``
 partition overwrite, so replaying a batch id rewrites exactly its own files and never adds copies.
 Reading resolves each key to one row: the row with the least (``pick="min"``) or greatest
 (``pick="max"``) value of the ``order_by`` columns, and rows flagged ``_deleted`` remove their key.
-A filter on a partition column prunes folders before resolution. ``compact`` rewrites the
+A filter on a partition column that is also a key column (as in day-keyed tables) passes the
+resolution and prunes folders; for tables keyed without their partition column, filter the raw
+rows (``raw``) before ``resolve``. ``compact`` rewrites the
 resolved rows once a partition is closed.
 
 Limits: a key must not move between partition values; a new checkpoint restarts batch ids and so
