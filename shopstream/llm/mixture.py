@@ -93,23 +93,28 @@ def mix(docs: DataFrame, share: float = 0.5, epochs: int = 4, weights: dict | No
     planned, _ = materialize(budgets(leaves, share, epochs, weights or WEIGHTS), "mixture")
     planned = planned.withColumn("whole", F.coalesce(F.floor(F.try_divide(F.col("budget") + 1e-6, F.col("tokens"))), F.lit(0)))
     planned = planned.withColumn("rest", F.col("budget") - F.col("whole") * F.col("tokens"))
-    planned = F.broadcast(planned) if planned.count() <= HELD_LEAVES else planned
+    held = planned.count() <= HELD_LEAVES
+
+    def sent(table: DataFrame) -> DataFrame:
+        """A table with a row for each leaf, broadcast if there are few."""
+        return F.broadcast(table) if held else table
+
 
     # The last epoch's end: totals of equal steps of places show in which step it lies, and only that one is put in order.
-    placed = beside(counted, planned, TREE, "whole", "rest").withColumn("place", place(seed, F.col("whole")))
+    placed = beside(counted, sent(planned), TREE, "whole", "rest").withColumn("place", place(seed, F.col("whole")))
     placed = placed.withColumn("step", F.floor(F.col("place") / (2 ** 62 // STEPS)).cast("int"))
     steps = placed.groupBy(*TREE, "step").agg(F.sum("n").alias("n"), F.first("rest").alias("rest"))
     upto = F.sum("n").over(Window.partitionBy(*TREE).orderBy("step"))
     last = steps.withColumn("upto", upto).where("upto > rest").groupBy(*TREE).agg(
         F.min_by(F.struct("step", (F.col("upto") - F.col("n")).alias("before")), "step").alias("last"))
-    last = F.broadcast(last.select(*TREE, "last.*").withColumnRenamed("step", "last_step"))
+    last = sent(last.select(*TREE, "last.*").withColumnRenamed("step", "last_step"))
     inside = beside(placed, last, TREE, "last_step", "before").where("step = last_step")
     running = F.col("before") + F.sum("n").over(Window.partitionBy(*TREE).orderBy("place", "doc_id"))
     ends = inside.withColumn("running", running).where("running > rest").groupBy(*TREE).agg(F.min("place").alias("end"))
     plan = beside(planned, ends, TREE, "end", how="left").select(
         *TREE, F.col("whole").alias("plan_whole"), F.coalesce("end", F.lit(2 ** 62)).alias("plan_end"))
     plan, _ = materialize(plan, "mixture")
-    taken = beside(docs, F.broadcast(plan) if plan.count() <= HELD_LEAVES else plan, TREE, "plan_whole", "plan_end")
+    taken = beside(docs, sent(plan), TREE, "plan_whole", "plan_end")
     copies = F.col("plan_whole") + (place(seed, F.col("plan_whole")) < F.col("plan_end")).cast("long")
     return taken.withColumn("copies", copies).where("copies > 0").drop("plan_whole", "plan_end")
 

@@ -43,7 +43,7 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[int, np.ndarray] = {}
+        self.known: dict[int, bytes] = {}
         self.table = byte_table(lower=False)
         self.space = self.table == 0
         self.table[self.space] = mix(np.flatnonzero(self.space).astype(np.uint64) + np.uint64(1 << 20))
@@ -82,10 +82,10 @@ class PieceEncoder:
             self.known, new = {}, range(len(names))
         view = data.tobytes()
         fresh = self.encode([view[start[where[i]]: ends[where[i]]].decode() for i in new])
-        self.known.update(zip([names[i] for i in new], fresh, strict=True))
+        self.known.update(zip([names[i] for i in new], (x.tobytes() for x in fresh), strict=True))
         ids = [self.known[name] for name in names]
-        sizes = np.array([len(x) for x in ids])
-        flat, begins = np.concatenate(ids), np.cumsum(sizes) - sizes
+        sizes = np.array([len(x) // 4 for x in ids])
+        flat, begins = np.frombuffer(b"".join(ids), np.uint32), np.cumsum(sizes) - sizes
         sizes = sizes[codes]
         total = np.cumsum(sizes)
         out = flat[np.repeat(begins[codes] - (total - sizes), sizes) + np.arange(total[-1])]
