@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 
 def parse(text: Column) -> Column:
-    """VARIANT of the JSON text, or NULL when it is not valid JSON (duplicate keys included)."""
-    return F.try_parse_json(text)
+    """VARIANT of the JSON text, or NULL when it is not one valid JSON value. An object with a repeated key is
+    not valid. The parser stops after the first value, so the text is read as an array's only element."""
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(F.variant_get(whole, "$[1]", "variant").isNull(), F.variant_get(whole, "$[0]", "variant"))
 
 
 def is_object(text: Column, parsed: Column) -> Column:
@@ -40,38 +42,11 @@ def string_field(parsed: Column, key: str) -> Column:
     return F.when(leaf_type(parsed, key) == "STRING", F.try_variant_get(parsed, _path(key), "string"))
 
 
-def nonempty_string_field(parsed: Column, key: str) -> Column:
-    """The value when it is a non-empty JSON string, else NULL."""
-    s = string_field(parsed, key)
-    return F.when(F.length(s) > 0, s)
-
-
-def integer_field(parsed: Column, key: str) -> Column:
-    """The value when it is a JSON integer that fits 64 bits, else NULL."""
-    return F.when(leaf_type(parsed, key) == "BIGINT", F.try_variant_get(parsed, _path(key), "bigint"))
-
-
 def text_field(parsed: Column, key: str) -> Column:
     """Strings as given, numbers as their decimal text; NULL when absent or JSON null."""
     return F.try_variant_get(parsed, _path(key), "string")
 
 
-def account_field(parsed: Column, key: str = "uid") -> Column:
-    """An account id: a non-empty string, or a number as decimal text; otherwise NULL."""
-    t = leaf_type(parsed, key)
-    is_number = (t == "BIGINT") | t.startswith("DECIMAL") | (t == "DOUBLE")
-    return (F.when((t == "STRING") & (F.length(text_field(parsed, key)) > 0), text_field(parsed, key))
-            .when(is_number, text_field(parsed, key)))
-
-
-def digits_field(parsed: Column, key: str) -> Column:
-    """A JSON integer, or a string of ASCII digits, as decimal text without leading zeros."""
-    t = leaf_type(parsed, key)
-    s = F.try_variant_get(parsed, _path(key), "string")
-    return (F.when(t == "BIGINT", s)
-            .when((t == "STRING") & s.rlike("^[0-9]+$"), F.regexp_replace(s, "^0+(?=[0-9])", "")))
-
-
 # ---- leaf columns ------------------------------------------------------------------------------
 # Decoders read each key of a message once: ``leaf_struct`` yields, per key, the value's type name
 # (``_t_<key>``), its text (``_s_<key>``) and, for integer keys, its 64-bit value (``_n_<key>``).

@@ -49,8 +49,9 @@ def text_hour(s: Column) -> Column:
 
 
 def day_shift(date_text: Column, days: int) -> Column:
-    """yyyy-MM-dd moved by whole calendar days (month ends and leap years included)."""
-    return F.date_add(F.to_date(date_text, "yyyy-MM-dd"), days).cast("string")
+    """yyyy-MM-dd moved by whole calendar days (month ends and leap years included); NULL for a date
+    that does not exist."""
+    return F.date_add(F.try_to_date(date_text, "yyyy-MM-dd"), days).cast("string")
 
 
 def hour_labels() -> list[str]:

@@ -24,7 +24,7 @@ def hourly_forecast(hourly: DataFrame, history_days: int = DEFAULT_HISTORY_DAYS)
 
     ``actual`` is NULL for the day after the last day of history.
     """
-    by_day = hourly.select(F.to_date("create_date", "yyyy-MM-dd").alias("d"), F.col("create_hour").alias("hour"),
+    by_day = hourly.select(F.try_to_date("create_date", "yyyy-MM-dd").alias("d"), F.col("create_hour").alias("hour"),
                            F.col("amount").cast("double").alias("amount")).where(F.col("d").isNotNull())
     bounds = by_day.agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
     days = bounds.select(F.explode(F.sequence("lo", F.date_add("hi", 1))).alias("d"))

@@ -32,7 +32,7 @@ REASON_BAD_TYPE = "bad_type"
 MESSAGE_KEYS = ["mid", "ts", "type", "uid", "appid", "area", "os", "ch", "vs", "evid", "pgid", "npgid", "itemid"]
 INTEGER_KEYS = ["ts"]
 # keys whose JSON type matters (the rest are read as text)
-TYPED_KEYS = ["mid", "ts", "type", "uid", "pgid", "npgid", "itemid"]
+TYPED_KEYS = ["mid", "ts", "type", "uid", "evid", "pgid", "npgid", "itemid"]
 
 
 def with_parsed(messages: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -97,7 +97,7 @@ def decode_startups(messages: DataFrame, keep_payload_key: bool = False) -> Data
 def action_columns(keep_payload_key: bool = False) -> list[Column]:
     """Typed action columns of a parsed message (see :func:`with_parsed`)."""
     cols = [F.col("msg_id"), F.col("mid"), J.account_of("uid").alias("uid")]
-    cols += [J.text_of(k).alias(k) for k in ACTION_TEXT_FIELDS]
+    cols += [(J.string_of if k == "evid" else J.text_of)(k).alias(k) for k in ACTION_TEXT_FIELDS]
     cols += [J.digits_of(k).alias(k) for k in ACTION_ID_FIELDS]
     cols += [F.col("ts"), utc_date(F.col("ts")).alias("log_date"), utc_hour(F.col("ts")).alias("log_hour"),
              F.col("arrival_time")]

@@ -57,7 +57,7 @@ def sale_detail_wide(rows: DataFrame, users: DataFrame, skus: DataFrame) -> Data
     s = skus.select(F.col("id").alias("_sid"), F.col("tm_id").alias("sku_tm_id"), "category3_id")
     joined = (rows.join(u, F.col("user_id").try_cast("bigint") == F.col("_uid"), "left")
               .join(s, F.col("sku_id").try_cast("bigint") == F.col("_sid"), "left"))
-    day = F.to_date("dt", "yyyy-MM-dd")
+    day = F.try_to_date("dt", "yyyy-MM-dd")
     return joined.select(
         "order_detail_id", "order_id", "user_id", "sku_id", "sku_name", F.col("order_price").alias("sku_price"),
         "sku_num", "sku_tm_id", "category3_id", "province_id", "user_gender",
@@ -127,14 +127,14 @@ def sales_by_province(rows: DataFrame, provinces: DataFrame) -> DataFrame:
 
 
 def _line_amount():
-    return (F.col("order_price") * F.col("sku_num")).cast(MONEY)
+    return F.try_multiply(F.col("order_price"), F.col("sku_num")).try_cast(MONEY)
 
 
 def user_sku_daily(rows: DataFrame) -> DataFrame:
     """Units, distinct orders and amount per (dt, user_id, sku_id)."""
     return rows.groupBy("dt", "user_id", "sku_id").agg(
         F.sum("sku_num").alias("sku_num"), F.count_distinct("order_id").alias("order_count"),
-        F.sum(_line_amount()).cast(MONEY).alias("order_amount"))
+        F.try_sum(_line_amount()).try_cast(MONEY).alias("order_amount"))
 
 
 def order_line_reconcile(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -143,7 +143,7 @@ def order_line_reconcile(lines: DataFrame, orders: DataFrame) -> DataFrame:
     Lines are pre-aggregated per order_id before the join, so the join sees one row per order.
     """
     per_order = lines.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum(_line_amount()).cast(MONEY).alias("lines_amount"))
+        F.count(F.lit(1)).alias("lines"), F.try_sum(_line_amount()).try_cast(MONEY).alias("lines_amount"))
     o = orders.select(F.col("id").alias("order_id"), F.col("create_date").alias("dt"), "total_amount")
     return (per_order.join(o, "order_id")
             .select("order_id", "dt", "lines", "lines_amount", "total_amount",
@@ -153,7 +153,7 @@ def order_line_reconcile(lines: DataFrame, orders: DataFrame) -> DataFrame:
 def sku_daily_units(rows: DataFrame) -> DataFrame:
     """Units (NULL quantity as 0) and amount per (dt, sku_id)."""
     return rows.groupBy("dt", "sku_id").agg(
-        F.sum(F.coalesce("sku_num", F.lit(0))).alias("units"), F.sum(_line_amount()).cast(MONEY).alias("amount"))
+        F.sum(F.coalesce("sku_num", F.lit(0))).alias("units"), F.try_sum(_line_amount()).try_cast(MONEY).alias("amount"))
 
 
 def sku_topk_daily(rows: DataFrame, k: int = 10) -> DataFrame:

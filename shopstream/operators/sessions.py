@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopstream.functions.timefmt import utc_date
 from shopstream.operators.logs import EVENT_TOPIC, STARTUP_TOPIC
 
 DEFAULT_GAP_MS = 1_800_000
@@ -66,3 +67,34 @@ def device_sessions(records: DataFrame, gap_ms: int = DEFAULT_GAP_MS,
                  F.count_if(F.col("topic") == STARTUP_TOPIC).alias("launches"),
                  F.count_if(F.col("topic") == EVENT_TOPIC).alias("actions"),
                  F.count_distinct("uid").alias("accounts")))
+
+
+FUNNEL = ("launch", "coupon", "cart", "click")
+FUNNEL_ACTIONS = {"coupon": "coupon", "addCart": "cart", "clickItem": "click"}
+
+
+def session_funnel(records: DataFrame, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
+    """How many of a day's sessions go from launch to coupon to cart to item click.
+
+    A step is reached by its earliest record that is not older than the step before; other records may lie
+    between. Four rows per UTC day with a session: log_date, position, step, sessions, share (of all sessions).
+    """
+    step = F.when(F.col("topic") == STARTUP_TOPIC, F.lit("launch"))
+    for evid, name in FUNNEL_ACTIONS.items():
+        step = step.when(F.col("evid") == evid, F.lit(name))
+    rows = assign_sessions(records, gap_ms).select("mid", "session_start", "ts", step.alias("step"))
+    # equal steps at one time are one row, which keeps a busy session small before its rows meet
+    rows = rows.groupBy("mid", "session_start", "step", "ts").agg(F.lit(1).alias("n"))
+    session = Window.partitionBy("mid", "session_start")
+    before = F.col("session_start")
+    for position, name in enumerate(FUNNEL, 1):
+        rows = rows.withColumn(f"_at{position}", F.min(F.when((F.col("step") == name) & (F.col("ts") >= before), F.col("ts"))).over(session))
+        before = F.col(f"_at{position}")
+    reached = [F.max(F.col(f"_at{p}").isNotNull().cast("int")).alias(f"_r{p}") for p in range(1, len(FUNNEL) + 1)]
+    sessions = rows.groupBy("mid", "session_start").agg(*reached)
+    days = sessions.groupBy(utc_date(F.col("session_start")).alias("log_date")).agg(
+        F.count(F.lit(1)).alias("_all"), *[F.sum(f"_r{p}").alias(f"_r{p}") for p in range(1, len(FUNNEL) + 1)])
+    steps = F.array(*[F.struct(F.lit(p).alias("position"), F.lit(name).alias("step"), F.col(f"_r{p}").alias("sessions"))
+                      for p, name in enumerate(FUNNEL, 1)])
+    return (days.select("log_date", "_all", F.explode(steps).alias("_s")).select("log_date", "_s.*", "_all")
+            .withColumn("share", F.col("sessions") / F.col("_all")).drop("_all"))

@@ -12,6 +12,7 @@ from shopstream.operators import graph as G
 from shopstream.operators import sketches as K
 from shopstream.operators.collector import stamp_and_route
 from shopstream.operators.sessions import device_sessions as _device_sessions
+from shopstream.operators.sessions import session_funnel as _session_funnel
 from shopstream.sources import tables as T
 
 
@@ -105,6 +106,11 @@ def device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _device_sessions(L.activity_records(T.app_logs(spark, data_dir)))
 
 
+def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions per day that reach launch, coupon, cart and item click."""
+    return _session_funnel(L.activity_records(T.app_logs(spark, data_dir)))
+
+
 def event_mix_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actions and devices per hour and action kind."""
     return A.event_mix_hourly(_distinct_actions(spark, data_dir))

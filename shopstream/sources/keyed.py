@@ -19,6 +19,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 BATCH_COL = "batch_id"
@@ -32,6 +33,7 @@ class KeyedTable:
     order_by: list[str]
     pick: str = "min"
     partition_by: list[str] = field(default_factory=list)
+    schema: StructType | str | None = None
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Upsert one micro-batch (usable directly as a ``foreachBatch`` function)."""
@@ -46,14 +48,18 @@ class KeyedTable:
         try:
             raw = spark.read.parquet(self.path)
         except AnalysisException:
-            return None
+            if self.schema is None:
+                return None
+            empty = spark.createDataFrame([], self.schema)
+            return empty.withColumns({DELETED_COL: F.lit(False), BATCH_COL: F.lit(0)})
         # partition discovery reads yyyy-MM-dd folder names back as dates; the columns are text
         for c in self.partition_by:
             raw = raw.withColumn(c, F.col(c).cast("string"))
         return raw
 
     def read(self, spark: SparkSession, columns: list[str] | None = None) -> DataFrame | None:
-        """The resolved table: one row per key; None when nothing was written yet."""
+        """The resolved table: one row per key. Before the first row is written it is an empty table
+        of ``schema``, or None without one."""
         raw = self.raw(spark)
         if raw is None:
             return None

@@ -3,8 +3,9 @@
 Each micro-batch of the action topic is handled in three steps inside ``foreachBatch``:
 
 1. its distinct actions are upserted into an action store (a keyed table partitioned by day);
-2. the watermark moves to the newest action time seen minus ``delay``; the previous watermark comes
-   from a small progress table keyed by batch id;
+2. the watermark moves to the newest action time seen minus ``delay``, where no action counts as newer
+   than its arrival, so a device clock that runs ahead closes no window early; the previous watermark
+   comes from a small progress table keyed by batch id;
 3. every window whose end passed the watermark in this batch, so it can no longer change, is
    computed with the batch pane plan (:func:`shopstream.operators.alerts.alert_windows`) over the
    stored actions of just that time span (the day partitions prune the read), and its alerts are
@@ -16,8 +17,8 @@ batch id). Actions whose windows had all closed before they arrived are counted
 not stored.
 
 Watermark heartbeats: a finite input (or an idle topic) never moves the watermark past its last
-windows. A heartbeat is a control message on the action topic carrying only ``ts``; it moves the
-watermark but is not an action (the decoder quarantines it for lacking ``mid``).
+windows. A heartbeat is a control message on the action topic carrying only ``ts``, with the same arrival
+time; it moves the watermark but is not an action (the decoder quarantines it for lacking ``mid``).
 """
 
 from __future__ import annotations
@@ -41,15 +42,20 @@ DEFAULT_DELAY_MS = 31 * 3_600_000
 DELAY_MS = DEFAULT_DELAY_MS
 ALERT_COLUMNS = ["alert_id", "mid", "uids", "item_ids", "events", "ts"]
 NO_WATERMARK = -(2 ** 62)
+# The end of year 9998: actions dated later are stored, but their windows never close.
+LAST_MS = 253_370_764_799_999
 
 
 def alert_table(path: str) -> KeyedTable:
-    return KeyedTable(path, keys=["alert_id"], order_by=["ts"], pick="max")
+    return KeyedTable(path, keys=["alert_id"], order_by=["ts"], pick="max", schema=(
+        "alert_id string, mid string, uids array<string>, item_ids array<string>, events array<string>, ts bigint"))
 
 
 def action_store(path: str) -> KeyedTable:
     return KeyedTable(path, keys=["mid", "ts", "payload_key"], order_by=["msg_id"], pick="min",
-                      partition_by=["log_date"])
+                      partition_by=["log_date"], schema=(
+                          "mid string, ts bigint, payload_key binary, msg_id bigint, uid string, evid string, "
+                          "itemid string, log_date string"))
 
 
 class AlertJob:
@@ -78,7 +84,7 @@ class AlertJob:
         spark = messages.sparkSession
         parsed = L.with_parsed(messages.where(F.col("topic") == L.EVENT_TOPIC), L.ACTION_KEYS).persist()
         try:
-            newest = parsed.agg(F.max("ts")).first()[0]
+            newest = parsed.agg(F.max(F.least("ts", F.unix_millis("arrival_time")))).first()[0]
             prev_wm = self.previous_watermark(spark, batch_id)
             new_wm = prev_wm if newest is None else max(prev_wm, int(newest) - self.delay_ms)
             actions = (parsed.where(L.reject_reason(F.col("topic")).isNull())
@@ -99,10 +105,11 @@ class AlertJob:
 
     def closed_alerts(self, spark: SparkSession, prev_wm: int, new_wm: int) -> DataFrame:
         """Alerts of the windows ending in (prev_wm, new_wm]."""
-        lo = max(prev_wm - AL.WINDOW_MS, -(2 ** 40))
         stored = self.actions.raw(spark)
-        span = stored.where((F.col("log_date") >= utc_date(F.lit(lo))) & (F.col("log_date") <= utc_date(F.lit(new_wm)))
-                            & (F.col("ts") >= F.lit(lo)) & (F.col("ts") < F.lit(new_wm)))
+        span = stored.where((F.col("log_date") <= utc_date(F.lit(new_wm))) & (F.col("ts") < F.lit(new_wm)))
+        if prev_wm != NO_WATERMARK:
+            low = F.lit(prev_wm - AL.WINDOW_MS)
+            span = span.where((F.col("log_date") >= utc_date(low)) & (F.col("ts") >= low))
         acts = self.actions.resolve(span, ["mid", "ts", "msg_id", "uid", "evid", "itemid"])
         windows = AL.alert_windows(acts, checkpoint=False)
         closed = windows.where((F.col("ts") > F.lit(prev_wm)) & (F.col("ts") <= F.lit(new_wm)))
@@ -114,7 +121,7 @@ def heartbeat_rows(spark: SparkSession, ts_ms: int) -> DataFrame:
     return spark.createDataFrame(
         [(-1, L.EVENT_TOPIC, -1, json.dumps({"ts": int(ts_ms)}))],
         "msg_id bigint, topic string, partition_id int, value string").select(
-        "msg_id", "topic", "partition_id", F.current_timestamp().alias("arrival_time"), "value")
+        "msg_id", "topic", "partition_id", F.timestamp_millis(F.lit(int(ts_ms))).alias("arrival_time"), "value")
 
 
 def write_heartbeat(spark: SparkSession, control_dir: str, ts_ms: int, columns: list[str]) -> None:
@@ -126,14 +133,20 @@ def run(messages: DataFrame, job: AlertJob, checkpoint: str) -> list:
 
 
 def coupon_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the alert job over the topic table, closing the last windows with a heartbeat one
+    """Run the alert job over the topic table, then close the last windows with a heartbeat one
     watermark delay plus one window after the newest action, and read the alert table back."""
     base = job_dir(spark, "coupon_alert_stream")
     messages = app_logs(spark, data_dir)
     control = f"{base}/control"
     newest = L.with_parsed(messages.where(F.col("topic") == L.EVENT_TOPIC), []).agg(F.max("ts")).first()[0] or 0
-    write_heartbeat(spark, control, newest + DEFAULT_DELAY_MS + AL.WINDOW_MS + 1, messages.columns)
-    stream = table_stream(spark, data_dir, APP_LOGS).unionByName(folder_stream(spark, control, messages.schema))
+    write_heartbeat(spark, control, 0, messages.columns)
     job = AlertJob(base)
-    run(stream, job, f"{base}/checkpoint")
+
+    def run_once() -> None:
+        controls = folder_stream(spark, control, messages.schema)
+        run(table_stream(spark, data_dir, APP_LOGS).unionByName(controls), job, f"{base}/checkpoint")
+
+    run_once()
+    write_heartbeat(spark, control, min(newest, LAST_MS) + DEFAULT_DELAY_MS + AL.WINDOW_MS + 1, messages.columns)
+    run_once()
     return job.alerts.read(spark, ALERT_COLUMNS)

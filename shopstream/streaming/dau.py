@@ -1,14 +1,12 @@
 """Streaming daily active devices: each device's first launch per UTC day in a keyed table.
 
-The startup topic is decoded as in batch, watermarked on the launch time, and reduced per
-(UTC day, device) to the launch with the least (ts, msg_id) by a stateful aggregate in update
-mode. Every batch upserts the changed (day, device) rows into a keyed table partitioned by day;
-the table keeps the least (ts, msg_id) per key, so late launches replace later ones, replays are
-idempotent and the result does not depend on how the stream was batched.
-
-The watermark delay (default 32 hours) bounds state: launches arriving later than that behind the
-newest launch are dropped and counted in the progress report (``dropped_too_late``); repair them by
-re-running the batch job over the archive.
+Every micro-batch of the startup topic is decoded as in batch and reduced to its least (ts, msg_id) per
+(UTC day, device). The rows are upserted into a keyed table partitioned by day, which keeps the least
+(ts, msg_id) per key over all batches. No stream state and no watermark are involved, so a launch counts
+however late it arrives, a device clock that runs ahead affects only its own row, replays are
+idempotent, and the result does not depend on how the stream was batched.
+
+A second table has, per batch, the launches before and after removing devices already seen that day.
 """
 
 from __future__ import annotations
@@ -17,38 +15,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.config import job_dir
-from shopstream.functions.timefmt import utc_date, utc_hour
 from shopstream.operators.logs import decode_startups
-from shopstream.sources.keyed import KeyedTable
+from shopstream.sources.keyed import BATCH_COL, KeyedTable
 from shopstream.sources.streams import table_stream
 from shopstream.sources.tables import APP_LOGS
 from shopstream.streaming.runner import run_until_done
 
 DAU_COLUMNS = ["log_date", "mid", "uid", "appid", "area", "os", "ch", "type", "vs", "log_hour", "ts", "msg_id"]
-DEFAULT_DELAY = "32 hours"
 
 
 def dau_table(path: str) -> KeyedTable:
+    texts = ", ".join(f"{c} string" for c in DAU_COLUMNS[:-2])
     return KeyedTable(path, keys=["log_date", "mid"], order_by=["ts", "msg_id"], pick="min",
-                      partition_by=["log_date"])
+                      partition_by=["log_date"], schema=f"{texts}, ts bigint, msg_id bigint")
+
+
+def counts_table(path: str) -> KeyedTable:
+    """Per batch: launches, and the (day, device) pairs among them that no earlier batch had."""
+    return KeyedTable(path, keys=["batch"], order_by=["launches"], schema="batch bigint, launches bigint, new_devices bigint")
+
+
+def first_launches(messages: DataFrame) -> DataFrame:
+    """First launch per (day, device) of one micro-batch, with the number of its launches."""
+    rest = [c for c in DAU_COLUMNS if c not in ("log_date", "mid", "ts", "msg_id")]
+    first = F.min(F.struct("ts", "msg_id", *rest)).alias("_f")
+    return (decode_startups(messages).groupBy("log_date", "mid").agg(first, F.count(F.lit(1)).alias("launches"))
+            .select("log_date", "mid", "_f.*", "launches"))
 
 
-def first_launch_updates(messages: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Streaming (day, device) first launches from topic messages (update mode)."""
-    starts = (decode_startups(messages).withColumn("event_time", F.timestamp_millis("ts"))
-              .withWatermark("event_time", delay)
-              .observe("launches", F.count(F.lit(1)).alias("launches_before_dedup")))
-    first = F.min(F.struct("ts", "msg_id", "uid", "appid", "area", "os", "ch", "type", "vs")).alias("_f")
-    agg = starts.groupBy(F.window("event_time", "1 day").alias("_day"), "mid").agg(first)
-    return agg.select(utc_date(F.unix_millis(F.col("_day.start"))).alias("log_date"), "mid",
-                      *[F.col(f"_f.{c}").alias(c) for c in ("uid", "appid", "area", "os", "ch", "type", "vs")],
-                      utc_hour(F.col("_f.ts")).alias("log_hour"), F.col("_f.ts").alias("ts"),
-                      F.col("_f.msg_id").alias("msg_id"))
+def batch_writer(table: KeyedTable, counts: KeyedTable):
+    """foreachBatch function: upsert the first launches and record the batch's counts."""
+    def write(messages: DataFrame, batch_id: int) -> None:
+        spark = messages.sparkSession
+        firsts = first_launches(messages).persist()
+        try:
+            days = [r.log_date for r in firsts.select("log_date").distinct().collect()]
+            seen = (table.raw(spark).where(F.col("log_date").isin(days) & (F.col(BATCH_COL) < batch_id))
+                    .select("log_date", "mid").distinct())
+            new = firsts.join(seen, ["log_date", "mid"], "left_anti").count()
+            table.write_batch(firsts.drop("launches"), batch_id)
+            total = firsts.agg(F.sum("launches")).first()[0] or 0
+            counts.write_batch(spark.createDataFrame([(int(batch_id), int(total), new)], counts.schema), batch_id)
+        finally:
+            firsts.unpersist()
+    return write
 
 
-def run(messages: DataFrame, table: KeyedTable, checkpoint: str, delay: str = DEFAULT_DELAY) -> list[dict]:
+def run(messages: DataFrame, table: KeyedTable, checkpoint: str, counts: KeyedTable | None = None) -> list[dict]:
     """Run the job over what the source holds now; returns the batches' progress."""
-    return run_until_done(first_launch_updates(messages, delay), table.write_batch, checkpoint, "update", None)
+    counts = counts or counts_table(f"{table.path}-counts")
+    return run_until_done(messages, batch_writer(table, counts), checkpoint, "append")
 
 
 def dau_stream(spark: SparkSession, data_dir: str) -> DataFrame:

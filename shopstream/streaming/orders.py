@@ -28,7 +28,8 @@ def order_table(path: str) -> KeyedTable:
 
 
 def rejects_table(path: str) -> KeyedTable:
-    return KeyedTable(path, keys=["entry_id", "row_index"], order_by=["reason"], pick="min")
+    return KeyedTable(path, keys=["entry_id", "row_index"], order_by=["reason"], pick="min",
+                      schema="entry_id bigint, row_index int, reason string")
 
 
 def masked_orders(inserts: DataFrame) -> DataFrame:
@@ -61,6 +62,7 @@ def order_batch_writer(orders: KeyedTable, rejects: KeyedTable):
 
 def run_order_stream(entries: DataFrame, base: str) -> tuple[KeyedTable, KeyedTable, list]:
     orders, rejects = order_table(f"{base}/orders"), rejects_table(f"{base}/rejects")
+    orders.schema = masked_orders(order_inserts(entries)).schema
     progress = run_until_done(order_inserts(entries), order_batch_writer(orders, rejects),
                               f"{base}/checkpoint", "append")
     return orders, rejects, progress
@@ -68,19 +70,21 @@ def run_order_stream(entries: DataFrame, base: str) -> tuple[KeyedTable, KeyedTa
 
 def order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the order job over the change table into a fresh keyed table and read it back."""
-    orders, _, _ = run_order_stream(table_stream(spark, data_dir, BINLOG_ENTRIES), job_dir(spark, "order_stream"))
+    entries = table_stream(spark, data_dir, BINLOG_ENTRIES)
+    orders, _, _ = run_order_stream(entries, job_dir(spark, "order_stream"))
     return orders.read(spark, ORDER_TABLE_COLUMNS)
 
 
 def hourly_table(path: str) -> KeyedTable:
     return KeyedTable(path, keys=["create_date", "create_hour"], order_by=["computed_in"], pick="max",
-                      partition_by=["create_date"])
+                      partition_by=["create_date"], schema=(
+                          "create_date string, create_hour string, orders bigint, order_amount decimal(18,2), computed_in int"))
 
 
 def hourly_batch_writer(spark: SparkSession, orders: KeyedTable, hourly: KeyedTable):
     """foreachBatch function: upsert the batch's orders, then recompute the hours of the days the
-    batch touched from the deduplicated order table (a semi-join on the partition column lets
-    dynamic partition pruning read only those days)."""
+    batch touched from the deduplicated order table. An id may be inserted again on another day, so
+    the whole order table is read."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
@@ -102,5 +106,6 @@ def order_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     base = job_dir(spark, "order_hourly_stream")
     orders, hourly = order_table(f"{base}/orders"), hourly_table(f"{base}/hourly")
     entries = table_stream(spark, data_dir, BINLOG_ENTRIES)
+    orders.schema = masked_orders(order_inserts(entries)).schema
     run_until_done(order_inserts(entries), hourly_batch_writer(spark, orders, hourly), f"{base}/checkpoint", "append")
     return hourly.read(spark, ["create_date", "create_hour", "orders", "order_amount"])

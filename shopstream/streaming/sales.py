@@ -61,5 +61,6 @@ def sale_detail_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     base = job_dir(spark, "sale_detail_stream")
     table = sale_table(f"{base}/sales")
     entries = table_stream(spark, data_dir, BINLOG_ENTRIES)
+    table.schema = matched_lines(entries).schema
     run_until_done(matched_lines(entries), table.write_batch, f"{base}/checkpoint", "append")
     return table.read(spark, SALE_COLUMNS)

@@ -24,7 +24,6 @@ from shopstream.streaming import dau as SD
 from shopstream.streaming import forwarder as SF
 from shopstream.streaming import orders as SO
 from shopstream.streaming import sales as SS
-from shopstream.streaming.runner import batch_report
 from tests.streams import split_into_files
 
 
@@ -46,9 +45,10 @@ def test_dau_stream_in_batches_equals_batch(spark, small_dir):
     table = SD.dau_table(f"{work}/table")
     progress = SD.run(folder_stream(spark, src, schema, 1), table, f"{work}/ck")
     assert len([p for p in progress if p["numInputRows"] > 0]) == 6
-    report = batch_report(progress)
-    assert sum(r["observed"].get("launches", {}).get("launches_before_dedup", 0) for r in report) > 0
-    _same(table.read(spark, SD.DAU_COLUMNS), PL.first_startup(spark, small_dir))
+    first = PL.first_startup(spark, small_dir)
+    _same(table.read(spark, SD.DAU_COLUMNS), first)
+    counts = SD.counts_table(f"{work}/table-counts").read(spark).agg(F.sum("launches"), F.sum("new_devices")).first()
+    assert tuple(counts) == (PL.startup_decode(spark, small_dir).count(), first.count())
 
 
 def test_dau_stream_restart_resumes_without_loss_or_duplicates(spark, small_dir):
@@ -69,27 +69,44 @@ def _write_messages(spark, folder, rows):
     df.selectExpr("*", "current_timestamp() AS arrival_time").coalesce(1).write.mode("append").parquet(folder)
 
 
-@pytest.mark.parametrize("delay,kept", [("1 hour", False), (SD.DEFAULT_DELAY, True)])
-def test_late_launch_replaces_within_delay_and_is_counted_beyond(spark, delay, kept):
+def test_clocks_that_run_ahead_and_late_launches_lose_nothing(spark):
     work = _scratch()
     src = f"{work}/src"
     day, base = 86_400_000, 1_772_409_600_000
-    # made-up launches of one device: a first batch, then one launch arriving 28 hours late
-    first = json.dumps({"type": "startup", "mid": "m", "ts": base + 10 * day + 5_000})
-    other = json.dumps({"type": "startup", "mid": "x", "ts": base + 10 * day + 28 * 3_600_000})
-    late = json.dumps({"type": "startup", "mid": "m", "ts": base + 10 * day + 1_000})
-    _write_messages(spark, src, [(1, "app_startup", 0, first), (2, "app_startup", 0, other)])
+    # made-up launches: one dated 400 days ahead and one at the 64-bit limit, then normal and late ones
+    def launch(mid, ts):
+        return json.dumps({"type": "startup", "mid": mid, "ts": ts})
+    _write_messages(spark, src, [(1, "app_startup", 0, launch("a", base + 400 * day)),
+                                 (2, "app_startup", 0, launch("b", 2 ** 63 - 1)), (3, "app_startup", 0, launch("m", base + 5_000))])
     schema = spark.read.parquet(src).schema
     table = SD.dau_table(f"{work}/table")
-    SD.run(folder_stream(spark, src, schema, 1), table, f"{work}/ck", delay=delay)
-    _write_messages(spark, src, [(3, "app_startup", 0, late)])
-    progress = SD.run(folder_stream(spark, src, schema, 1), table, f"{work}/ck", delay=delay)
-    dropped = sum(r["dropped_too_late"] for r in batch_report(progress))
-    rows = {(r.log_date, r.mid): (r.ts, r.msg_id) for r in table.read(spark).collect()}
-    if kept:
-        assert dropped == 0 and rows[("2026-03-12", "m")] == (base + 10 * day + 1_000, 3)
-    else:
-        assert dropped == 1 and rows[("2026-03-12", "m")] == (base + 10 * day + 5_000, 1)
+    SD.run(folder_stream(spark, src, schema, 1), table, f"{work}/ck")
+    _write_messages(spark, src, [(4, "app_startup", 0, launch("m", base + 1_000)), (5, "app_startup", 0, launch("n", base))])
+    SD.run(folder_stream(spark, src, schema, 1), table, f"{work}/ck")
+    rows = {(r.mid, r.ts, r.msg_id) for r in table.read(spark).collect()}
+    assert rows == {("a", base + 400 * day, 1), ("b", 2 ** 63 - 1, 2), ("m", base + 1_000, 4), ("n", base, 5)}
+
+
+def test_an_alert_stream_keeps_actions_after_one_dated_ahead(spark):
+    job = SA.AlertJob(f"{_scratch()}/job", delay_ms=60_000)
+    base = 1_772_409_600_000
+    # made-up actions; the first is dated 400 days after its arrival
+    def messages(rows):
+        frame = spark.createDataFrame([(i, "app_event", 0, json.dumps(v), at) for i, v, at in rows],
+                                      "msg_id bigint, topic string, partition_id int, value string, at bigint")
+        return frame.withColumn("arrival_time", F.timestamp_millis("at")).drop("at")
+    job.write_batch(messages([(1, {"mid": "x", "ts": base + 400 * 86_400_000}, base)]), 0)
+    job.write_batch(messages([(i, {"mid": "d", "uid": str(i), "evid": "coupon", "ts": base + i}, base + i) for i in (2, 3, 4)]), 1)
+    job.write_batch(SA.heartbeat_rows(spark, base + 3_600_000), 2)
+    assert {tuple(a.uids) for a in job.alerts.read(spark).collect()} == {("2", "3", "4")}
+
+
+def test_streams_without_input_rows_return_empty_tables(spark, small_dir):
+    folder = _scratch()
+    for name in ("app_logs", "binlog_entries"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").limit(0).write.parquet(f"{folder}/{name}.parquet")
+    for job in (SD.dau_stream, SO.order_stream, SO.order_hourly_stream, SA.coupon_alert_stream, SS.sale_detail_stream):
+        assert job(spark, folder).collect() == [], job
 
 
 def test_replaying_a_batch_leaves_the_table_unchanged(spark):
