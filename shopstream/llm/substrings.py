@@ -27,11 +27,10 @@ def places_by_document(own: tuple, doc: np.ndarray, place: np.ndarray) -> pa.Rec
     """Rows of ``PLACES`` for the documents that have any."""
     ids, stamps = own
     order = np.lexsort((place, doc))
-    names, first = np.unique(doc[order], return_index=True)
-    ends = [*first[1:], len(order)]
+    names, first, counts = np.unique(doc[order], return_index=True, return_counts=True)
     place = place[order].astype(np.uint32)
     return pa.record_batch({"doc_id": pa.array(ids[names], pa.int64()), "stamp": pa.array(stamps[names], pa.int64()),
-                            "places": pa.array([place[a:b].tobytes() for a, b in zip(first, ends, strict=True)], pa.binary())})
+                            "places": pa.array([place[a:b].tobytes() for a, b in zip(first, first + counts, strict=True)], pa.binary())})
 
 
 def anchors(docs: DataFrame, size: int) -> DataFrame:
