@@ -39,10 +39,14 @@ class PieceEncoder:
     """
 
     def __init__(self, path: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)  # a token's text has a sign for each byte
+        self.bytes[list(vocabulary.values())] = [len(x) for x in vocabulary]
         self.known: dict[int, bytes] = {}
         self.table = byte_table(lower=False)
         self.space = self.table == 0
@@ -51,6 +55,23 @@ class PieceEncoder:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each piece. Those that begin with white space and end without are encoded as one text for
+        many, which costs half, and parted by their numbers of bytes."""
+        out = [b""] * len(pieces)
+        plain = [i for i, x in enumerate(pieces) if x[0] in " \t\n\v\f\r" and not x[-1].isspace()]
+        groups = [plain[i: i + 500] for i in range(0, len(plain), 500)]
+        for group, ids in zip(groups, self.encode(["".join([pieces[i] for i in group]) for group in groups]), strict=True):
+            ends = np.cumsum([len(pieces[i].encode()) for i in group])
+            cuts = np.searchsorted(np.cumsum(self.bytes[ids]), ends) + 1
+            body, at = ids.tobytes(), 0
+            for i, cut in zip(group, (cuts * 4).tolist(), strict=True):
+                out[i], at = body[at:cut], cut
+        others = sorted(set(range(len(pieces))) - set(plain))
+        for i, ids in zip(others, self.encode([pieces[i] for i in others]), strict=True):
+            out[i] = ids.tobytes()
+        return out
+
     def column(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a column's texts, in order, and the number of each row."""
         data, offsets = text_buffers(column)
@@ -81,8 +102,8 @@ class PieceEncoder:
         if len(self.known) + len(new) > CACHED_PIECES:
             self.known, new = {}, range(len(names))
         view = data.tobytes()
-        fresh = self.encode([view[start[where[i]]: ends[where[i]]].decode() for i in new])
-        self.known.update(zip([names[i] for i in new], (x.tobytes() for x in fresh), strict=True))
+        fresh = self.encode_pieces([view[start[where[i]]: ends[where[i]]].decode() for i in new])
+        self.known.update(zip([names[i] for i in new], fresh, strict=True))
         ids = [self.known[name] for name in names]
         sizes = np.array([len(x) // 4 for x in ids])
         flat, begins = np.frombuffer(b"".join(ids), np.uint32), np.cumsum(sizes) - sizes
