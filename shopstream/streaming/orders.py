@@ -1,8 +1,8 @@
 """Streaming order jobs: the masked order table and the live hourly totals.
 
-Both decode captured order inserts statelessly; a re-inserted id is resolved by the keyed order
-table, which keeps the image with the least (entry_id, row_index) per id. No stream state grows
-with the number of orders.
+An id may be inserted again; its image with the least (entry_id, row_index) counts. The order table
+resolves that when it is read. The hourly totals keep a few fields per order as stream state (use the
+RocksDB state store for many orders) and write only each batch's changes.
 """
 
 from __future__ import annotations
@@ -76,36 +76,56 @@ def order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_table(path: str) -> KeyedTable:
-    return KeyedTable(path, keys=["create_date", "create_hour"], order_by=["computed_in"], pick="max",
-                      partition_by=["create_date"], schema=(
-                          "create_date string, create_hour string, orders bigint, order_amount decimal(18,2), computed_in int"))
-
-
-def hourly_batch_writer(spark: SparkSession, orders: KeyedTable, hourly: KeyedTable):
-    """foreachBatch function: upsert the batch's orders, then recompute the hours of the days the
-    batch touched from the deduplicated order table. An id may be inserted again on another day, so
-    the whole order table is read."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            valid = masked_orders(batch)
-            orders.write_batch(valid, batch_id)
-            days = valid.select("create_date").distinct()
-            current = orders.read(spark).join(days, "create_date", "left_semi")
-            totals = (current.groupBy("create_date", "create_hour")
-                      .agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").cast(MONEY).alias("order_amount"))
-                      .withColumn("computed_in", F.lit(int(batch_id))))
-            hourly.write_batch(totals, batch_id)
-        finally:
-            batch.unpersist()
-    return write
+    """What each batch added to and took from the hours' totals; ``hourly_totals`` adds them up."""
+    return KeyedTable(path, keys=["create_date", "create_hour"], order_by=[], schema=(
+        "create_date string, create_hour string, orders bigint, priced bigint, order_amount decimal(28,2)"))
+
+
+def images_per_order(entries: DataFrame) -> DataFrame:
+    """Stream, for update mode, of the ids that a batch inserts: all their valid images so far, each with the
+    time of the batch that brought it, and the time of this batch as ``now``. The state holds a few short
+    fields per order, so a batch looks up its own ids only, however many orders there are."""
+    valid = order_inserts(entries, ["id", "total_amount", "create_time"]).where(F.col("reason").isNull())
+    image = F.struct("entry_id", "row_index", text_date(F.col("create_time")).alias("create_date"),
+                     text_hour(F.col("create_time")).alias("create_hour"),
+                     F.col("total_amount").try_cast(MONEY).alias("amount"), F.current_timestamp().alias("seen_at"))
+    return (valid.select("id", image.alias("image")).groupBy("id").agg(F.collect_set("image").alias("images"))
+            .select("images", F.current_timestamp().alias("now")))
+
+
+def hourly_changes(touched: DataFrame) -> DataFrame:
+    """Changes of the hours' totals: an id counts with its first image, and where an earlier image
+    arrives late, the one counted before is taken back."""
+    first = F.array_min("images")
+    before = F.array_min(F.filter("images", lambda x: x["seen_at"] != F.col("now")))
+    signed = touched.select(first.alias("first"), before.alias("before")).where(
+        "before is null or (before.entry_id, before.row_index) != (first.entry_id, first.row_index)")
+    each = signed.select(F.inline(F.array(F.struct(F.lit(1).alias("sign"), F.col("first").alias("image")),
+                                          F.struct(F.lit(-1).alias("sign"), F.col("before").alias("image")))))
+    priced = F.when(F.col("image.amount").isNotNull(), F.col("sign"))
+    amount = F.when(F.col("sign") > 0, F.col("image.amount")).otherwise(-F.col("image.amount"))
+    return (each.where("image is not null").groupBy("image.create_date", "image.create_hour")
+            .agg(F.sum("sign").alias("orders"), F.coalesce(F.sum(priced), F.lit(0)).alias("priced"),
+                 F.sum(amount).cast("decimal(28,2)").alias("order_amount")))
+
+
+def run_hourly_stream(entries: DataFrame, base: str) -> KeyedTable:
+    """Process what is there. A repeated batch writes its own changes again and counts once."""
+    hourly = hourly_table(f"{base}/hourly")
+    run_until_done(images_per_order(entries), lambda batch, n: hourly.write_batch(hourly_changes(batch), n),
+                   f"{base}/checkpoint", "update")
+    return hourly
+
+
+def hourly_totals(spark: SparkSession, hourly: KeyedTable) -> DataFrame:
+    """Orders and gross amount per creation date and hour; the amount is null where no order has one."""
+    sums = hourly.raw(spark).groupBy("create_date", "create_hour").agg(
+        F.sum("orders").alias("orders"), F.sum("priced").alias("priced"), F.sum("order_amount").alias("amount"))
+    return sums.where("orders > 0").select(
+        "create_date", "create_hour", "orders", F.when(F.col("priced") > 0, F.col("amount")).cast(MONEY).alias("order_amount"))
 
 
 def order_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the live hourly totals job over the change table and read the hourly table back."""
-    base = job_dir(spark, "order_hourly_stream")
-    orders, hourly = order_table(f"{base}/orders"), hourly_table(f"{base}/hourly")
+    """Run the live hourly totals job over the change table and read the totals back."""
     entries = table_stream(spark, data_dir, BINLOG_ENTRIES)
-    orders.schema = masked_orders(order_inserts(entries)).schema
-    run_until_done(order_inserts(entries), hourly_batch_writer(spark, orders, hourly), f"{base}/checkpoint", "append")
-    return hourly.read(spark, ["create_date", "create_hour", "orders", "order_amount"])
+    return hourly_totals(spark, run_hourly_stream(entries, job_dir(spark, "order_hourly_stream")))

@@ -4,7 +4,9 @@ Orders and lines are decoded from the same change stream. A line matches an orde
 when the line's commit time lies within ``tolerance`` before or after the order's commit time;
 both sides are watermarked on commit time so join state is dropped once no match is possible.
 Matches are upserted into a table keyed by order_detail_id (the least line image, then the least
-order image), which makes replays idempotent.
+order image), which makes replays idempotent. Only the first image of an id counts, and an id may be
+inserted again long after the join has forgotten the first one. So a second table keeps the place of
+each id's first image, and ``sale_details`` returns the matches of first images.
 """
 
 from __future__ import annotations
@@ -56,11 +58,45 @@ def matched_lines(entries: DataFrame, tolerance_minutes: int = DEFAULT_TOLERANCE
     return lines.join(orders, cond, "inner").drop("_oid")
 
 
+def first_images_table(path: str) -> KeyedTable:
+    return KeyedTable(path, keys=["kind", "id"], order_by=["entry_id", "row_index"], pick="min",
+                      schema="kind string, id string, entry_id bigint, row_index int")
+
+
+def image_places(entries: DataFrame) -> DataFrame:
+    """Stream of the places of all valid order and line images."""
+    def places(inserts: DataFrame, kind: str) -> DataFrame:
+        return inserts.where(F.col("reason").isNull()).select(F.lit(kind).alias("kind"), "id", "entry_id", "row_index")
+
+    return places(order_inserts(entries, []), "order").unionByName(places(line_inserts(entries, []), "line"))
+
+
+def first_places(places: DataFrame) -> DataFrame:
+    least = places.groupBy("kind", "id").agg(F.min(F.struct("entry_id", "row_index")).alias("first"))
+    return least.select("kind", "id", "first.*")
+
+
+def run_sale_stream(entries: DataFrame, base: str) -> tuple[KeyedTable, KeyedTable]:
+    """Process what is there: the places of first images, then the join."""
+    sales, firsts = sale_table(f"{base}/sales"), first_images_table(f"{base}/first-images")
+    sales.schema = matched_lines(entries).schema
+    run_until_done(image_places(entries), lambda batch, n: firsts.write_batch(first_places(batch), n),
+                   f"{base}/first-images-checkpoint", "append")
+    run_until_done(matched_lines(entries), sales.write_batch, f"{base}/checkpoint", "append")
+    return sales, firsts
+
+
+def sale_details(spark: SparkSession, sales: KeyedTable, firsts: KeyedTable) -> DataFrame:
+    """One row per line whose first image matches the first image of its order."""
+    matches = sales.read(spark)
+    for kind, key in (("order", "order_id"), ("line", "order_detail_id")):
+        first = firsts.read(spark).where(F.col("kind") == kind).select(
+            F.col("id").alias(key), F.col("entry_id").alias(f"{kind}_entry_id"), F.col("row_index").alias(f"{kind}_row_index"))
+        matches = matches.join(first, first.columns, "left_semi")
+    return matches.select(*SALE_COLUMNS)
+
+
 def sale_detail_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the join over the change table into a fresh keyed table and read it back."""
-    base = job_dir(spark, "sale_detail_stream")
-    table = sale_table(f"{base}/sales")
+    """Run the join over the change table into fresh tables and read the sale details back."""
     entries = table_stream(spark, data_dir, BINLOG_ENTRIES)
-    table.schema = matched_lines(entries).schema
-    run_until_done(matched_lines(entries), table.write_batch, f"{base}/checkpoint", "append")
-    return table.read(spark, SALE_COLUMNS)
+    return sale_details(spark, *run_sale_stream(entries, job_dir(spark, "sale_detail_stream")))

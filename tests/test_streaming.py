@@ -4,6 +4,7 @@ from the checkpoint, replays leave tables unchanged, and late rows are counted."
 import json
 import os
 import tempfile
+from datetime import datetime
 
 import pytest
 
@@ -146,13 +147,56 @@ def test_hourly_stream_in_batches_equals_batch(spark, small_dir):
     src = f"{work}/src"
     split_into_files(f"{small_dir}/binlog_entries.parquet", src, "entry_id", 4)
     schema = spark.read.parquet(src).schema
-    orders, hourly = SO.order_table(f"{work}/orders"), SO.hourly_table(f"{work}/hourly")
-    from shopstream.operators.cdc import order_inserts
-    from shopstream.streaming.runner import run_until_done
-    run_until_done(order_inserts(folder_stream(spark, src, schema, 1)),
-                   SO.hourly_batch_writer(spark, orders, hourly), f"{work}/ck", "append")
-    _same(hourly.read(spark, ["create_date", "create_hour", "orders", "order_amount"]),
-          PO.order_amount_by_hour(spark, small_dir))
+    hourly = SO.run_hourly_stream(folder_stream(spark, src, schema, 1), f"{work}/job")
+    _same(SO.hourly_totals(spark, hourly), PO.order_amount_by_hour(spark, small_dir))
+
+
+def _inserts(spark, folder, schema, rows):
+    """Write made-up captured inserts ``(entry_id, table, execute_time, columns)`` as one more file."""
+    def image(cols):
+        return [{"before": [], "after": [{"name": k, "value": v, "is_null": v is None, "updated": True} for k, v in cols.items()]}]
+
+    entries = [{"entry_id": i, "database": "shop", "table_name": table, "entry_type": "ROWDATA", "event_type": "INSERT",
+                "execute_time": datetime.fromisoformat(at), "rows": image(cols)} for i, table, at, cols in rows]
+    spark.createDataFrame([tuple(e.get(f.name) for f in schema) for e in entries], schema).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_hourly_stream_counts_the_first_image_of_an_id_inserted_again(spark, small_dir):
+    work = _scratch()
+    schema = spark.read.parquet(f"{small_dir}/binlog_entries.parquet").schema
+
+    def order(entry, key, created, amount):
+        return entry, "order_info", created, {"id": key, "create_time": created, "total_amount": amount}
+
+    batches = [[order(5, "a", "2026-03-02 09:00:00", "10"), order(6, "b", "2026-03-02 09:10:00", "x")],
+               [order(7, "a", "2026-03-03 12:00:00", "99"), order(5, "a", "2026-03-02 09:00:00", "10")],  # again, and delivered twice
+               [order(2, "a", "2026-03-01 08:00:00", "7"), order(8, "c", "2026-03-02 09:20:00", "1.50")]]  # an earlier image arrives late
+    totals = [{("2026-03-02", "09", 2, "10.00")}, {("2026-03-02", "09", 2, "10.00")},
+              {("2026-03-01", "08", 1, "7.00"), ("2026-03-02", "09", 2, "1.50")}]
+    for rows, want in zip(batches, totals):
+        _inserts(spark, f"{work}/src", schema, rows)
+        hourly = SO.run_hourly_stream(folder_stream(spark, f"{work}/src", schema, 1), f"{work}/job")
+        assert {(*r[:3], str(r[3])) for r in SO.hourly_totals(spark, hourly).collect()} == want
+
+
+@pytest.mark.parametrize("restarts", [False, True])
+def test_sale_stream_matches_only_first_images(spark, small_dir, restarts):
+    work = _scratch()
+    schema = spark.read.parquet(f"{small_dir}/binlog_entries.parquet").schema
+
+    def order(entry, key, at):
+        return entry, "order_info", at, {"id": key, "create_time": at}
+
+    def line(entry, key, order_id, at):
+        return entry, "order_detail", at, {"id": key, "order_id": order_id}
+
+    rows = [order(1, "a", "2026-03-02 09:00:00"), order(2, "b", "2026-03-02 09:01:00"), line(3, "l1", "b", "2026-03-02 09:02:00"),
+            line(4, "l2", "none", "2026-03-02 09:03:00"), order(5, "a", "2026-03-02 12:00:00"), order(6, "c", "2026-03-02 12:01:00"),
+            line(7, "l3", "a", "2026-03-02 12:05:00"), line(8, "l2", "c", "2026-03-02 12:05:00")]
+    for part in ([rows[:4], rows[4:]] if restarts else [rows]):
+        _inserts(spark, f"{work}/src", schema, part)
+        tables = SS.run_sale_stream(folder_stream(spark, f"{work}/src", schema, 1), f"{work}/job")
+    assert [r.order_detail_id for r in SS.sale_details(spark, *tables).collect()] == ["l1"]
 
 
 def test_alert_stream_in_batches_equals_batch(spark, small_dir):
@@ -205,12 +249,10 @@ def test_sale_detail_stream_in_batches_matches_lines_within_ten_minutes(spark, s
     src = f"{work}/src"
     split_into_files(f"{small_dir}/binlog_entries.parquet", src, "entry_id", 5)
     schema = spark.read.parquet(src).schema
-    table = SS.sale_table(f"{work}/sales")
-    from shopstream.streaming.runner import run_until_done
-    run_until_done(SS.matched_lines(folder_stream(spark, src, schema, 1)), table.write_batch, f"{work}/ck", "append")
+    tables = SS.run_sale_stream(folder_stream(spark, src, schema, 1), f"{work}/job")
     within = PS._rows(spark, small_dir).where(
         "arrival_time BETWEEN order_time - INTERVAL 10 MINUTES AND order_time + INTERVAL 10 MINUTES")
-    _same(table.read(spark, SALE_COLUMNS), within.select(*SALE_COLUMNS))
+    _same(SS.sale_details(spark, *tables), within.select(*SALE_COLUMNS))
 
 
 def test_collector_stamps_routes_archives_and_resumes(spark, odd_dir):
