@@ -32,7 +32,8 @@ def remove_repeated_lines(docs: DataFrame, size: int = LINES) -> DataFrame:
     gone = later.groupBy(*key).agg(F.sort_array(F.collect_set("at")).alias("gone"))
     covered = F.array_distinct(F.flatten(F.transform("gone", lambda i: F.sequence(i, i + size - 1))))
     marked = split.join(gone, key, "left").withColumn("gone", F.coalesce(covered, F.array().cast("array<int>")))
-    kept = F.filter("lines", lambda line, i: ~F.array_contains("gone", i + 1))
+    places = F.array_except(F.sequence(F.lit(1), F.size("lines")), "gone")  # by hashing, so long documents take linear time
+    kept = F.when(F.col("lines").isNotNull(), F.transform(places, lambda i: F.get("lines", i - 1)))
     return marked.select("doc_id", F.array_join(kept, "\n").alias("text"), F.greatest(F.size("lines"), F.lit(0)).cast("long").alias("n_lines"),
                          F.size("gone").cast("long").alias("n_removed"))
 
