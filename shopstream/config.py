@@ -15,6 +15,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # stream state on disk: it holds an entry per order
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -34,11 +36,6 @@ def build_session(master: str = "local[*]", app_name: str = "shopstream",
     return spark
 
 
-def apply_defaults(spark: SparkSession) -> None:
-    """Pin the session zone to UTC (timestamps in outputs are UTC)."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job-owned tables.
 
@@ -62,12 +59,6 @@ def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return f"{checkpoint_root(spark)}/{job}/{run_id or uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``DataFrame.checkpoint`` at the shared checkpoint folder when it is not set yet."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark)}/rdd")
-
-
 def materialize(df, job: str):
     """Write ``df`` once as Parquet under the checkpoint root and return it read back.
 
