@@ -201,28 +201,29 @@ def decode_users(entries: DataFrame) -> DataFrame:
     return one.select(*USER_COLUMNS, "entry_id")
 
 
-def last_changes(entries: DataFrame, table: str, key_type: str | None = None) -> DataFrame:
+def last_changes(entries: DataFrame, table: str, columns: list[str], key_type: str | None = None) -> DataFrame:
     """The last change per key of one table, applying INSERT/UPDATE/DELETE in (entry_id, row_index)
     order.
 
-    Columns: key, entry_id, row_index, event_type, before, after, changes (distinct changes of the
-    key). The key is the ``id`` of the after image, or of the before image for a DELETE. The
-    distinct (entry_id, row_index) pairs are formed by a first aggregate and the per-key reduction
+    Columns: key, entry_id, row_index, event_type, ``image`` (the texts of ``columns``) and changes
+    (distinct changes of the key). Key and image are read from the after image, or the before image for
+    a DELETE; only the named columns are shuffled. The distinct (entry_id, row_index) pairs are formed by a first aggregate and the per-key reduction
     by a second one; both are mergeable, so a key with many updates is combined map-side.
     """
     images = row_images(shop_entries(entries, [table], ROW_EVENTS))
-    is_delete = F.col("event_type") == "DELETE"
-    key = image_value(F.when(is_delete, F.col("before")).otherwise(F.col("after")), "id")
+    state = F.when(F.col("event_type") == "DELETE", F.col("before")).otherwise(F.col("after"))
+    key = image_value(state, "id")
     if key_type:
         key = key.try_cast(key_type)
-    keyed = images.withColumn("key", key).where(F.col("key").isNotNull())
+    image = F.struct(*[image_value(state, c).alias(c) for c in columns])
+    keyed = (images.select(key.alias("key"), "entry_id", "row_index", "event_type", image.alias("image"))
+             .where(F.col("key").isNotNull()))
     distinct = (keyed.groupBy("key", "entry_id", "row_index")
-                .agg(F.any_value(F.struct("event_type", "before", "after")).alias("_c")))
+                .agg(F.any_value(F.struct("event_type", "image")).alias("_c")))
     last = F.max(F.struct("entry_id", "row_index", "_c")).alias("_last")
     return (distinct.groupBy("key").agg(last, F.count(F.lit(1)).alias("changes"))
             .select("key", F.col("_last.entry_id").alias("entry_id"), F.col("_last.row_index").alias("row_index"),
-                    F.col("_last._c.event_type").alias("event_type"), F.col("_last._c.before").alias("before"),
-                    F.col("_last._c.after").alias("after"), "changes"))
+                    F.col("_last._c.event_type").alias("event_type"), F.col("_last._c.image").alias("image"), "changes"))
 
 
 MERGED_ORDER_COLUMNS = ["id", "order_status", "user_id", "province_id", "total_amount", "payment_way",
@@ -235,22 +236,19 @@ def current_orders(entries: DataFrame) -> DataFrame:
     Columns: id, order_status, user_id, province_id, total_amount, payment_way, create_time,
     operate_time, tracking_no, last_entry_id, changes.
     """
-    last = last_changes(entries, ORDER_TABLE).where(F.col("event_type") != "DELETE")
+    last = last_changes(entries, ORDER_TABLE, MERGED_ORDER_COLUMNS[1:]).where(F.col("event_type") != "DELETE")
     cols = []
     for c in MERGED_ORDER_COLUMNS:
-        v = F.col("key") if c == "id" else image_value(F.col("after"), c)
+        v = F.col("key") if c == "id" else F.col(f"image.{c}")
         cols.append((v.try_cast(MONEY) if c == "total_amount" else v).alias(c))
     return last.select(*cols, F.col("entry_id").alias("last_entry_id"), "changes")
 
 
 def order_status_mix(entries: DataFrame) -> DataFrame:
     """Orders per creation day and current status; a deleted order has status ``deleted``."""
-    last = last_changes(entries, ORDER_TABLE)
-    deleted = F.col("event_type") == "DELETE"
-    state = F.when(deleted, F.col("before")).otherwise(F.col("after"))
-    return (last.select(F.substring(image_value(state, "create_time"), 1, 10).alias("create_date"),
-                        F.when(deleted, F.lit("deleted")).otherwise(image_value(F.col("after"), "order_status"))
-                        .alias("order_status"))
+    last = last_changes(entries, ORDER_TABLE, ["create_time", "order_status"])
+    status = F.when(F.col("event_type") == "DELETE", F.lit("deleted")).otherwise(F.col("image.order_status"))
+    return (last.select(F.substring("image.create_time", 1, 10).alias("create_date"), status.alias("order_status"))
             .groupBy("create_date", "order_status").agg(F.count(F.lit(1)).alias("orders")))
 
 
@@ -260,8 +258,8 @@ def current_users(users: DataFrame, entries: DataFrame) -> DataFrame:
     Columns: the user columns plus ``source`` ("snapshot" when no change touched the id, else
     "binlog"). One shuffle join on id between the snapshot and the per-id last change.
     """
-    last = last_changes(entries, USER_TABLE, key_type="bigint")
-    img = {c: image_value(F.col("after"), c) for c in USER_COLUMNS}
+    last = last_changes(entries, USER_TABLE, USER_COLUMNS, key_type="bigint")
+    img = {c: F.col(f"image.{c}") for c in USER_COLUMNS}
     changed = last.select(F.col("key").alias("_key"), (F.col("event_type") == "DELETE").alias("_deleted"),
                           F.struct(*typed_user(img)[1:]).alias("_img"))
     snap = users.select(*[F.col(c).cast(t) for c, t in zip(USER_COLUMNS, USER_TYPES)])
