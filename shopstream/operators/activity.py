@@ -32,10 +32,8 @@ def first_startup(startups: DataFrame) -> DataFrame:
 def first_launch_times(startups: DataFrame) -> DataFrame:
     """(log_date, mid, ts, log_hour) of each device's first launch per day: the narrow form of
     :func:`first_startup` used by counts."""
-    first = F.min(F.struct("ts", "msg_id")).alias("_first")
-    return (startups.groupBy("log_date", "mid").agg(first)
-            .select("log_date", "mid", F.col("_first.ts").alias("ts"),
-                    utc_hour(F.col("_first.ts")).alias("log_hour")))
+    return (startups.groupBy("log_date", "mid").agg(F.min("ts").alias("ts"))
+            .withColumn("log_hour", utc_hour(F.col("ts"))))
 
 
 def dau_total(startups: DataFrame) -> DataFrame:
@@ -61,34 +59,27 @@ def launch_count(startups_with_key: DataFrame) -> DataFrame:
                                             F.count_distinct("mid").alias("devices"))
 
 
-def first_days(startups: DataFrame) -> DataFrame:
-    """(mid, first_day): the least log_date of each device over the whole input."""
-    return startups.groupBy("mid").agg(F.min("log_date").alias("first_day"))
-
+def active_days(startups: DataFrame) -> DataFrame:
+    """(mid, log_date, first_day): each day a device launches, and its first one over the whole input.
 
-def new_devices(startups: DataFrame) -> DataFrame:
-    """New devices per day, 0 on days with launches but no new device: (log_date, new_devices)."""
-    days = startups.select("log_date").distinct()
-    new = first_days(startups).groupBy(F.col("first_day").alias("log_date")).agg(
-        F.count(F.lit(1)).alias("new_devices"))
-    return (days.join(new, "log_date", "left")
-            .select("log_date", F.coalesce("new_devices", F.lit(0)).cast("bigint").alias("new_devices")))
+    Launches become one row per device and day before a device's rows meet.
+    """
+    first = F.min("log_date").over(Window.partitionBy("mid"))
+    return startups.select("mid", "log_date").distinct().withColumn("first_day", first)
 
 
-def hour_spine(days: DataFrame, day_col: str = "log_date", hour_col: str = "hour") -> DataFrame:
-    """24 rows per day (hours 00..23) generated in place, without a join."""
-    hours = F.array(*[F.lit(h) for h in hour_labels()])
-    return days.select(day_col, F.explode(hours).alias(hour_col))
+def devices_by_day(startups: DataFrame) -> DataFrame:
+    """Active and new devices of each day with a launch: (log_date, dau, new_devices)."""
+    return active_days(startups).groupBy("log_date").agg(
+        F.count(F.lit(1)).alias("dau"), F.count_if(F.col("log_date") == F.col("first_day")).alias("new_devices"))
 
 
 def dau_cumulative(startups: DataFrame) -> DataFrame:
     """Daily actives whose first launch is at or before each hour: (log_date, hour, cumulative)."""
-    per_hour = dau_by_hour(startups).withColumnRenamed("log_hour", "hour")
-    spine = hour_spine(per_hour.select("log_date").distinct())
-    w = Window.partitionBy("log_date").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
-    return (spine.join(per_hour, ["log_date", "hour"], "left")
-            .select("log_date", "hour",
-                    F.sum(F.coalesce("devices", F.lit(0))).over(w).cast("bigint").alias("cumulative")))
+    upto = [F.struct(F.lit(h).alias("hour"), F.sum(F.when(F.col("log_hour") <= h, F.col("devices")).otherwise(0)).alias("cumulative"))
+            for h in hour_labels()]
+    return (dau_by_hour(startups).groupBy("log_date").agg(F.array(*upto).alias("_hours"))
+            .select("log_date", F.inline("_hours")))
 
 
 DIMENSIONS = ["os", "area", "ch", "vs"]
@@ -109,25 +100,21 @@ def dau_by_dimension(first: DataFrame) -> DataFrame:
 def new_device_retention(startups: DataFrame) -> DataFrame:
     """Cohorts of new devices and how many launch again 1 and 7 days later.
 
-    Works on distinct (mid, day) pairs, so a device active every day adds one row per day, not one
-    per launch. A retained count is NULL when its day lies after the last day of the input.
+    A retained count is NULL when its day lies after the last day of the input.
     """
-    active = startups.select("mid", "log_date").distinct()
-    first = active.groupBy("mid").agg(F.min("log_date").alias("cohort_date"))
-    later = (active.join(first, "mid")
-             .select("cohort_date",
-                     (F.col("log_date") == day_shift(F.col("cohort_date"), 1)).alias("d1"),
-                     (F.col("log_date") == day_shift(F.col("cohort_date"), 7)).alias("d7")))
-    last_day = active.agg(F.max("log_date")).scalar()
-    counted = later.groupBy("cohort_date").agg(F.count_if("d1").alias("d1"), F.count_if("d7").alias("d7"))
-    cohort = first.groupBy("cohort_date").agg(F.count(F.lit(1)).alias("cohort_size"))
-    out = cohort.join(counted.select("cohort_date", "d1", "d7"), "cohort_date", "left")
-    return out.select(
-        "cohort_date", "cohort_size",
-        F.when(day_shift(F.col("cohort_date"), 1) <= last_day, F.coalesce("d1", F.lit(0))).cast("bigint")
-        .alias("day1_retained"),
-        F.when(day_shift(F.col("cohort_date"), 7) <= last_day, F.coalesce("d7", F.lit(0))).cast("bigint")
-        .alias("day7_retained"))
+    def later(days: int):
+        return day_shift(F.col("first_day"), days)
+
+    cohorts = active_days(startups).groupBy("first_day").agg(
+        F.count_if(F.col("log_date") == F.col("first_day")).alias("cohort_size"),
+        F.count_if(F.col("log_date") == later(1)).alias("d1"), F.count_if(F.col("log_date") == later(7)).alias("d7"),
+        F.max("log_date").alias("_last"))
+    # one row per day by now
+    cohorts = cohorts.withColumn("_last", F.max("_last").over(Window.partitionBy(F.lit(0))))
+    return cohorts.select(
+        F.col("first_day").alias("cohort_date"), "cohort_size",
+        F.when(later(1) <= F.col("_last"), F.col("d1")).alias("day1_retained"),
+        F.when(later(7) <= F.col("_last"), F.col("d7")).alias("day7_retained"))
 
 
 def device_daily_activity(records: DataFrame) -> DataFrame:

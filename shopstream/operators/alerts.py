@@ -41,13 +41,15 @@ def _covering_windows(pane):
     return F.sequence(pane - (PANES_PER_WINDOW - 1), pane)
 
 
-def alert_windows(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS, checkpoint: bool = True) -> DataFrame:
+def alert_windows(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS, checkpoint: bool = True,
+                  latest_only: bool = False) -> DataFrame:
     """Every alerting (device, window): mid, window_start, window_end, uids, item_ids, events,
     alert_id, ts (window end in epoch ms).
 
     ``actions`` holds one row per distinct action with mid, ts, msg_id, uid (account), evid and
     itemid. With ``checkpoint`` the pane-tagged actions are written once to the checkpoint folder
-    (lineage cut, one decode) before the three branches read them.
+    (lineage cut, one decode) before the three branches read them. With ``latest_only`` just the last
+    window of each alert_id is returned, and no other window's lists are built.
     """
     acts = actions.select("mid", "ts", "msg_id", "uid", "evid", "itemid",
                           F.floor(F.col("ts") / PANE_MS).alias("pane"))
@@ -62,6 +64,9 @@ def alert_windows(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS, checkpoi
     clicked = (acts.where(F.col("evid") == CLICK).select("mid", "pane").distinct()
                .select("mid", F.explode(_covering_windows(F.col("pane"))).alias("wpane")).distinct())
     alerting = accounts.join(clicked, ["mid", "wpane"], "left_anti").select("mid", "wpane")
+    if latest_only:
+        minute = alert_id(F.col("mid"), F.col("wpane") * PANE_MS + WINDOW_MS)
+        alerting = alerting.groupBy("mid", minute.alias("_id")).agg(F.max("wpane").alias("wpane")).drop("_id")
 
     members = alerting.select("mid", "wpane",
                               F.explode(F.sequence(F.col("wpane"), F.col("wpane") + (PANES_PER_WINDOW - 1)))
@@ -79,14 +84,13 @@ def alert_windows(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS, checkpoi
         alert_id(F.col("mid"), end_ms).alias("alert_id"), end_ms.cast("bigint").alias("ts"))
 
 
-def latest_per_alert(windows: DataFrame) -> DataFrame:
+def coupon_alerts(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
     """One row per alert_id: the alerting window with the latest end.
 
     Columns: alert_id, mid, uids, item_ids, events, ts.
     """
-    best = F.max(F.struct("ts", "mid", "uids", "item_ids", "events")).alias("_b")
-    return (windows.groupBy("alert_id").agg(best)
-            .select("alert_id", "_b.mid", "_b.uids", "_b.item_ids", "_b.events", "_b.ts"))
+    latest = alert_windows(actions, min_accounts, latest_only=True)
+    return latest.select("alert_id", "mid", "uids", "item_ids", "events", "ts")
 
 
 def daily_summary(alerts: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopstream.config import materialize
 from shopstream.functions.timefmt import utc_date
 from shopstream.operators.logs import EVENT_TOPIC, STARTUP_TOPIC
 
@@ -60,13 +61,30 @@ def assign_sessions(records: DataFrame, gap_ms: int = DEFAULT_GAP_MS,
 
 def device_sessions(records: DataFrame, gap_ms: int = DEFAULT_GAP_MS,
                     bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
-    """One row per session: mid, session_start, session_end, records, launches, actions, accounts."""
-    return (assign_sessions(records, gap_ms, bucket_ms)
-            .groupBy("mid", "session_start")
-            .agg(F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("records"),
-                 F.count_if(F.col("topic") == STARTUP_TOPIC).alias("launches"),
-                 F.count_if(F.col("topic") == EVENT_TOPIC).alias("actions"),
-                 F.count_distinct("uid").alias("accounts")))
+    """One row per session: mid, session_start, session_end, records, launches, actions, accounts.
+
+    Records are summed up within their bucket first, for each part of a session and account. These sums
+    are written once to the checkpoint folder; only they are stitched to sessions.
+    """
+    if bucket_ms < gap_ms:
+        raise ValueError("bucket_ms must be at least gap_ms")
+    in_bucket = Window.partitionBy("mid", "_bucket").orderBy("ts")
+    rows = records.select("mid", "ts", "topic", "uid", F.floor(F.col("ts") / F.lit(bucket_ms)).alias("_bucket"))
+    rows = rows.withColumn("_before", F.lag("ts").over(in_bucket))
+    opens = F.col("_before").isNull() | (F.col("ts") - F.col("_before") > gap_ms)
+    rows = rows.withColumn("_part", F.max(F.when(opens, F.col("ts"))).over(in_bucket))
+    parts, _ = materialize(rows.groupBy("mid", "_bucket", "_part", "uid").agg(
+        F.max("ts").alias("_end"), F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("topic") == STARTUP_TOPIC).alias("launches"),
+        F.count_if(F.col("topic") == EVENT_TOPIC).alias("actions")), "sessions/parts")
+
+    by_part = Window.partitionBy("mid").orderBy("_part")
+    starts = parts.groupBy("mid", "_part").agg(F.max("_end").alias("_end")).withColumn("_before", F.lag("_end").over(by_part))
+    new = F.col("_before").isNull() | (F.col("_part") - F.col("_before") > gap_ms)
+    starts = starts.select("mid", "_part", F.max(F.when(new, F.col("_part"))).over(by_part).alias("session_start"))
+    return (parts.join(starts, ["mid", "_part"]).groupBy("mid", "session_start")
+            .agg(F.max("_end").alias("session_end"), F.sum("records").alias("records"), F.sum("launches").alias("launches"),
+                 F.sum("actions").alias("actions"), F.count_distinct("uid").alias("accounts")))
 
 
 FUNNEL = ("launch", "coupon", "cart", "click")

@@ -9,22 +9,21 @@ from shopstream.operators import logs as L
 from shopstream.sources import tables as T
 
 
-def _windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def _actions(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = L.decode_actions(T.app_logs(spark, data_dir), keep_payload_key=True)
-    actions = L.distinct_payloads(decoded.select("mid", "ts", "payload_key", "msg_id", "uid", "evid", "itemid"))
-    return AL.alert_windows(actions)
+    return L.distinct_payloads(decoded.select("mid", "ts", "payload_key", "msg_id", "uid", "evid", "itemid"))
 
 
 def coupon_alert_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every alerting device window before the one-per-minute reduction."""
-    return _windows(spark, data_dir).drop("ts")
+    return AL.alert_windows(_actions(spark, data_dir)).drop("ts")
 
 
 def coupon_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per device and minute: the alerting window with the latest end."""
-    return AL.latest_per_alert(_windows(spark, data_dir))
+    return AL.coupon_alerts(_actions(spark, data_dir))
 
 
 def alert_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts, devices and accounts per day."""
-    return AL.daily_summary(AL.latest_per_alert(_windows(spark, data_dir)))
+    return AL.daily_summary(AL.coupon_alerts(_actions(spark, data_dir)))

@@ -73,7 +73,7 @@ def launch_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices whose first-ever launch falls on each day."""
-    return A.new_devices(_startups(spark, data_dir))
+    return A.devices_by_day(_startups(spark, data_dir)).select("log_date", "new_devices")
 
 
 def dau_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,9 +34,10 @@ def test_three_accounts_alert_in_thirty_windows(spark):
     assert len(windows) == 30
     assert {tuple(w.uids) for w in windows} == {("1", "2", "3")}
     assert {tuple(w.item_ids) for w in windows} == {("5", "6")}
-    alerts = AL.latest_per_alert(AL.alert_windows(_actions(spark, rows))).collect()
-    assert len(alerts) == len({w.alert_id for w in windows})
-    assert len(alerts) == len({a.alert_id for a in alerts})
+    latest = {w.alert_id: w for w in sorted(windows, key=lambda w: w.ts)}
+    alerts = AL.coupon_alerts(_actions(spark, rows)).collect()
+    assert len(alerts) == len(latest)
+    assert {a.alert_id: (a.ts, a.uids, a.events) for a in alerts} == {i: (w.ts, w.uids, w.events) for i, w in latest.items()}
 
 
 def test_click_in_window_cancels_it(spark):

@@ -49,6 +49,14 @@ def test_chain_and_singletons(spark):
     assert got["9"] == ("10", 4, 3)
 
 
+def test_long_chain(spark):
+    # accounts in shuffled order along a chain of devices
+    names = [str(i * 37 % 101) for i in range(101)]
+    pairs = [(names[i + j], f"d{i}") for i in range(100) for j in (0, 1)]
+    got = {r.component for r in account_device_components(spark.createDataFrame(pairs, "uid string, mid string")).collect()}
+    assert got == {"0"}
+
+
 @pytest.mark.parametrize("where", ["small_dir", "odd_dir"])
 def test_tables_match_union_find(spark, request, where):
     d = request.getfixturevalue(where)

@@ -42,6 +42,13 @@ def test_topic_filter_reaches_the_scan(spark, small_dir):
     assert "EqualTo(topic,app_startup)" in _plan(logs.dau_total(spark, small_dir))
 
 
+@pytest.mark.parametrize("job, scans", [
+    (logs.new_devices, 1), (logs.dau_cumulative, 1), (logs.new_device_retention, 1), (reports.dau_hours_report, 1),
+    (reports.order_amount_hours_report, 1), (reports.realtime_total_report, 2), (reports.day_over_day, 2)])
+def test_each_table_is_scanned_once(spark, small_dir, job, scans):
+    assert _plan(job(spark, small_dir)).count("FileScan parquet") == scans
+
+
 def test_day_filter_prunes_keyed_table_partitions(spark):
     # the day is part of the key, as in the daily-active table: the filter passes the resolution
     table = KeyedTable(tempfile.mkdtemp(prefix="plan-") + "/t", keys=["log_date", "k"], order_by=["v"],
