@@ -141,7 +141,7 @@ def decode_orders(entries: DataFrame, columns: list[str] | None = None) -> DataF
 
 def order_rejects(entries: DataFrame) -> DataFrame:
     """Inserted orders that fail validation: entry_id, row_index, reason."""
-    return (order_inserts(entries).where(F.col("reason").isNotNull())
+    return (order_inserts(entries, []).where(F.col("reason").isNotNull())
             .select("entry_id", "row_index", "reason").dropDuplicates(["entry_id", "row_index"]))
 
 
@@ -169,7 +169,8 @@ def decode_lines(entries: DataFrame, columns: list[str] | None = None) -> DataFr
 
 
 def line_rejects(entries: DataFrame) -> DataFrame:
-    return (line_inserts(entries).where(F.col("reason").isNotNull())
+    """Inserted order lines that fail validation: entry_id, row_index, reason."""
+    return (line_inserts(entries, []).where(F.col("reason").isNotNull())
             .select("entry_id", "row_index", "reason").dropDuplicates(["entry_id", "row_index"]))
 
 

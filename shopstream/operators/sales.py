@@ -3,7 +3,7 @@ sale-detail table, keyword search with paging and pies, and product and province
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions.text import casefold, contains_all, search_terms
@@ -70,6 +70,11 @@ def write_sale_detail(wide: DataFrame, path: str, mode: str = "overwrite") -> No
      .partitionBy("dt").parquet(path))
 
 
+def read_sale_detail(spark: SparkSession, path: str) -> DataFrame:
+    """The table that :func:`write_sale_detail` wrote; a filter on ``dt`` reads only that day's folder."""
+    return spark.read.parquet(path).withColumn("dt", F.col("dt").cast("string"))
+
+
 def search(wide: DataFrame, dt: str, keyword: str | None) -> DataFrame:
     """Rows of day ``dt`` whose sku_name contains every term of ``keyword`` ignoring case.
 

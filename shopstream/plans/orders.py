@@ -29,13 +29,20 @@ def cdc_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.forward_inserts(T.binlog_entries(spark, data_dir))
 
 
-def order_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed captured orders with creation date and hour."""
+def order_decode(spark: SparkSession, data_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """Typed captured orders with creation date and hour.
+
+    Orders that fail validation are written to the new folder ``rejects_path``, if given, with the reason.
+    """
+    if rejects_path:
+        C.order_rejects(T.binlog_entries(spark, data_dir)).write.parquet(rejects_path)
     return _orders(spark, data_dir, None)
 
 
-def order_detail_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed captured order lines with price and quantity."""
+def order_detail_decode(spark: SparkSession, data_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """Typed captured order lines with price and quantity; rejects as in :func:`order_decode`."""
+    if rejects_path:
+        C.line_rejects(T.binlog_entries(spark, data_dir)).write.parquet(rejects_path)
     return C.decode_lines(T.binlog_entries(spark, data_dir))
 
 

@@ -1,7 +1,8 @@
 """Jobs over sale rows: the sale-detail table, keyword search, pies and product figures.
 
 Search jobs take ``dt`` and ``keyword`` (and ``start``/``size`` for paging); the defaults are a
-sample request of the dashboard.
+sample request of the dashboard. Given the path of a table that ``store_sale_detail`` wrote as ``stored``,
+they read one day of it; without one they derive the sale details from the change log.
 """
 
 from __future__ import annotations
@@ -41,26 +42,38 @@ def sale_detail_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide_table(spark, data_dir)
 
 
+def store_sale_detail(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Write the sale details by day for the search jobs; days written before are replaced."""
+    S.write_sale_detail(wide_table(spark, data_dir), path)
+
+
+def _matches(spark: SparkSession, data_dir: str, dt: str, keyword: str, stored: str | None) -> DataFrame:
+    wide = S.read_sale_detail(spark, stored) if stored else wide_table(spark, data_dir)
+    return S.search(wide, dt, keyword)
+
+
 def sale_detail_search(spark: SparkSession, data_dir: str, dt: str = SAMPLE_DAY,
-                       keyword: str = "nova PHONE") -> DataFrame:
+                       keyword: str = "nova PHONE", stored: str | None = None) -> DataFrame:
     """One day's sale-detail rows whose product name holds every keyword term."""
-    return S.search(wide_table(spark, data_dir), dt, keyword)
+    return _matches(spark, data_dir, dt, keyword, stored)
 
 
 def sale_detail_page(spark: SparkSession, data_dir: str, dt: str = SAMPLE_DAY, keyword: str = "nova",
-                     start: int = 10, size: int = 10) -> DataFrame:
+                     start: int = 10, size: int = 10, stored: str | None = None) -> DataFrame:
     """One page of search results with the total match count."""
-    return S.page(S.search(wide_table(spark, data_dir), dt, keyword), start, size)
+    return S.page(_matches(spark, data_dir, dt, keyword, stored), start, size)
 
 
-def age_band_share(spark: SparkSession, data_dir: str, dt: str = SAMPLE_DAY, keyword: str = "nova") -> DataFrame:
+def age_band_share(spark: SparkSession, data_dir: str, dt: str = SAMPLE_DAY, keyword: str = "nova",
+                   stored: str | None = None) -> DataFrame:
     """Matching lines per buyer age band and their share."""
-    return S.age_band_share(S.search(wide_table(spark, data_dir), dt, keyword))
+    return S.age_band_share(_matches(spark, data_dir, dt, keyword, stored))
 
 
-def gender_share(spark: SparkSession, data_dir: str, dt: str = SAMPLE_DAY, keyword: str = "nova") -> DataFrame:
+def gender_share(spark: SparkSession, data_dir: str, dt: str = SAMPLE_DAY, keyword: str = "nova",
+                 stored: str | None = None) -> DataFrame:
     """Matching lines per buyer gender and their share."""
-    return S.gender_share(S.search(wide_table(spark, data_dir), dt, keyword))
+    return S.gender_share(_matches(spark, data_dir, dt, keyword, stored))
 
 
 def sales_by_province(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ each id's first image, and ``sale_details`` returns the matches of first images.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from shopstream.functions.timefmt import text_date, text_hour
 from shopstream.sources.keyed import KeyedTable
 from shopstream.sources.streams import table_stream
 from shopstream.sources.tables import BINLOG_ENTRIES
-from shopstream.streaming.runner import run_until_done
+from shopstream.streaming.runner import batch_report, run_until_done
 
 DEFAULT_TOLERANCE_MINUTES = 10
 
@@ -77,12 +79,18 @@ def first_places(places: DataFrame) -> DataFrame:
 
 
 def run_sale_stream(entries: DataFrame, base: str) -> tuple[KeyedTable, KeyedTable]:
-    """Process what is there: the places of first images, then the join."""
+    """Process what is there: the places of first images, then the join.
+
+    Orders and lines that come after the join has moved on are logged by number.
+    """
     sales, firsts = sale_table(f"{base}/sales"), first_images_table(f"{base}/first-images")
     sales.schema = matched_lines(entries).schema
     run_until_done(image_places(entries), lambda batch, n: firsts.write_batch(first_places(batch), n),
                    f"{base}/first-images-checkpoint", "append")
-    run_until_done(matched_lines(entries), sales.write_batch, f"{base}/checkpoint", "append")
+    progress = run_until_done(matched_lines(entries), sales.write_batch, f"{base}/checkpoint", "append")
+    late = sum(batch["dropped_too_late"] for batch in batch_report(progress))
+    if late:
+        logging.getLogger(__name__).warning("%d orders and lines came too late to be joined", late)
     return sales, firsts
 
 

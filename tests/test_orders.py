@@ -5,8 +5,10 @@ import math
 
 import pytest
 
+from shopstream.operators import cdc as C
 from shopstream.plans import orders as P
 from shopstream.plans import orders_sql as S
+from shopstream.sources import tables as T
 from tests.compare import _norm, assert_same, duck
 
 CASES = [
@@ -56,3 +58,12 @@ def test_quantiles_within_rank_bound(spark, request, where):
             target = math.ceil(q * n)
             ok = [values[k - 1] for k in range(max(1, target - slack), min(n, target + slack) + 1)]
             assert est in ok, (d, q, est)
+
+
+def test_rejects_are_written(spark, odd_dir, tmp_path):
+    for job, decode in ((P.order_decode, C.order_inserts), (P.order_detail_decode, C.line_inserts)):
+        path = str(tmp_path / job.__name__)
+        job(spark, odd_dir, rejects_path=path)
+        bad = decode(T.binlog_entries(spark, odd_dir)).where("reason is not null")
+        want = {(r.entry_id, r.row_index, r.reason) for r in bad.collect()}
+        assert {tuple(r) for r in spark.read.parquet(path).collect()} == want

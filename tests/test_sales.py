@@ -48,6 +48,18 @@ def test_search_laws(spark, small_dir):
     wide.unpersist()
 
 
+def test_search_of_the_stored_table(spark, small_dir, tmp_path):
+    path = str(tmp_path / "sale-detail")
+    P.store_sale_detail(spark, small_dir, path)
+    found = P.sale_detail_search(spark, small_dir, stored=path)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "2026-03-09" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    assert found.count() > 0
+    for job, sql in ((P.sale_detail_search, S.SALE_DETAIL_SEARCH), (P.sale_detail_page, S.SALE_DETAIL_PAGE),
+                     (P.age_band_share, S.AGE_BAND_SHARE), (P.gender_share, S.GENDER_SHARE)):
+        assert_same(job(spark, small_dir, stored=path), sql, small_dir)
+
+
 def test_page_positions_and_total(spark):
     wide = _wide(spark, [f"item {i}" for i in range(25)])
     got = SO.page(SO.search(wide, "2026-03-09", "item"), 20, 10).collect()
