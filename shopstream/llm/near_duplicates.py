@@ -11,17 +11,21 @@ also from any document taken as a pivot, so the first level takes single shingle
    ``(1 - similarity) * n + 1``. Each of these is a pivot, and the document lies in its region
    (the window of the triangle inequality around the document's nearest pivot). Regions that
    share a document form a family, and no link leaves a family.
-4. In a family, documents are pivots. All within the distance of a pivot are one class with it; the
-   others are compared with those whose distances to the pivots allow a link, until all that have
-   not been compared are of one class. A large family is dealt out in blocks, to all of which the
-   documents outside its main pivot's ball are copied.
+4. A large family is split by documents as pivots, from among those most like a sample of the family. A document
+   goes to the region of its nearest pivot and to those before it that its distance window reaches; those
+   far from all pivots form a region of their own. All within the distance of a pivot are one class
+   with it, so a region without others is done. Regions are split again until they are small. What
+   pivots can't part is compared in pairs of blocks, without pairs known to be of one class.
+5. In a small region, documents are compared with all others until all that have not been are of one class.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstream.config import materialize
@@ -33,6 +37,11 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 BLOCK = 4096
 PIVOTS = 8
+SAMPLE = 32
+#: Room for rounding in windows of distances.
+SLACK = 1e-9
+SET = ["region", "members", "doc_id", "n_shingles", "shared"]
+SET_TYPES = "region string, members long, doc_id long, n_shingles long, shared binary"
 PROFILE = "doc_id long, n_shingles long, print_a long, print_b long, prefix int, shared binary"
 
 
@@ -100,10 +109,11 @@ class Region:
         return 100 * both >= self.percent * (self.sizes + self.sizes[one] - both)
 
 
-def classes(region: Region) -> np.ndarray:
-    """For each document of a region, the first one that links reach from it."""
+def classes(region: Region, inside: np.ndarray) -> np.ndarray:
+    """For each document of a region, the first one that links reach from it. Those ``inside`` are known to be of one class."""
     count = len(region.sizes)
     label, open_ = np.arange(count), np.ones(count, bool)
+    label[inside] = inside.argmax()
     while open_.any():
         # Documents not yet compared with all others matter only while they are of several classes.
         waiting = np.flatnonzero(open_)
@@ -118,53 +128,131 @@ def classes(region: Region) -> np.ndarray:
 
 
 def region_links(regions: DataFrame, percent: int) -> DataFrame:
-    """Links ``(node, other)`` that join the classes of each region (``family``, ``block``)."""
+    """Links ``(node, other)`` that join the classes of each ``region``."""
     def join(table: pa.Table) -> pa.Table:
         ids = table["doc_id"].to_numpy()
         order = np.argsort(ids)
         shared = table["shared"].to_pylist()
-        label = classes(Region(table["n_shingles"].to_numpy()[order], [shared[i] for i in order], percent))
+        inside = table["inside"].to_numpy()[order]
+        label = classes(Region(table["n_shingles"].to_numpy()[order], [shared[i] for i in order], percent), inside)
         return pa.table({"node": pa.array(ids[order], pa.int64()), "other": pa.array(ids[order][label], pa.int64())})
 
-    return regions.groupBy("family", "block").applyInArrow(join, "node long, other long")
+    return regions.groupBy("region").applyInArrow(join, "node long, other long")
 
 
-def blocks(members: DataFrame, percent: int, block: int) -> DataFrame:
-    """The regions of families: one each, or for a large one blocks of about ``block`` documents.
+def beside_pivots(regions: DataFrame, pivots: DataFrame, percent: int, block: int, function: Callable, schema: str) -> DataFrame:
+    """Rows that ``function(docs, pivots, common, union)`` makes of parts of each region, of about ``block`` documents.
 
-    Each large family gets the pivot, of a few, with most documents in its ball. Documents in the
-    ball are of one class and lie in one block; a document outside it is copied to all blocks, as
-    it may link with any of them. The pivot itself is copied too, and holds the ball together.
+    ``common`` and ``union`` are the sizes of each document's intersection and union with each of the region's pivots.
     """
-    sizes = members.groupBy("family").agg(F.count("*").alias("members"))
-    sized = members.join(sizes, "family")
-    small_ones = sized.where(F.col("members") <= block).withColumn("block", F.lit(0))
-    large = sized.where(F.col("members") > block)
-    pivot = F.struct(F.xxhash64("doc_id").alias("place"), "doc_id", "n_shingles", "shared")
-    ranked = large.groupBy("family", (F.xxhash64("doc_id") % PIVOTS).alias("part")).agg(F.min(pivot).alias("pivot"))
-    pivots = ranked.groupBy("family").agg(F.collect_list("pivot").alias("pivots"))
-
-    def near(batches):
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            rows = []
-            for size, shared, around in zip(table["n_shingles"].to_pylist(), table["shared"].to_pylist(), table["pivots"].to_pylist(), strict=True):
-                own = np.frombuffer(shared, np.uint64)
-                both = [len(np.intersect1d(own, np.frombuffer(p["shared"], np.uint64), assume_unique=True)) for p in around]
-                rows.append([p["doc_id"] for p, n in zip(around, both, strict=True) if 100 * n >= percent * (size + p["n_shingles"] - n)])
-            yield pa.RecordBatch.from_arrays([batch["family"], batch["doc_id"], pa.array(rows, pa.list_(pa.int64()))], ["family", "doc_id", "balls"])
-
-    balls = large.join(pivots, "family").select("family", "doc_id", "n_shingles", "shared", "pivots").mapInArrow(
-        near, "family long, doc_id long, balls array<long>")
-    best = (balls.select("family", F.explode("balls").alias("pivot")).groupBy("family", "pivot").count()
-            .groupBy("family").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("pivot")))
     number = F.ceil(F.col("members") / block).cast("int")
-    placed = large.join(balls, ["family", "doc_id"]).join(best, "family")
-    inside = F.array_contains("balls", F.col("pivot")) & (F.col("doc_id") != F.col("pivot"))
-    everywhere = F.sequence(F.lit(0), number - 1)
-    dealt = placed.withColumn("block", F.explode(F.when(inside, F.array(F.pmod(F.xxhash64("doc_id"), number).cast("int"))).otherwise(everywhere)))
-    columns = ["family", "block", "doc_id", "n_shingles", "shared"]
-    return small_ones.select(columns).union(dealt.select(columns))
+    dealt = regions.select(*SET, F.lit(-1).alias("rank"), F.pmod(F.xxhash64("doc_id"), number).cast("int").alias("part"))
+    copied = pivots.select(*SET, F.col("rank").cast("int"), F.explode(F.sequence(F.lit(0), number - 1)).alias("part"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("rank")
+        ids, sizes, count = table["doc_id"].to_numpy(), table["n_shingles"].to_numpy(), int((table["rank"].to_numpy() < 0).sum())
+        region = Region(sizes, table["shared"].to_pylist(), percent)
+        common = np.stack([np.where(ids == ids[i], sizes, region.common(i))[:count] for i in range(count, len(ids))], 1)
+        return function(table.slice(0, count), table.slice(count), common, sizes[:count, None] + sizes[None, count:] - common)
+
+    return dealt.union(copied).groupBy("region", "part").applyInArrow(compare, schema)
+
+
+def central(regions: DataFrame, percent: int, block: int) -> DataFrame:
+    """Up to ``PIVOTS`` documents of each region, by ``rank``: those most like a sample of the region, each from
+    the surroundings of another document of the sample."""
+    hashed = F.xxhash64("doc_id")
+    sample = (regions.groupBy("region", F.pmod(hashed, F.lit(SAMPLE)).alias("rank"))
+              .agg(F.min(F.struct(hashed.alias("place"), *SET[1:])).alias("one")).select("region", *[f"one.{x}" for x in SET[1:]], "rank"))
+
+    def best(docs: pa.Table, _: pa.Table, common: np.ndarray, union: np.ndarray) -> pa.Table:
+        like = common / union
+        around, score = like[:, :PIVOTS].argmax(1), like.sum(1)
+        order = np.lexsort((score, around))
+        last = order[np.append(np.diff(around[order]) > 0, True)[:len(order)]]
+        return docs.select(SET).take(last).append_column("around", pa.array(around[last], pa.int32())).append_column("score", pa.array(score[last]))
+
+    found = beside_pivots(regions, sample, percent, block, best, f"{SET_TYPES}, around int, score double")
+    found = found.groupBy("region", "around").agg(F.max(F.struct("score", *SET[1:])).alias("one")).select("region", "one.*")
+    ranked = F.row_number().over(Window.partitionBy("region").orderBy(F.desc("score"), "doc_id"))
+    return found.select(*SET, ranked.alias("rank"))
+
+
+def placed(regions: DataFrame, percent: int, block: int) -> DataFrame:
+    """A row for each document and region of a pivot (``child``) that its distance window reaches.
+
+    One row of each document is its ``home`` and has the pivots that it links with (``near``). ``inside`` and
+    ``distance`` tell of the child's pivot, ``inside_first`` and ``distance_first`` of the region's first one.
+
+    If x and y link, x is at home with pivot p and y with a later one q, then by the triangle inequality y is at most
+    one link's distance farther from p than x, and at most two farther from p than from q.
+    """
+    reach = 1 - percent / 100
+
+    def place(docs: pa.Table, pivots: pa.Table, common: np.ndarray, union: np.ndarray) -> pa.Table:
+        distance, links = 1 - common / union, 100 * common >= percent * union
+        count = distance.shape[1]
+        least = distance.min(1)
+        home = np.where(least <= 2 * reach + SLACK, distance.argmin(1), count)[:, None]
+        window = distance <= np.minimum(3 * reach, least + 2 * reach)[:, None] + SLACK
+        places = np.arange(count + 1)
+        row, child = np.nonzero((np.pad(window, ((0, 0), (0, 1))) & (places < home)) | (places == home))
+        at_home = child == home[row, 0]
+        names = pivots["doc_id"].to_numpy()
+        near = [names[x].tolist() if own else [] for x, own in zip(links[row], at_home, strict=True)]
+        values = {"child": child.astype(np.int32), "home": at_home, "inside": np.pad(links, ((0, 0), (0, 1)))[row, child],
+                  "distance": np.pad(distance, ((0, 0), (0, 1)))[row, child], "inside_first": links[row, 0], "distance_first": distance[row, 0]}
+        out = docs.select(SET).take(row).append_column("near", pa.array(near, pa.list_(pa.int64())))
+        for name, value in values.items():
+            out = out.append_column(name, pa.array(value))
+        return out
+
+    return beside_pivots(regions, central(regions, percent, block), percent, block, place, f"{SET_TYPES}, near array<long>, child int, "
+                         "home boolean, inside boolean, distance double, inside_first boolean, distance_first double")
+
+
+def paired(regions: DataFrame, block: int) -> DataFrame:
+    """Regions of two blocks, so that each document meets all others, except pairs that are both ``inside``."""
+    half, hashed = max(1, block // 2), F.xxhash64("doc_id")
+    outer, inner = (F.ceil(F.expr(x) / half).cast("int") for x in ("others", "members - others"))
+    own = F.when(F.col("inside"), outer + F.pmod(hashed, F.greatest(inner, F.lit(1)))).otherwise(F.pmod(hashed, outer)).cast("int")
+    met = F.sequence(F.lit(0), F.when(F.col("inside"), outer).otherwise(outer + inner) - 1)
+    both = regions.withColumn("own", own).withColumn("met", F.explode(met)).where((F.col("own") != F.col("met")) | (outer + inner == 1))
+    name = F.concat_ws("-", "region", F.least("own", "met"), F.greatest("own", "met"))
+    return both.withColumn("region", name)
+
+
+def bounded(families: DataFrame, percent: int, block: int) -> tuple[DataFrame, DataFrame]:
+    """Regions of about ``block`` documents at most that hold all pairs which may link, and the links already found.
+
+    A region that pivots don't part, as one of them keeps over half of it or its documents lie in many, is dealt in pairs of blocks.
+    """
+    columns = ["region", "doc_id", "n_shingles", "shared", "inside"]
+    current = families.select(F.col("family").cast("string").alias("region"), *columns[1:4], F.lit(False).alias("inside"),
+                              F.lit(1.0).alias("distance"), F.lit(False).alias("whole"))
+    regions, links = current.select(columns).limit(0), current.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("other")).limit(0)
+    while True:
+        outside = F.when(~F.col("inside"), F.col("distance"))
+        sizes = current.groupBy("region").agg(F.count("*").alias("members"), F.count(outside).alias("others"),
+                                              F.min(outside).alias("gap"), F.first("whole").alias("whole"))
+        sizes, _ = materialize(sizes.where(F.col("members") > block), "near-duplicates")
+        sized = current.drop("whole").join(F.broadcast(sizes), "region", "left")
+        # those inside matter only within a link's distance of the nearest one outside
+        open_ = sized.where(~F.col("inside") | (F.col("distance") + 1 - percent / 100 + SLACK >= F.col("gap"))).where("others > 0")
+        regions = regions.union(sized.where("members is null").select(columns)).union(paired(open_.where("whole"), block).select(columns))
+        if sizes.where("others > 0 and not whole").isEmpty():
+            return regions, links
+        split, _ = materialize(placed(open_.where("not whole"), percent, block), "near-duplicates")
+        links = links.union(split.where("home").select(F.col("doc_id").alias("node"), F.explode("near").alias("other")))
+        children = split.groupBy("region", "child").agg(F.count("*").alias("n"), F.first("members").alias("before"))
+        stuck = F.sum("n").over(Window.partitionBy("region")) > 2 * F.col("before")
+        children = children.select("region", "child", stuck.alias("stuck"), (F.col("n") * 2 > F.col("before")).alias("most"))
+        split = split.join(F.broadcast(children), ["region", "child"]).where("home or not stuck")
+        current = split.select(
+            F.when(F.col("stuck"), F.col("region")).otherwise(F.concat_ws(".", "region", "child")).alias("region"), *columns[1:4],
+            *[F.when(F.col("stuck"), F.col(f"{x}_first")).otherwise(F.col(x)).alias(x) for x in ("inside", "distance")],
+            F.expr("stuck or most").alias("whole"))
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT, block: int = BLOCK) -> DataFrame:
@@ -188,7 +276,8 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = P
     members = points.join(both, points.point == both.node).select(
         F.col("component").alias("family"), F.col("point").alias("doc_id"), "n_shingles", "shared")
     copies = able.join(points.select("point", *prints), prints).select(F.col("doc_id").alias("node"), F.col("point").alias("other"))
-    links = region_links(blocks(members, percent, block), percent).union(copies)
+    regions, known = bounded(members, percent, block)
+    links = region_links(regions, percent).union(known).union(copies)
     found = components(links, "near-duplicates")
     return (base.select("doc_id", "n_shingles").join(found, base.doc_id == found.node, "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))

@@ -72,6 +72,23 @@ def test_near_duplicates_equal_all_pairs(docs, rows, block):
     assert got == classes_by_pairs([(r[0], r[1]) for r in rows if r[0] is not None], 5, 75)
 
 
+def test_near_copies_of_one_text_are_not_compared_in_pairs(spark, monkeypatch):
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(300)]
+    # made up: each copy has six changed words of its own, so it links with the first text but with no other copy
+    texts = [words] + [[f"c{i}x{k}" if k in at else w for k, w in enumerate(words)] for i in range(1, 300) for at in [rng.sample(range(300), 6)]]
+    compared, links = [], near_duplicates.region_links
+
+    def counted(regions, percent):
+        compared.append(regions.count())
+        return links(regions, percent)
+
+    monkeypatch.setattr(near_duplicates, "region_links", counted)
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(texts)], "doc_id bigint, text string")
+    assert {r.component_id for r in near_duplicates.near_duplicates(docs, block=20).collect()} == {0}
+    assert compared[0] <= 2 * len(texts)
+
+
 def test_substrings_equal_all_windows(docs, rows):
     got = {r.doc_id: (r.text, r.n_words, r.n_removed) for r in substrings.remove_substrings(docs, 50).where("doc_id is not null").collect()}
     words = {r[0]: (r[1] or "").encode().split() for r in rows if r[0] is not None}
