@@ -3,7 +3,9 @@
 Two generative models give the share of documents that have an n-gram: one over documents known to
 be good (the target), one over all (the raw text). A document's importance weight is the product of
 the ratios of its n-grams. Only n-grams that are clearly rarer in the target count, so that
-long documents don't gain or lose by ordinary words. Gumbel noise on the log-weights then draws the
+long documents don't gain or lose by ordinary words. Buckets of hashes only tell where to look for them: they
+are then counted one by one by their whole hashes, so that no other n-gram stands in for them. Long
+documents meet any n-gram more often, in both models, so it says less about them. Gumbel noise on the log-weights then draws the
 sample without replacement: the ``k`` documents with the highest sums are kept, where ``k`` is the
 number of documents that have no evidence against them.
 """
@@ -39,22 +41,69 @@ def tables() -> tuple[np.ndarray, np.ndarray]:
     return words, marks
 
 
-def features(column: pa.Array, byte_tables: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """``(row, bucket)`` of each row's distinct n-grams: words, sign runs, and "a word twice running"."""
-    found = []
+def ngrams(column: pa.Array, byte_tables: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """``(row, key)`` of each row's n-grams, perhaps repeated: words, sign runs, and "a word twice running"."""
+    rows, keys = [], []
     for half, table in enumerate(byte_tables):
         hashes, ends = hash_words(column, table)
         row = np.repeat(np.arange(len(column)), np.diff(ends))
-        found.append(row << 32 | (hashes >> np.uint64(64 - BITS)).astype(np.int64) | half << BITS)
+        rows.append(row)
+        keys.append(hashes & ~np.uint64(1) | np.uint64(half))
         if half == 0:
-            twice = (hashes[1:] == hashes[:-1]) & (row[1:] == row[:-1])
-            found.append(np.unique(row[1:][twice]) << 32 | 1 << BITS)
-    keys = np.unique(np.concatenate(found))
-    return keys >> 32, keys & (BUCKETS - 1)
+            twice = np.unique(row[1:][(hashes[1:] == hashes[:-1]) & (row[1:] == row[:-1])])
+            rows.append(twice)
+            keys.append(np.ones(len(twice), np.uint64))
+    return np.concatenate(rows), np.concatenate(keys)
+
+
+def buckets(keys: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(64 - BITS) | (keys & np.uint64(1)) << np.uint64(BITS)).astype(np.int64)
+
+
+def features(row: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(row, bucket)`` of each row's distinct buckets."""
+    found = np.unique(row << 32 | buckets(keys))
+    return found >> 32, found & (BUCKETS - 1)
+
+
+def distinct(row: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.lexsort((keys, row))
+    row, keys = row[order], keys[order]
+    first = np.ones(len(row), bool)
+    first[1:] = (row[1:] != row[:-1]) | (keys[1:] != keys[:-1])
+    return row[first], keys[first]
+
+
+class Evidence:
+    """N-grams that are clearly rarer in the target, by ``keys`` in ascending order, with their shares in both models."""
 
+    def __init__(self, keys: np.ndarray, good: np.ndarray, raw: np.ndarray, usual: float) -> None:
+        order = np.argsort(keys)
+        self.keys, self.usual = keys[order], usual
+        self.rates = [-np.log1p(-np.minimum(x[order], 1 - 1e-9)) for x in (good, raw)]
 
-def log_ratios(docs: DataFrame, target: set) -> np.ndarray:
-    """Log-ratio of the target's model to the raw one for each bucket, 0 where it is not clear."""
+    def weights(self, row: np.ndarray, keys: np.ndarray, count: int) -> np.ndarray:
+        """Log-weight of each of ``count`` rows. A text of ``m`` times the usual number of n-grams has one
+        with the chance that one of ``m`` usual texts has it."""
+        if not len(self.keys):
+            return np.zeros(count)
+        place = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        hit = self.keys[place] == keys
+        doubted = np.zeros(count, bool)
+        doubted[row[hit]] = True
+        long = doubted[row]
+        sizes = np.bincount(features(row[long], keys[long])[0], minlength=count)
+        found, key = distinct(row[hit], keys[hit])
+        place, times = np.searchsorted(self.keys, key), np.maximum(1, sizes[found] / self.usual)
+        good, raw = (np.log(-np.expm1(-rate[place] * times)) for rate in self.rates)
+        return np.bincount(found, good - raw, count)
+
+
+NOTHING = Evidence(np.empty(0, np.uint64), np.empty(0), np.empty(0), 1)
+
+
+def evidence(docs: DataFrame, target: set) -> Evidence:
+    """The n-grams whose log-ratio of the target's model to the raw one is clear."""
     spark, byte_tables = docs.sparkSession, tables()
     wanted = spark.sparkContext.broadcast(np.array(sorted(target), np.int64))
 
@@ -62,7 +111,7 @@ def log_ratios(docs: DataFrame, target: set) -> np.ndarray:
         raw, good = np.zeros((2, BUCKETS), np.int64)
         numbers = np.zeros(2, np.int64)
         for batch in (piece for whole in batches for piece in slices(whole, "text")):
-            row, bucket = features(batch.column("text"), byte_tables)
+            row, bucket = features(*ngrams(batch.column("text"), byte_tables))
             inside = np.isin(batch.column("doc_id").fill_null(-1).to_numpy(), wanted.value)
             raw += np.bincount(bucket, minlength=BUCKETS)
             good += np.bincount(bucket[inside[row]], minlength=BUCKETS)
@@ -76,11 +125,29 @@ def log_ratios(docs: DataFrame, target: set) -> np.ndarray:
 
     summed = docs.mapInArrow(count, "part int, counts binary").groupBy("part").applyInArrow(add, "part int, counts binary").collect()
     if not summed:
-        return np.zeros(BUCKETS)
+        return NOTHING
     parts = [np.frombuffer(row.counts, np.int64) for row in sorted(summed, key=lambda row: row.part)]
     raw, good = np.concatenate(parts[:-1]).reshape(-1, 2).T
-    ratio = np.log((good + PRIOR) / (raw * parts[-1][1] / max(1, parts[-1][0]) + PRIOR))
-    return np.where(ratio < CLEAR, ratio, 0)
+    number, known = (max(1, int(x)) for x in parts[-1])
+    share = known / number
+    flagged = spark.sparkContext.broadcast(np.log((good + PRIOR) / (raw * share + PRIOR)) < CLEAR)
+
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (piece for whole in batches for piece in slices(whole, "text")):
+            row, keys = ngrams(batch.column("text"), byte_tables)
+            hit = flagged.value[buckets(keys)]
+            row, keys = distinct(row[hit], keys[hit])
+            inside = np.isin(batch.column("doc_id").fill_null(-1).to_numpy(), wanted.value)
+            names, place = np.unique(keys, return_inverse=True)
+            yield pa.record_batch({"key": pa.array(names.view(np.int64)), "raw": pa.array(np.bincount(place, minlength=len(names))),
+                                   "good": pa.array(np.bincount(place[inside[row]], minlength=len(names)))})
+
+    found = []
+    if flagged.value.any():
+        counts = docs.mapInArrow(confirm, "key long, raw long, good long").groupBy("key").agg(F.sum("raw").alias("raw"), F.sum("good").alias("good"))
+        found = counts.where(F.log((F.col("good") + PRIOR) / (F.col("raw") * share + PRIOR)) < CLEAR).collect()
+    keys, raw_found, good_found = (np.array([row[i] for row in found], np.int64) for i in range(3))
+    return Evidence(keys.view(np.uint64), (good_found + PRIOR) / (known + PRIOR), (raw_found * share + PRIOR) / (known + PRIOR), max(1, raw.sum() / number))
 
 
 def kth_largest(values: DataFrame, column: str, k: int) -> float:
@@ -114,13 +181,12 @@ def resample(docs: DataFrame, labels: DataFrame, seed: int = 0, sample: int = TA
     good = (labels.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
             .where("quality = 1 and toxic = 0 and doc_id is not null"))
     target = {row.doc_id for row in good.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).collect()}
-    ratios = log_ratios(docs.select("doc_id", "text"), target) if target else np.zeros(BUCKETS)
-    ratios, byte_tables = docs.sparkSession.sparkContext.broadcast(ratios.astype(np.float32)), tables()
+    found = evidence(docs.select("doc_id", "text"), target) if target else NOTHING
+    found, byte_tables = docs.sparkSession.sparkContext.broadcast(found), tables()
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (piece for whole in batches for piece in slices(whole, "text")):
-            row, bucket = features(batch.column("text"), byte_tables)
-            weight = np.bincount(row, ratios.value[bucket], batch.num_rows)
+            weight = found.value.weights(*ngrams(batch.column("text"), byte_tables), batch.num_rows)
             ids = batch.column("doc_id").fill_null(-1).to_numpy().astype(np.uint64)
             chance = ((mix(ids ^ mix(np.array([seed]))) >> np.uint64(11)).astype(np.float64) + 0.5) / 2 ** 53
             draw = weight / TEMPERATURE - np.log(-np.log(chance))

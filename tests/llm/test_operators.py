@@ -190,6 +190,17 @@ def test_good_documents_are_kept_and_marked_ones_rejected(spark):
     assert len(clean - kept) <= 0.02 * len(clean) and len(kept - clean) <= 0.05 * 300
 
 
+def test_long_clean_documents_are_kept(spark):
+    rng = random.Random(6)
+    words, insults = [f"w{i}" for i in range(300)], ["youfool", "youoaf", "youtwit", "youdolt"]
+    # made up: every fifth text has insults; the long text has none, but so many words that some share the first bits of an insult's hash
+    texts = [" ".join(rng.choices(words, k=60) + (insults if i % 5 == 0 else [])) for i in range(1500)]
+    docs = spark.createDataFrame([*enumerate(texts), (5000, " ".join(f"x{i}" for i in range(600_000)))], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(1500)], "doc_id bigint, quality int, toxic int")
+    kept = {r.doc_id for r in quality.resample(docs, labels).select("doc_id").collect()}
+    assert 5000 in kept and not any(i in kept for i in range(0, 1500, 5))
+
+
 def test_mixture_gives_short_children_to_siblings_first(spark):
     leaves = spark.createDataFrame([("a", "x", "1", 10), ("a", "y", "1", 1000), ("b", "x", "1", 1000), ("b", None, "1", 1000)],
                                    "domain string, lang string, source string, tokens bigint")
