@@ -1,9 +1,9 @@
 """Main text of web pages, by rules over their blocks of text.
 
-First pass: blocks inside menus, footers, forms and the like are boilerplate, and so are blocks that are
-mostly links; long blocks with many stop words are text; short ones stay open. Second pass: an open
-block takes the label of its nearest decided neighbour. Where a page marks its article (``article``,
-``main``), all blocks in there that are not boilerplate are text, and all others are not.
+First pass: blocks inside menus, footers and the like are boilerplate, and so are blocks that are mostly links;
+long blocks with many stop words are text; short ones stay open. Second pass: an open block takes the label
+of its nearest decided neighbour. Where a page marks its article (``article``, ``main``), only blocks in there
+count: its headline and long blocks are text whatever their words, but lists of links and what is near them are not.
 """
 
 from __future__ import annotations
@@ -37,11 +37,11 @@ TEXT, BOILERPLATE, OPEN = 1, 0, None
 
 
 class PageBlocks(HTMLParser):
-    """Collects ``(text, link characters, in furniture, in the article)`` of each block."""
+    """Collects ``(text, link characters, in furniture, in the article, headline)`` of each block."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, bool, bool]] = []
+        self.blocks: list[tuple[str, int, bool, bool, bool]] = []
         self.open: list[tuple[str, bool, bool, bool]] = []  # element, and whether it or one around it is hidden, furniture, article
         self.parts: list[str] = []
         self.links, self.linked = 0, 0
@@ -53,7 +53,7 @@ class PageBlocks(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append((text, self.linked, *self.state[1:]))
+            self.blocks.append((text, self.linked, *self.state[1:], any(x[0] == "h1" for x in self.open)))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -93,14 +93,16 @@ class PageBlocks(HTMLParser):
                 self.linked += len(data)
 
 
-def first_label(text: str, linked: int, furniture: bool) -> int | None:
+def first_label(text: str, linked: int, furniture: bool, article: bool, headline: bool) -> int | None:
     """Label of a block by itself, or ``OPEN``."""
     words = text.lower().split()
     if furniture or linked > LINK_SHARE * len(text):
         return BOILERPLATE
+    if article and headline:
+        return TEXT
     if len(words) < LONG_WORDS:
         return OPEN
-    return TEXT if sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= STOP_SHARE * len(words) else BOILERPLATE
+    return TEXT if article or sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= STOP_SHARE * len(words) else BOILERPLATE
 
 
 def main_text(html: str | None) -> str:
@@ -109,12 +111,12 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_block()
-    if any(article for *_, article in page.blocks):
-        return "\n".join(text for text, _, furniture, article in page.blocks if article and not furniture)
-    labels = [first_label(text, linked, furniture) for text, linked, furniture, _ in page.blocks]
+    # furniture in an article says nothing of the blocks around it
+    blocks = [x for x in page.blocks if x[3] and not x[2]] or page.blocks
+    labels = [first_label(*x) for x in blocks]
     decided = [i for i, label in enumerate(labels) if label is not OPEN]
     kept, after = [], 0
-    for i, (text, *_) in enumerate(page.blocks):
+    for i, (text, *_) in enumerate(blocks):
         while after < len(decided) and decided[after] < i:
             after += 1
         around = decided[max(0, after - 1): after + 1]

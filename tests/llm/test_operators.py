@@ -241,6 +241,13 @@ def test_main_text_of_pages():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p>") == ""
 
 
+def test_link_lists_in_an_article_are_not_text():
+    long = "Some words that are long enough for a block of text " * 3
+    links = "".join(f"<li><a href='/{i}'>Another page {i}</a></li>" for i in range(4))
+    page = f"<article><h1>Title</h1><p>{long}</p><p>Short.</p><ul>{links}<li>More</li>{links}</ul></article>"
+    assert html_text.main_text(page) == f"Title\n{long.strip()}\nShort."
+
+
 def test_empty_tables_give_empty_results(spark, none):
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
     benchmark = spark.createDataFrame([], "item_id bigint, text string")
