@@ -20,12 +20,14 @@ BLOCKS = frozenset("""address article aside blockquote body center dd details di
     textarea tfoot th thead title tr ul""".split())
 #: Elements whose content is never text of the page.
 HIDDEN = frozenset("script style noscript template head title iframe object svg canvas audio video button select textarea".split())
-#: Elements around menus, footers, side notes and forms.
-FURNITURE = frozenset("nav footer aside form dialog menu".split())
-#: Words in ``class``, ``id`` or ``role`` that tell the same of any element.
+#: Elements around menus, footers and side notes. A form is one only inside an article, as some pages are a form as a whole.
+FURNITURE = frozenset("nav footer aside dialog menu".split())
+#: Whole names in ``class``, ``id`` or ``role`` that tell the same of any element.
 FURNITURE_WORDS = frozenset("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary
     contentinfo cookie cookies disclaimer footer header menu modal nav navbar navigation newsletter notice notices popup promo
-    related respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+    related respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget
+    ad-banner ad-container comment-list comments-area cookie-banner cookie-notice main-menu main-nav nav-menu page-footer page-header
+    related-articles related-posts share-buttons side-bar site-footer site-header site-nav social-links top-bar""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Frequent words of English, German, French and Spanish.
 STOP_WORDS = frozenset("""a an and are as at be but by for from had has have he his i in is it not of on or she that the their they
@@ -45,6 +47,7 @@ class PageBlocks(HTMLParser):
         self.open: list[tuple[str, bool, bool, bool]] = []  # element, and whether it or one around it is hidden, furniture, article
         self.parts: list[str] = []
         self.links, self.linked = 0, 0
+        self.articles = 0
 
     @property
     def state(self) -> tuple[bool, bool, bool]:
@@ -66,13 +69,17 @@ class PageBlocks(HTMLParser):
         if tag in VOID or tag not in BLOCKS and tag not in HIDDEN and tag not in FURNITURE and not attrs:
             return
         hidden, furniture, article = self.state
-        words = {w for name, value in attrs if name in ("class", "id", "role") and value for w in value.lower().replace("-", " ").replace("_", " ").split()}
+        names = {w for name, value in attrs if name in ("class", "id", "role") and value for w in value.lower().replace("_", "-").split()}
+        if tag == "main" or tag == "article" and not self.articles:
+            furniture = False  # what looked like furniture is the page's layout
+        self.articles += tag in ("article", "main")
         hidden = hidden or tag in HIDDEN or any(name == "hidden" for name, _ in attrs)
-        furniture = furniture or tag in FURNITURE or tag == "header" and not article or tag not in ("html", "body") and bool(words & FURNITURE_WORDS)
+        furniture = (furniture or tag in FURNITURE or tag == "form" and article or tag == "header" and not article
+                     or tag not in ("html", "body", "main") and bool(names & FURNITURE_WORDS))
         if tag == "p" and self.open and self.open[-1][0] == "p":
             self.open.pop()
             hidden, furniture, article = self.state
-        self.open.append((tag, hidden, furniture, article or tag in ("article", "main") or "main" in words))
+        self.open.append((tag, hidden, furniture, article or tag in ("article", "main") or "main" in names))
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":

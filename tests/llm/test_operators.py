@@ -248,6 +248,17 @@ def test_link_lists_in_an_article_are_not_text():
     assert html_text.main_text(page) == f"Title\n{long.strip()}\nShort."
 
 
+@pytest.mark.parametrize("around", ["<form id='aspnetForm'>", "<div class='has-sidebar'>", "<div class='layout with-header'>", "<div class='sidebar'>"])
+def test_article_inside_layout_is_kept(around):
+    page = f"<body>{around}<nav>Home</nav><article><header class='entry-header'><h1>Title</h1></header><p>Words.</p></article>"
+    assert html_text.main_text(page) == "Title\nWords."
+
+
+def test_page_in_one_form_is_kept():
+    long = "This is the text of a page that has no article and it is long enough to be told by the words that are in it."
+    assert html_text.main_text(f"<body><form><div><p>{long}</p></div></form>") == long
+
+
 def test_empty_tables_give_empty_results(spark, none):
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
     benchmark = spark.createDataFrame([], "item_id bigint, text string")
