@@ -43,7 +43,6 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         vocabulary = self.tokenizer.get_vocab()
         self.bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)  # a token's text has a sign for each byte
         self.bytes[list(vocabulary.values())] = [len(x) for x in vocabulary]

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -129,6 +130,17 @@ def test_token_files_round_trip(docs, rows):
         at += len(ids)
 
 
+def test_marks_of_a_text_end_are_one_token():
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(path)
+    # made up: texts that hold the tokenizer's own mark
+    texts = ["one <|endoftext|> two", "wo<|endoftext|>rd", "a  <|endoftext|>\n\n b <|endoftext|>", "<|endoftext|><|endoftext|> c", "plain text"]
+    got = [x.tolist() for x in token_files.encode_column(pa.array(texts), path)]
+    assert got == [tokenizer.encode(x, add_special_tokens=False).ids for x in texts]
+    assert [x.count(tokenizer.token_to_id("<|endoftext|>")) for x in got] == [1, 1, 2, 2, 0]
+
+
 def test_huffman_codes_are_limited_and_decode():
     rng = np.random.default_rng(1)
     counts = np.r_[0, 2 ** np.arange(40, dtype=np.int64), 0]  # an unlimited code would need 39 bits
