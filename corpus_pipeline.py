@@ -25,9 +25,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each class of near copies: the one with the least id."""
+    """One document of each class of near copies: the one with the least id. Of rows with equal id and text, one stays."""
     copies = near_duplicates(docs).where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti")
+    repeated = docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
+    again = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(again).select(docs.columns)
 
 
 def keep_unseen(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

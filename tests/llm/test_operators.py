@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_each
 from shopstream.llm import (contamination, html_text, language_model, mixture, near_duplicates, quality,
                             repeated_lines, substrings, token_files, vector_search)
 
@@ -271,6 +272,12 @@ def test_page_in_one_form_is_kept():
     assert html_text.main_text(f"<body><form><div><p>{long}</p></div></form>") == long
 
 
+def test_one_row_of_repeated_documents_stays(spark):
+    text = " ".join(f"w{i}" for i in range(40))
+    docs = spark.createDataFrame([(1, text), (1, text), (2, text), (3, "other words"), (3, "other words")], "doc_id bigint, text string")
+    assert sorted(map(tuple, keep_one_of_each(spark, docs, "").collect())) == [(1, text), (3, "other words")]
+
+
 def test_empty_tables_give_empty_results(spark, none):
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
     benchmark = spark.createDataFrame([], "item_id bigint, text string")
