@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 def parse(text: Column) -> Column:
     """VARIANT of the JSON text, or NULL when it is not one valid JSON value. An object with a repeated key is
-    not valid. The parser stops after the first value, so the text is read as an array's only element."""
-    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(F.variant_get(whole, "$[1]", "variant").isNull(), F.variant_get(whole, "$[0]", "variant"))
+    not valid. The parser stops after the first value, so the text is read as the first of an array's two elements.
+    The second, the text's own hash, is in its place only if the text is one value, which no bracket closes early."""
+    mark = F.xxhash64(text)
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    alone = (F.try_variant_get(whole, "$[1]", "bigint") == mark) & F.variant_get(whole, "$[2]", "variant").isNull()
+    return F.when(alone, F.variant_get(whole, "$[0]", "variant"))
 
 
 def is_object(text: Column, parsed: Column) -> Column:

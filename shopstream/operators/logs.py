@@ -161,7 +161,7 @@ def lateness_profile(messages: DataFrame) -> DataFrame:
     parsed = with_parsed(messages.select("topic", "arrival_time", "value"), [])
     delays = (parsed.where(F.col("ts").isNotNull())
               .select("topic", utc_date(F.col("ts")).alias("log_date"),
-                      (F.unix_millis(F.col("arrival_time")) - F.col("ts")).alias("delay")))
+                      F.try_subtract(F.unix_millis(F.col("arrival_time")), F.col("ts")).alias("delay")))
     return delays.groupBy("topic", "log_date").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("delay") > 60_000).alias("over_1m"),

@@ -16,6 +16,10 @@ SALE_COLUMNS = ["order_detail_id", "order_id", "user_id", "province_id", "sku_id
 WIDE_COLUMNS = ["order_detail_id", "order_id", "user_id", "sku_id", "sku_name", "sku_price", "sku_num",
                 "sku_tm_id", "category3_id", "province_id", "user_gender", "user_age", "user_level", "dt"]
 
+# what a page of search results shows of each line
+PAGE_COLUMNS = ["order_detail_id", "order_id", "user_id", "sku_id", "sku_name", "sku_price", "sku_num", "user_gender",
+                "user_age", "user_level", "sku_tm_id", "dt"]
+
 
 def sale_rows(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Every decoded line whose order_id is a decoded order id, whenever either arrived.
@@ -125,7 +129,7 @@ def gender_share(matches: DataFrame) -> DataFrame:
 
 def sales_by_province(rows: DataFrame, provinces: DataFrame) -> DataFrame:
     """Units and lines per order province, with the province name."""
-    agg = rows.groupBy("province_id").agg(F.sum("sku_num").alias("units"), F.count(F.lit(1)).alias("lines"))
+    agg = rows.groupBy("province_id").agg(F.try_sum("sku_num").alias("units"), F.count(F.lit(1)).alias("lines"))
     names = provinces.select(F.col("id").alias("_pid"), "name")
     return (agg.join(names, F.col("province_id").try_cast("bigint") == F.col("_pid"), "left")
             .select("province_id", "name", "units", "lines"))
@@ -138,7 +142,7 @@ def _line_amount():
 def user_sku_daily(rows: DataFrame) -> DataFrame:
     """Units, distinct orders and amount per (dt, user_id, sku_id)."""
     return rows.groupBy("dt", "user_id", "sku_id").agg(
-        F.sum("sku_num").alias("sku_num"), F.count_distinct("order_id").alias("order_count"),
+        F.try_sum("sku_num").alias("sku_num"), F.count_distinct("order_id").alias("order_count"),
         F.try_sum(_line_amount()).try_cast(MONEY).alias("order_amount"))
 
 
@@ -152,13 +156,13 @@ def order_line_reconcile(lines: DataFrame, orders: DataFrame) -> DataFrame:
     o = orders.select(F.col("id").alias("order_id"), F.col("create_date").alias("dt"), "total_amount")
     return (per_order.join(o, "order_id")
             .select("order_id", "dt", "lines", "lines_amount", "total_amount",
-                    (F.col("total_amount") - F.col("lines_amount")).cast(MONEY).alias("difference")))
+                    (F.col("total_amount") - F.col("lines_amount")).try_cast(MONEY).alias("difference")))
 
 
 def sku_daily_units(rows: DataFrame) -> DataFrame:
     """Units (NULL quantity as 0) and amount per (dt, sku_id)."""
     return rows.groupBy("dt", "sku_id").agg(
-        F.sum(F.coalesce("sku_num", F.lit(0))).alias("units"), F.try_sum(_line_amount()).try_cast(MONEY).alias("amount"))
+        F.try_sum(F.coalesce("sku_num", F.lit(0))).alias("units"), F.try_sum(_line_amount()).try_cast(MONEY).alias("amount"))
 
 
 def sku_topk_daily(rows: DataFrame, k: int = 10) -> DataFrame:
@@ -174,9 +178,9 @@ def sku_heavy_hitters(rows: DataFrame, share: float = 0.01) -> DataFrame:
     Counts are exact: per-(day, product) sums are combined map-side, and the per-day total comes
     from the same small aggregate, so the result needs no sketch to stay bounded.
     """
-    per = rows.groupBy("dt", "sku_id").agg(F.sum(F.coalesce("sku_num", F.lit(0))).alias("units"))
+    per = rows.groupBy("dt", "sku_id").agg(F.try_sum(F.coalesce("sku_num", F.lit(0))).alias("units"))
     day = Window.partitionBy("dt")
-    return (per.withColumn("day_units", F.sum("units").over(day))
+    return (per.withColumn("day_units", F.try_sum("units").over(day))
             .where(F.col("units") >= F.lit(share) * F.col("day_units"))
             .select("dt", "sku_id", F.col("units").cast("double").alias("units_estimate"),
                     F.col("day_units").cast("bigint").alias("day_units")))

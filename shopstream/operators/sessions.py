@@ -19,7 +19,7 @@ combined map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.config import materialize
@@ -30,6 +30,11 @@ DEFAULT_GAP_MS = 1_800_000
 DEFAULT_BUCKET_MS = 3_600_000
 
 
+def _apart(ts: Column, before: Column, gap_ms: int) -> Column:
+    """Whether a new session starts at ``ts``: nothing came before, or that was too long ago, even by more than 64 bits hold."""
+    return F.coalesce(F.try_subtract(ts, before) > gap_ms, F.lit(True))
+
+
 def assign_sessions(records: DataFrame, gap_ms: int = DEFAULT_GAP_MS,
                     bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """Add ``session_start`` (ts of the session's first record) to records with mid and ts."""
@@ -47,7 +52,7 @@ def assign_sessions(records: DataFrame, gap_ms: int = DEFAULT_GAP_MS,
     by_bucket = Window.partitionBy("mid").orderBy("_bucket")
     prev_max = F.lag("_max_ts").over(by_bucket)
     buckets = buckets.withColumn(
-        "_first_new", prev_max.isNull() | ((F.col("_min_ts") - prev_max) > gap_ms))
+        "_first_new", _apart(F.col("_min_ts"), prev_max, gap_ms))
     buckets = buckets.withColumn(
         "_last_start", F.coalesce("_last_inner_start", F.when(F.col("_first_new"), F.col("_min_ts"))))
     carried = F.last("_last_start", ignorenulls=True).over(by_bucket.rowsBetween(Window.unboundedPreceding, -1))
@@ -71,7 +76,7 @@ def device_sessions(records: DataFrame, gap_ms: int = DEFAULT_GAP_MS,
     in_bucket = Window.partitionBy("mid", "_bucket").orderBy("ts")
     rows = records.select("mid", "ts", "topic", "uid", F.floor(F.col("ts") / F.lit(bucket_ms)).alias("_bucket"))
     rows = rows.withColumn("_before", F.lag("ts").over(in_bucket))
-    opens = F.col("_before").isNull() | (F.col("ts") - F.col("_before") > gap_ms)
+    opens = _apart(F.col("ts"), F.col("_before"), gap_ms)
     rows = rows.withColumn("_part", F.max(F.when(opens, F.col("ts"))).over(in_bucket))
     parts, _ = materialize(rows.groupBy("mid", "_bucket", "_part", "uid").agg(
         F.max("ts").alias("_end"), F.count(F.lit(1)).alias("records"),
@@ -80,7 +85,7 @@ def device_sessions(records: DataFrame, gap_ms: int = DEFAULT_GAP_MS,
 
     by_part = Window.partitionBy("mid").orderBy("_part")
     starts = parts.groupBy("mid", "_part").agg(F.max("_end").alias("_end")).withColumn("_before", F.lag("_end").over(by_part))
-    new = F.col("_before").isNull() | (F.col("_part") - F.col("_before") > gap_ms)
+    new = _apart(F.col("_part"), F.col("_before"), gap_ms)
     starts = starts.select("mid", "_part", F.max(F.when(new, F.col("_part"))).over(by_part).alias("session_start"))
     return (parts.join(starts, ["mid", "_part"]).groupBy("mid", "session_start")
             .agg(F.max("_end").alias("session_end"), F.sum("records").alias("records"), F.sum("launches").alias("launches"),

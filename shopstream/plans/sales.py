@@ -61,7 +61,7 @@ def sale_detail_search(spark: SparkSession, data_dir: str, dt: str = SAMPLE_DAY,
 def sale_detail_page(spark: SparkSession, data_dir: str, dt: str = SAMPLE_DAY, keyword: str = "nova",
                      start: int = 10, size: int = 10, stored: str | None = None) -> DataFrame:
     """One page of search results with the total match count."""
-    return S.page(_matches(spark, data_dir, dt, keyword, stored), start, size)
+    return S.page(_matches(spark, data_dir, dt, keyword, stored).select(*S.PAGE_COLUMNS), start, size)
 
 
 def age_band_share(spark: SparkSession, data_dir: str, dt: str = SAMPLE_DAY, keyword: str = "nova",

@@ -106,7 +106,7 @@ def hourly_changes(touched: DataFrame) -> DataFrame:
     amount = F.when(F.col("sign") > 0, F.col("image.amount")).otherwise(-F.col("image.amount"))
     return (each.where("image is not null").groupBy("image.create_date", "image.create_hour")
             .agg(F.sum("sign").alias("orders"), F.coalesce(F.sum(priced), F.lit(0)).alias("priced"),
-                 F.sum(amount).cast("decimal(28,2)").alias("order_amount")))
+                 F.sum(amount).try_cast("decimal(28,2)").alias("order_amount")))
 
 
 def run_hourly_stream(entries: DataFrame, base: str) -> KeyedTable:
@@ -122,7 +122,7 @@ def hourly_totals(spark: SparkSession, hourly: KeyedTable) -> DataFrame:
     sums = hourly.raw(spark).groupBy("create_date", "create_hour").agg(
         F.sum("orders").alias("orders"), F.sum("priced").alias("priced"), F.sum("order_amount").alias("amount"))
     return sums.where("orders > 0").select(
-        "create_date", "create_hour", "orders", F.when(F.col("priced") > 0, F.col("amount")).cast(MONEY).alias("order_amount"))
+        "create_date", "create_hour", "orders", F.when(F.col("priced") > 0, F.col("amount")).try_cast(MONEY).alias("order_amount"))
 
 
 def order_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
