@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from shopstream.config import materialize
 from shopstream.functions.timefmt import utc_date
+from shopstream.operators.asof import latest_before
 
 PANE_MS = 10_000
 WINDOW_MS = 300_000
@@ -103,3 +104,17 @@ def daily_summary(alerts: DataFrame) -> DataFrame:
     return rows.groupBy("alert_date").agg(F.count_distinct("alert_id").alias("alerts"),
                                           F.count_distinct("mid").alias("devices"),
                                           F.count_distinct("uid").alias("accounts"))
+
+
+def orders_after_alerts(orders: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Decoded orders whose buyer was named in an alert at or before the order's commit time, however long before.
+
+    Columns: order_id, user_id, order_time, total_amount, alerts (their number), and alert_id, mid and alert_ts of the
+    latest one; of alerts at one time, that with the least id.
+    """
+    bought = orders.select(F.col("user_id").alias("key"), F.unix_micros("execute_time").alias("at"), F.col("id").alias("order_id"),
+                           F.col("execute_time").alias("order_time"), "total_amount")
+    named = alerts.select(F.explode("uids").alias("key"), F.try_multiply("ts", F.lit(1000)).alias("at"), F.struct("alert_id", "mid", "ts").alias("event"))
+    return (latest_before(bought, named).where("events > 0")
+            .select("order_id", F.col("key").alias("user_id"), "order_time", "total_amount", F.col("events").alias("alerts"), "event.alert_id", "event.mid",
+                    F.col("event.ts").alias("alert_ts")))

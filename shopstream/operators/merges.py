@@ -8,12 +8,13 @@ leaves the resolved table unchanged; a DELETE removes the id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.functions.images import image_value
 from shopstream.operators.cdc import (MERGED_ORDER_COLUMNS, MONEY, ORDER_TABLE, ROW_EVENTS, USER_COLUMNS,
                                       USER_TABLE, USER_TYPES, row_images, shop_entries, typed_user)
+from shopstream.operators.history import snapshot_rows, user_versions
 from shopstream.sources.keyed import DELETED_COL, KeyedTable
 
 SNAPSHOT_POSITION = -1
@@ -30,7 +31,7 @@ def user_state_table(path: str) -> KeyedTable:
 def _changes(entries: DataFrame, table: str) -> DataFrame:
     images = row_images(shop_entries(entries, [table], ROW_EVENTS))
     deleted = F.col("event_type") == "DELETE"
-    return images.select("entry_id", "row_index", deleted.alias(DELETED_COL),
+    return images.select("entry_id", "row_index", "execute_time", deleted.alias(DELETED_COL),
                          image_value(F.when(deleted, F.col("before")).otherwise(F.col("after")), "id").alias("_id"),
                          "after")
 
@@ -49,11 +50,15 @@ def merge_orders(entries: DataFrame, table: KeyedTable, batch_id: int) -> None:
     table.write_batch(order_change_rows(entries), batch_id)
 
 
-def user_change_rows(entries: DataFrame) -> DataFrame:
+def typed_user_changes(entries: DataFrame, *more: Column) -> DataFrame:
+    """The user columns of every change with a 64-bit id, and ``more``. A delete has only the id."""
     ch = _changes(entries, USER_TABLE).withColumn("_key", F.col("_id").try_cast("bigint")).where(F.col("_key").isNotNull())
     img = {c: image_value(F.col("after"), c) for c in USER_COLUMNS}
-    return ch.select(F.col("_key").alias("id"), *typed_user(img)[1:], F.lit("binlog").alias("source"),
-                     "entry_id", "row_index", DELETED_COL)
+    return ch.select(F.col("_key").alias("id"), *typed_user(img)[1:], "entry_id", "row_index", *more)
+
+
+def user_change_rows(entries: DataFrame) -> DataFrame:
+    return typed_user_changes(entries, F.lit("binlog").alias("source"), F.col(DELETED_COL))
 
 
 def load_user_snapshot(users: DataFrame, table: KeyedTable, batch_id: int = 0) -> None:
@@ -66,3 +71,23 @@ def load_user_snapshot(users: DataFrame, table: KeyedTable, batch_id: int = 0) -
 
 def merge_users(entries: DataFrame, table: KeyedTable, batch_id: int) -> None:
     table.write_batch(user_change_rows(entries), batch_id)
+
+
+def user_history_table(path: str) -> KeyedTable:
+    """A row for each version or deletion of a user; :func:`user_history` adds numbers and periods."""
+    return KeyedTable(path, keys=["id", "entry_id", "row_index"], order_by=["changed_at"])
+
+
+def load_history_snapshot(users: DataFrame, table: KeyedTable, batch_id: int = 0) -> None:
+    """Start the history with the snapshot."""
+    table.write_batch(snapshot_rows(users), batch_id)
+
+
+def merge_user_history(entries: DataFrame, table: KeyedTable, batch_id: int) -> None:
+    """Add the changes of ``entries``. The same entries, under any batch id, leave the history as it is."""
+    table.write_batch(typed_user_changes(entries, F.col("execute_time").alias("changed_at"), F.col(DELETED_COL).alias("deleted")), batch_id)
+
+
+def user_history(spark: SparkSession, table: KeyedTable) -> DataFrame:
+    """Every version of each user, with the period in which it was valid."""
+    return user_versions(table.read(spark))

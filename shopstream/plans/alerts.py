@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.operators import alerts as AL
+from shopstream.operators import cdc as C
 from shopstream.operators import logs as L
 from shopstream.sources import tables as T
 
@@ -27,3 +28,9 @@ def coupon_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts, devices and accounts per day."""
     return AL.daily_summary(AL.coupon_alerts(_actions(spark, data_dir)))
+
+
+def alerted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders to review: those whose buyer a coupon alert had named before, with the number of such alerts and the latest one."""
+    orders = C.decode_orders(T.binlog_entries(spark, data_dir), ["user_id", "total_amount"])
+    return AL.orders_after_alerts(orders, AL.coupon_alerts(_actions(spark, data_dir)))

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstream.config import job_dir
 from shopstream.operators import cdc as C
 from shopstream.operators import forecast as FC
+from shopstream.operators import history as H
+from shopstream.operators import merges as M
 from shopstream.operators import orders as O
 from shopstream.sources import tables as T
 
@@ -61,6 +64,19 @@ def user_dim_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.current_users(T.user_info(spark, data_dir), T.binlog_entries(spark, data_dir))
 
 
+def user_dim_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each user with its validity period, from a new history table of the snapshot and all captured changes."""
+    table = M.user_history_table(job_dir(spark, "user_dim_history"))
+    M.load_history_snapshot(T.user_info(spark, data_dir), table, 0)
+    M.merge_user_history(T.binlog_entries(spark, data_dir), table, 1)
+    return M.user_history(spark, table)
+
+
+def order_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each order was created, paid, shipped, cancelled and deleted."""
+    return H.order_lifecycle(T.binlog_entries(spark, data_dir))
+
+
 def order_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per creation day and current status (deleted included)."""
     return C.order_status_mix(T.binlog_entries(spark, data_dir))

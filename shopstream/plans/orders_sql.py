@@ -260,3 +260,57 @@ SELECT order_detail_id, order_id, user_id, province_id, sku_id, sku_name, order_
        create_date, create_hour
 FROM sale_rows
 WHERE arrival_time BETWEEN order_time - INTERVAL 10 MINUTES AND order_time + INTERVAL 10 MINUTES"""
+
+# ---- histories and baskets ---------------------------------------------------------------------
+
+_ORDER_IMAGES = f""",
+order_images AS (
+  SELECT entry_id, row_index, event_type, execute_time, {_val('i', 'id')} AS id, {_val('i', 'order_status')} AS order_status,
+         {_val('i', 'create_time')} AS create_time
+  FROM (SELECT *, CASE WHEN event_type = 'DELETE' THEN r.before ELSE r.after END AS i FROM images
+        WHERE table_name = 'order_info' AND event_type IN ('INSERT', 'UPDATE', 'DELETE'))
+  WHERE length({_val('i', 'id')}) > 0),
+order_latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY entry_id DESC, row_index DESC) AS rn FROM order_images) WHERE rn = 1)
+"""
+
+
+def _first(condition: str) -> str:
+    """Time of an order's first change that meets a condition."""
+    return f"(SELECT execute_time FROM order_images c WHERE c.id = o.id AND {condition} ORDER BY entry_id, row_index LIMIT 1)"
+
+
+ORDER_LIFECYCLE = BASE + _ORDER_IMAGES + f""",
+steps AS (
+  SELECT id AS order_id, {_first("event_type = 'INSERT'")} AS created_at, {_first("event_type <> 'DELETE' AND order_status = '1002'")} AS paid_at,
+         {_first("event_type <> 'DELETE' AND order_status = '1004'")} AS shipped_at,
+         {_first("event_type <> 'DELETE' AND order_status = '1003'")} AS cancelled_at,
+         CASE WHEN event_type = 'DELETE' THEN execute_time END AS deleted_at
+  FROM order_latest o)
+SELECT *, date_diff('microsecond', created_at, paid_at) / 1e6 AS seconds_to_pay, date_diff('microsecond', paid_at, shipped_at) / 1e6 AS seconds_to_ship
+FROM steps"""
+
+ORDER_STATUS_HOURLY = BASE + _ORDER_IMAGES + """
+SELECT substr(create_time, 1, 10) AS create_date, CASE WHEN length(create_time) >= 13 THEN substr(create_time, 12, 2) END AS create_hour,
+       CASE WHEN event_type = 'DELETE' THEN 'deleted' ELSE order_status END AS order_status, count(*) AS orders
+FROM order_latest GROUP BY ALL"""
+
+USER_DIM_HISTORY = BASE + f""",
+all_changes AS (
+  SELECT {", ".join(USER_COLUMNS)}, CAST(NULL AS TIMESTAMP) AS changed_at, -1 AS entry_id, -1 AS row_index, false AS deleted FROM user_info
+  UNION ALL
+  SELECT c.key AS id, {_user_typed("c.").split(", ", 1)[1]}, i.execute_time, c.entry_id, c.row_index, c.event_type = 'DELETE'
+  FROM user_changes c JOIN images i ON i.entry_id = c.entry_id AND i.row_index = c.row_index WHERE c.key IS NOT NULL)
+SELECT * EXCLUDE (changed_at, entry_id, row_index, deleted) FROM (
+  SELECT *, CAST(sum(CASE WHEN deleted THEN 0 ELSE 1 END) OVER (PARTITION BY id ORDER BY entry_id, row_index) AS INTEGER) AS version,
+         changed_at AS valid_from, lead(changed_at) OVER (PARTITION BY id ORDER BY entry_id, row_index) AS valid_to
+  FROM all_changes) WHERE NOT deleted"""
+
+SKU_BOUGHT_TOGETHER = BASE + """,
+held AS (SELECT DISTINCT order_id, sku_id FROM lines WHERE length(sku_id) > 0),
+single AS (SELECT sku_id, count(*) AS n FROM held GROUP BY sku_id),
+pairs AS (SELECT a.sku_id AS sku_a, b.sku_id AS sku_b, count(*) AS orders
+          FROM held a JOIN held b ON a.order_id = b.order_id AND a.sku_id < b.sku_id GROUP BY ALL)
+SELECT sku_a, sku_b, orders, a.n AS orders_a, b.n AS orders_b,
+       orders * CAST((SELECT count(DISTINCT order_id) FROM held) AS DOUBLE) / (a.n * b.n) AS lift
+FROM pairs JOIN single a ON a.sku_id = sku_a JOIN single b ON b.sku_id = sku_b"""

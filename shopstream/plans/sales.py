@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopstream.operators import baskets as B
 from shopstream.operators import cdc as C
 from shopstream.operators import sales as S
 from shopstream.sources import tables as T
@@ -100,3 +101,14 @@ def sku_topk_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def sku_heavy_hitters_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products above 1% of a day's units."""
     return S.sku_heavy_hitters(_rows(spark, data_dir))
+
+
+def sku_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every two products of one order: how often, and how much more than by chance."""
+    return B.bought_together(C.decode_lines(T.binlog_entries(spark, data_dir), ["sku_id"]))
+
+
+def sku_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products for each buyer that they have not bought yet, learned from what all buyers ordered."""
+    entries = T.binlog_entries(spark, data_dir)
+    return B.recommendations(S.sale_rows(C.decode_lines(entries, LINE_COLUMNS), C.decode_orders(entries, ORDER_COLUMNS)))

@@ -17,7 +17,8 @@ CASES = [
     ("order_cdc_merge", S.ORDER_CDC_MERGE), ("user_dim_merge", S.USER_DIM_MERGE),
     ("order_status_mix", S.ORDER_STATUS_MIX), ("order_amount_total", S.ORDER_AMOUNT_TOTAL),
     ("order_amount_by_hour", S.ORDER_AMOUNT_BY_HOUR), ("order_amount_by_province", S.ORDER_AMOUNT_BY_PROVINCE),
-    ("user_first_order", S.USER_FIRST_ORDER),
+    ("user_first_order", S.USER_FIRST_ORDER), ("order_lifecycle", S.ORDER_LIFECYCLE),
+    ("user_dim_history", S.USER_DIM_HISTORY),
 ]
 DIRS = ["small_dir", "odd_dir"]
 
