@@ -196,6 +196,11 @@ SELECT * FROM (
            AS position, *, (SELECT count(*) FROM matches) AS total
   FROM matches) WHERE position >= 10 AND position < 20"""
 
+SALE_SEARCH_INDEX = BASE + _WIDE + """,
+words AS (SELECT DISTINCT dt, order_detail_id, unnest(regexp_split_to_array(lower(sku_name), '\\s+')) AS word FROM wide)
+SELECT dt, word, count(*) AS lines, list(order_detail_id ORDER BY TRY_CAST(order_detail_id AS BIGINT) NULLS LAST, order_detail_id) AS order_detail_ids
+FROM words WHERE word <> '' GROUP BY dt, word"""
+
 AGE_BAND_SHARE = BASE + _WIDE + _matches("2026-03-09", "nova") + """
 SELECT CASE WHEN user_age IS NULL THEN 'unknown' WHEN user_age < 20 THEN '<20' WHEN user_age < 30 THEN '20-29'
             ELSE '>=30' END AS band, count(*) AS lines, count(*) / (SELECT count(*) FROM matches) AS share

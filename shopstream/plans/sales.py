@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopstream.config import materialize, remove_path
 from shopstream.operators import baskets as B
 from shopstream.operators import cdc as C
 from shopstream.operators import sales as S
+from shopstream.operators import search_index as X
 from shopstream.sources import tables as T
 
 SAMPLE_DAY = "2026-03-09"
@@ -65,6 +67,18 @@ def sale_detail_page(spark: SparkSession, data_dir: str, dt: str = SAMPLE_DAY, k
     return S.page(_matches(spark, data_dir, dt, keyword, stored).select(*S.PAGE_COLUMNS), start, size)
 
 
+def sale_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of each day that have each word in their product name."""
+    return X.daily_words(X.postings(wide_table(spark, data_dir)))
+
+
+def store_search_index(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Write the sale details and their keyword index for :func:`search_index.search` and :func:`search_index.page`."""
+    wide, written = materialize(wide_table(spark, data_dir), "sale-details")
+    X.write_index(wide, path)
+    remove_path(spark, written)
+
+
 def age_band_share(spark: SparkSession, data_dir: str, dt: str = SAMPLE_DAY, keyword: str = "nova",
                    stored: str | None = None) -> DataFrame:
     """Matching lines per buyer age band and their share."""
