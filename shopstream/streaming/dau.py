@@ -2,16 +2,17 @@
 
 Every micro-batch of the startup topic is decoded as in batch and reduced to its least (ts, msg_id) per
 (UTC day, device). The rows are upserted into a keyed table partitioned by day, which keeps the least
-(ts, msg_id) per key over all batches. No stream state and no watermark are involved, so a launch counts
-however late it arrives, a device clock that runs ahead affects only its own row, replays are
-idempotent, and the result does not depend on how the stream was batched.
+(ts, msg_id) per key over all batches. A batch only writes: what it costs depends on its own rows, not on the day so far.
+No stream state and no watermark are involved, so a launch counts however late it arrives, a device clock that
+runs ahead affects only its own row, replays are idempotent, and the result does not depend on how the stream was batched.
 
-A second table has, per batch, the launches before and after removing devices already seen that day.
+``batch_counts`` tells, from the same table, the launches of each batch and the devices that were new that day. A job that
+needs new devices at once, to pass them on, takes ``unseen_devices``, which remembers them as stream state.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstream.config import job_dir
@@ -27,12 +28,7 @@ DAU_COLUMNS = ["log_date", "mid", "uid", "appid", "area", "os", "ch", "type", "v
 def dau_table(path: str) -> KeyedTable:
     texts = ", ".join(f"{c} string" for c in DAU_COLUMNS[:-2])
     return KeyedTable(path, keys=["log_date", "mid"], order_by=["ts", "msg_id"], pick="min",
-                      partition_by=["log_date"], schema=f"{texts}, ts bigint, msg_id bigint")
-
-
-def counts_table(path: str) -> KeyedTable:
-    """Per batch: launches, and the (day, device) pairs among them that no earlier batch had."""
-    return KeyedTable(path, keys=["batch"], order_by=["launches"], schema="batch bigint, launches bigint, new_devices bigint")
+                      partition_by=["log_date"], schema=f"{texts}, ts bigint, msg_id bigint, launches bigint")
 
 
 def first_launches(messages: DataFrame) -> DataFrame:
@@ -43,28 +39,29 @@ def first_launches(messages: DataFrame) -> DataFrame:
             .select("log_date", "mid", "_f.*", "launches"))
 
 
-def batch_writer(table: KeyedTable, counts: KeyedTable):
-    """foreachBatch function: upsert the first launches and record the batch's counts."""
-    def write(messages: DataFrame, batch_id: int) -> None:
-        spark = messages.sparkSession
-        firsts = first_launches(messages).persist()
-        try:
-            days = [r.log_date for r in firsts.select("log_date").distinct().collect()]
-            seen = (table.raw(spark).where(F.col("log_date").isin(days) & (F.col(BATCH_COL) < batch_id))
-                    .select("log_date", "mid").distinct())
-            new = firsts.join(seen, ["log_date", "mid"], "left_anti").count()
-            table.write_batch(firsts.drop("launches"), batch_id)
-            total = firsts.agg(F.sum("launches")).first()[0] or 0
-            counts.write_batch(spark.createDataFrame([(int(batch_id), int(total), new)], counts.schema), batch_id)
-        finally:
-            firsts.unpersist()
-    return write
-
-
-def run(messages: DataFrame, table: KeyedTable, checkpoint: str, counts: KeyedTable | None = None) -> list[dict]:
+def batch_writer(table: KeyedTable):
+    """foreachBatch function: upsert the batch's first launches."""
+    return lambda messages, batch_id: table.write_batch(first_launches(messages), batch_id)
+
+
+def batch_counts(spark: SparkSession, table: KeyedTable) -> DataFrame:
+    """(batch_id, launches, new_devices): launches of each batch, and what is left of them without devices seen before on that day."""
+    first = F.min(BATCH_COL).over(Window.partitionBy("log_date", "mid"))
+    return (table.raw(spark).withColumn("first", first).groupBy(BATCH_COL)
+            .agg(F.sum("launches").alias("launches"), F.count_if(F.col("first") == F.col(BATCH_COL)).alias("new_devices")))
+
+
+def unseen_devices(messages: DataFrame, remembered: str = "3 days") -> DataFrame:
+    """Stream of the first launch to arrive of each device and UTC day.
+
+    Devices are remembered for as long as messages of their day may come, by the clock of the topic, so the state holds a few days' devices.
+    """
+    return decode_startups(messages).withWatermark("arrival_time", remembered).dropDuplicatesWithinWatermark(["log_date", "mid"])
+
+
+def run(messages: DataFrame, table: KeyedTable, checkpoint: str) -> list[dict]:
     """Run the job over what the source holds now; returns the batches' progress."""
-    counts = counts or counts_table(f"{table.path}-counts")
-    return run_until_done(messages, batch_writer(table, counts), checkpoint, "append")
+    return run_until_done(messages, batch_writer(table), checkpoint, "append")
 
 
 def dau_stream(spark: SparkSession, data_dir: str) -> DataFrame:

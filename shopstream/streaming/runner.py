@@ -1,4 +1,4 @@
-"""Starting streaming queries and reading their per-batch progress."""
+"""Starting streaming queries."""
 
 from __future__ import annotations
 
@@ -28,21 +28,3 @@ def run_until_done(stream: DataFrame, batch_fn: Callable[[DataFrame, int], None]
     query = start(stream, batch_fn, checkpoint, output_mode, None, name)
     query.awaitTermination()
     return [p for p in query.recentProgress]
-
-
-def batch_report(progress: list) -> list[dict]:
-    """Per batch: input rows, rows written by stateful operators, rows dropped as too late, and
-    observed metrics."""
-    out = []
-    for p in progress:
-        p = p if isinstance(p, dict) else p.json and __import__("json").loads(p.json)
-        ops = p.get("stateOperators") or []
-        out.append({
-            "batch_id": p.get("batchId"),
-            "input_rows": p.get("numInputRows"),
-            "state_rows_updated": sum(o.get("numRowsUpdated", 0) for o in ops),
-            "dropped_too_late": sum(o.get("numRowsDroppedByWatermark", 0) for o in ops),
-            "observed": {k: (v if isinstance(v, dict) else getattr(v, "asDict", lambda: v)())
-                         for k, v in (p.get("observedMetrics") or {}).items()},
-        })
-    return out

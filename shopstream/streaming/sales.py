@@ -1,63 +1,67 @@
-"""Streaming sale detail: captured orders joined with their lines as both arrive.
-
-Orders and lines are decoded from the same change stream. A line matches an order with its id
-when the line's commit time lies within ``tolerance`` before or after the order's commit time;
-both sides are watermarked on commit time so join state is dropped once no match is possible.
-Matches are upserted into a table keyed by order_detail_id (the least line image, then the least
-order image), which makes replays idempotent. Only the first image of an id counts, and an id may be
-inserted again long after the join has forgotten the first one. So a second table keeps the place of
-each id's first image, and ``sale_details`` returns the matches of first images.
+"""Streaming sale detail: captured orders joined with their lines, whenever either of them is processed.
+
+A line matches an order with its id when their commit times are at most ten minutes apart. Each batch stores its orders
+and lines by the hour of their commit, and then joins them with what is stored for the same hours and the ones beside
+them. So a batch reads a few hours at most, however long the job has run, and nothing is too late: a line that is processed
+days after its order still finds it. Folders of hours that no delivery will reach again can be dropped at any time.
+
+Matches are upserted into a table keyed by order_detail_id (the least line image, then the least order image), which makes
+replays idempotent. Only the first image of an id counts, and an id may be inserted again much later. So another table
+keeps the place of each id's first image, and ``sale_details`` returns the matches of first images.
 """
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.config import job_dir
-from shopstream.operators.cdc import MONEY, line_inserts, order_inserts
-from shopstream.operators.sales import SALE_COLUMNS
 from shopstream.functions.timefmt import text_date, text_hour
-from shopstream.sources.keyed import KeyedTable
+from shopstream.operators.cdc import LINE_TABLE, MONEY, ORDER_TABLE, line_inserts, order_inserts, shop_entries
+from shopstream.operators.sales import SALE_COLUMNS
+from shopstream.sources.keyed import BATCH_COL, DELETED_COL, KeyedTable
 from shopstream.sources.streams import table_stream
 from shopstream.sources.tables import BINLOG_ENTRIES
-from shopstream.streaming.runner import batch_report, run_until_done
+from shopstream.streaming.runner import run_until_done
 
-DEFAULT_TOLERANCE_MINUTES = 10
+TOLERANCE_MINUTES = 10
+ORDER_IMAGE = ("order_id string, user_id string, province_id string, total_amount decimal(18,2), create_date string, create_hour string, "
+               "order_entry_id bigint, order_row_index int, order_time timestamp, hour string")
+LINE_IMAGE = ("order_detail_id string, order_id string, sku_id string, sku_name string, order_price decimal(18,2), sku_num bigint, "
+              "line_entry_id bigint, line_row_index int, arrival_time timestamp, hour string")
+MATCH = f"{ORDER_IMAGE.removesuffix(', hour string')}, {LINE_IMAGE.removesuffix(', hour string').replace('order_id string, ', '')}"
 
 
-def sale_table(path: str) -> KeyedTable:
-    return KeyedTable(path, keys=["order_detail_id"],
-                      order_by=["line_entry_id", "line_row_index", "order_entry_id", "order_row_index"], pick="min")
+def _hour(time: str) -> Column:
+    return F.floor(F.unix_seconds(time) / 3600).cast("string").alias("hour")
+
+
+def order_images(entries: DataFrame) -> DataFrame:
+    """Valid order images with their place and the hour of their commit."""
+    good = order_inserts(entries, ["id", "user_id", "province_id", "total_amount", "create_time"]).where(F.col("reason").isNull())
+    return good.select(F.col("id").alias("order_id"), "user_id", "province_id", F.col("total_amount").try_cast(MONEY).alias("total_amount"),
+                       text_date(F.col("create_time")).alias("create_date"), text_hour(F.col("create_time")).alias("create_hour"),
+                       F.col("entry_id").alias("order_entry_id"), F.col("row_index").alias("order_row_index"),
+                       F.col("execute_time").alias("order_time"), _hour("execute_time"))
+
+
+def line_images(entries: DataFrame) -> DataFrame:
+    """Valid line images with their place and the hour of their commit."""
+    good = line_inserts(entries, ["id", "order_id", "sku_id", "sku_name", "order_price", "sku_num"]).where(F.col("reason").isNull())
+    return good.select(F.col("id").alias("order_detail_id"), "order_id", "sku_id", "sku_name", F.col("order_price").try_cast(MONEY).alias("order_price"),
+                       F.col("sku_num").try_cast("bigint").alias("sku_num"), F.col("entry_id").alias("line_entry_id"),
+                       F.col("row_index").alias("line_row_index"), F.col("execute_time").alias("arrival_time"), _hour("execute_time"))
 
 
-def matched_lines(entries: DataFrame, tolerance_minutes: int = DEFAULT_TOLERANCE_MINUTES) -> DataFrame:
-    """Stream of (line, order) matches within the tolerance, with the images' positions."""
-    delay = f"{tolerance_minutes + 5} minutes"
-    orders = (order_inserts(entries, ["id", "user_id", "province_id", "total_amount", "create_time"])
-              .where(F.col("reason").isNull())
-              .select(F.col("id").alias("_oid"), "user_id", "province_id",
-                      F.col("total_amount").try_cast(MONEY).alias("total_amount"),
-                      text_date(F.col("create_time")).alias("create_date"),
-                      text_hour(F.col("create_time")).alias("create_hour"),
-                      F.col("entry_id").alias("order_entry_id"), F.col("row_index").alias("order_row_index"),
-                      F.col("execute_time").alias("order_time"))
-              .withWatermark("order_time", delay))
-    lines = (line_inserts(entries, ["id", "order_id", "sku_id", "sku_name", "order_price", "sku_num"])
-             .where(F.col("reason").isNull())
-             .select(F.col("id").alias("order_detail_id"), "order_id", "sku_id", "sku_name",
-                     F.col("order_price").try_cast(MONEY).alias("order_price"),
-                     F.col("sku_num").try_cast("bigint").alias("sku_num"),
-                     F.col("entry_id").alias("line_entry_id"), F.col("row_index").alias("line_row_index"),
-                     F.col("execute_time").alias("arrival_time"))
-             .withWatermark("arrival_time", delay))
-    tol = F.expr(f"INTERVAL {int(tolerance_minutes)} MINUTES")
-    cond = ((F.col("order_id") == F.col("_oid"))
-            & (F.col("arrival_time") >= F.col("order_time") - tol)
-            & (F.col("arrival_time") <= F.col("order_time") + tol))
-    return lines.join(orders, cond, "inner").drop("_oid")
+def image_table(path: str, kind: str) -> KeyedTable:
+    """All images of orders or lines by the hour of their commit; read as they are, so an id may have several."""
+    schema = ORDER_IMAGE if kind == "order" else LINE_IMAGE
+    return KeyedTable(path, keys=[f"{kind}_entry_id", f"{kind}_row_index"], order_by=[], partition_by=["hour"], schema=schema)
+
+
+def sale_table(path: str) -> KeyedTable:
+    return KeyedTable(path, keys=["order_detail_id"], schema=MATCH,
+                      order_by=["line_entry_id", "line_row_index", "order_entry_id", "order_row_index"], pick="min")
 
 
 def first_images_table(path: str) -> KeyedTable:
@@ -65,32 +69,47 @@ def first_images_table(path: str) -> KeyedTable:
                       schema="kind string, id string, entry_id bigint, row_index int")
 
 
-def image_places(entries: DataFrame) -> DataFrame:
-    """Stream of the places of all valid order and line images."""
-    def places(inserts: DataFrame, kind: str) -> DataFrame:
-        return inserts.where(F.col("reason").isNull()).select(F.lit(kind).alias("kind"), "id", "entry_id", "row_index")
-
-    return places(order_inserts(entries, []), "order").unionByName(places(line_inserts(entries, []), "line"))
+def first_places(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """(kind, id, entry_id, row_index) of the first image of each order and line among these."""
+    def first(images: DataFrame, kind: str, key: str) -> DataFrame:
+        place = F.min(F.struct(F.col(f"{kind}_entry_id").alias("entry_id"), F.col(f"{kind}_row_index").alias("row_index")))
+        return images.groupBy(F.col(key).alias("id")).agg(place.alias("first")).select(F.lit(kind).alias("kind"), "id", "first.*")
 
+    return first(orders, "order", "order_id").unionByName(first(lines, "line", "order_detail_id"))
 
-def first_places(places: DataFrame) -> DataFrame:
-    least = places.groupBy("kind", "id").agg(F.min(F.struct("entry_id", "row_index")).alias("first"))
-    return least.select("kind", "id", "first.*")
 
+def matches(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Lines and orders of one order id whose commits are within the tolerance, in either direction."""
+    tolerance = F.expr(f"INTERVAL {TOLERANCE_MINUTES} MINUTES")
+    near = F.col("arrival_time").between(F.col("order_time") - tolerance, F.col("order_time") + tolerance)
+    unused = ["hour", BATCH_COL, DELETED_COL]
+    return lines.drop(*unused).join(orders.drop(*unused), "order_id").where(near)
 
-def run_sale_stream(entries: DataFrame, base: str) -> tuple[KeyedTable, KeyedTable]:
-    """Process what is there: the places of first images, then the join.
 
-    Orders and lines that come after the join has moved on are logged by number.
-    """
+def sale_writer(base: str):
+    """foreachBatch function over change entries, and the tables of matches and of first images that it keeps below ``base``."""
+    orders, lines = image_table(f"{base}/orders", "order"), image_table(f"{base}/lines", "line")
     sales, firsts = sale_table(f"{base}/sales"), first_images_table(f"{base}/first-images")
-    sales.schema = matched_lines(entries).schema
-    run_until_done(image_places(entries), lambda batch, n: firsts.write_batch(first_places(batch), n),
-                   f"{base}/first-images-checkpoint", "append")
-    progress = run_until_done(matched_lines(entries), sales.write_batch, f"{base}/checkpoint", "append")
-    late = sum(batch["dropped_too_late"] for batch in batch_report(progress))
-    if late:
-        logging.getLogger(__name__).warning("%d orders and lines came too late to be joined", late)
+
+    def write(entries: DataFrame, batch_id: int) -> None:
+        spark, batch = entries.sparkSession, F.col(BATCH_COL)
+        orders.write_batch(order_images(entries), batch_id)
+        lines.write_batch(line_images(entries), batch_id)
+        all_orders, all_lines = orders.raw(spark), lines.raw(spark)
+        new_orders, new_lines = all_orders.where(batch == batch_id), all_lines.where(batch == batch_id)
+        firsts.write_batch(first_places(new_orders, new_lines), batch_id)
+        hours = [int(r.hour) for r in new_orders.select("hour").union(new_lines.select("hour")).distinct().collect()]
+        beside = F.col("hour").isin(sorted({str(h + k) for h in hours for k in (-1, 0, 1)}))
+        sales.write_batch(matches(new_lines, all_orders.where(beside & (batch <= batch_id)))
+                          .unionByName(matches(all_lines.where(beside & (batch < batch_id)), new_orders)), batch_id)
+
+    return write, sales, firsts
+
+
+def run_sale_stream(entries: DataFrame, base: str) -> tuple[KeyedTable, KeyedTable]:
+    """Process what is there; returns the tables of matches and of first images."""
+    write, sales, firsts = sale_writer(base)
+    run_until_done(shop_entries(entries, [ORDER_TABLE, LINE_TABLE], ["INSERT"]), write, f"{base}/checkpoint", "append")
     return sales, firsts
 
 

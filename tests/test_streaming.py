@@ -25,6 +25,7 @@ from shopstream.streaming import dau as SD
 from shopstream.streaming import forwarder as SF
 from shopstream.streaming import orders as SO
 from shopstream.streaming import sales as SS
+from shopstream.streaming.runner import run_until_done
 from tests.streams import split_into_files
 
 
@@ -48,8 +49,20 @@ def test_dau_stream_in_batches_equals_batch(spark, small_dir):
     assert len([p for p in progress if p["numInputRows"] > 0]) == 6
     first = PL.first_startup(spark, small_dir)
     _same(table.read(spark, SD.DAU_COLUMNS), first)
-    counts = SD.counts_table(f"{work}/table-counts").read(spark).agg(F.sum("launches"), F.sum("new_devices")).first()
-    assert tuple(counts) == (PL.startup_decode(spark, small_dir).count(), first.count())
+    counts = SD.batch_counts(spark, table)
+    assert counts.count() == 6
+    assert tuple(counts.agg(F.sum("launches"), F.sum("new_devices")).first()) == (PL.startup_decode(spark, small_dir).count(), first.count())
+
+
+def test_unseen_devices_are_passed_on_once_a_day(spark, small_dir):
+    work = _scratch()
+    src = f"{work}/src"
+    schema = spark.read.parquet(f"{small_dir}/app_logs.parquet").schema
+    for first, last in ((0, 2), (2, 4)):
+        split_into_files(f"{small_dir}/app_logs.parquet", src, "arrival_time", 4, first, last)
+        unseen = SD.unseen_devices(folder_stream(spark, src, schema, 1))
+        run_until_done(unseen, lambda batch, n: batch.write.mode("overwrite").parquet(f"{work}/out/batch={n}"), f"{work}/ck", "append")
+    _same(spark.read.parquet(f"{work}/out").select("log_date", "mid"), PL.first_startup(spark, small_dir).select("log_date", "mid"))
 
 
 def test_dau_stream_restart_resumes_without_loss_or_duplicates(spark, small_dir):
@@ -199,6 +212,25 @@ def test_sale_stream_matches_only_first_images(spark, small_dir, restarts):
     assert [r.order_detail_id for r in SS.sale_details(spark, *tables).collect()] == ["l1"]
 
 
+def test_lines_and_orders_processed_days_late_are_matched(spark, small_dir):
+    work = _scratch()
+    schema = spark.read.parquet(f"{small_dir}/binlog_entries.parquet").schema
+
+    def order(entry, key, at):
+        return entry, "order_info", at, {"id": key, "create_time": at}
+
+    def line(entry, key, order_id, at):
+        return entry, "order_detail", at, {"id": key, "order_id": order_id}
+
+    # made up: l1 and the order b are delivered after changes of later days; l3 was committed too late for its order
+    parts = [[order(1, "a", "2026-03-02 09:59:00"), line(2, "l2", "b", "2026-03-02 10:01:00")], [order(9, "z", "2026-03-05 09:00:00")],
+             [line(3, "l1", "a", "2026-03-02 10:09:00"), line(4, "l3", "a", "2026-03-02 10:09:01"), order(5, "b", "2026-03-02 09:51:00")]]
+    for part in parts:
+        _inserts(spark, f"{work}/src", schema, part)
+        tables = SS.run_sale_stream(folder_stream(spark, f"{work}/src", schema, 1), f"{work}/job")
+    assert sorted(r.order_detail_id for r in SS.sale_details(spark, *tables).collect()) == ["l1", "l2"]
+
+
 def test_alert_stream_in_batches_equals_batch(spark, small_dir):
     work = _scratch()
     src = f"{work}/src"
