@@ -15,7 +15,9 @@ also from any document taken as a pivot, so the first level takes single shingle
    goes to the region of its nearest pivot and to those before it that its distance window reaches; those
    far from all pivots form a region of their own. All within the distance of a pivot are one class
    with it, so a region without others is done. Regions are split again until they are small. What
-   pivots can't part is compared in pairs of blocks, without pairs known to be of one class.
+   pivots can't part, such as documents that only quote the same passages, gets a region for each of its single shingles
+   from step 3 instead, but only one for shingles that the same documents have. Should such a shingle be in more documents than a
+   region may have, these are compared in pairs of blocks, without pairs known to be of one class.
 5. In a small region, documents are compared with all others until all that have not been are of one class.
 """
 
@@ -223,10 +225,27 @@ def paired(regions: DataFrame, block: int) -> DataFrame:
     return both.withColumn("region", name)
 
 
+def by_shingle(regions: DataFrame) -> DataFrame:
+    """A region for each shingle that may show a link (see :func:`first_keys`), of the documents of a region that have it.
+
+    Shingles of the same documents share a region, which keeps a quoted passage from making one for each of its words.
+    """
+    extra = F.floor(F.octet_length("shared") / 8) - F.col("n_shingles")
+    prefix = F.greatest(F.lit(0), F.col("unlike") + 1 + extra).cast("int").alias("prefix")
+    named = regions.select(F.struct("region", "doc_id", "inside").alias("point"), prefix, "shared")
+    keys = named.mapInArrow(first_keys, "point struct<region: string, doc_id: long, inside: boolean>, key long").select("point.*", "key")
+    same = (keys.groupBy("region", "key").agg(F.count("*").alias("members"), F.count_if(~F.col("inside")).alias("others"),
+                                              F.bit_xor(F.xxhash64("doc_id")).alias("print_a"), F.sum(F.xxhash64("doc_id") % 2**40).alias("print_b"))
+            .where("members > 1 and others > 0").groupBy("region", "members", "others", "print_a", "print_b").agg(F.min("key").alias("key")))
+    placed = keys.join(same.select("region", "key", "members", "others"), ["region", "key"]).drop("inside")
+    return (regions.select("region", "doc_id", "n_shingles", "shared", "inside").join(placed, ["region", "doc_id"])
+            .withColumn("region", F.concat_ws("~", "region", "key")).drop("key"))
+
+
 def bounded(families: DataFrame, percent: int, block: int) -> tuple[DataFrame, DataFrame]:
     """Regions of about ``block`` documents at most that hold all pairs which may link, and the links already found.
 
-    A region that pivots don't part, as one of them keeps over half of it or its documents lie in many, is dealt in pairs of blocks.
+    A region that pivots don't part, as one of them keeps over half of it or its documents lie in many, is parted by single shingles.
     """
     columns = ["region", "doc_id", "n_shingles", "shared", "inside"]
     current = families.select(F.col("family").cast("string").alias("region"), *columns[1:4], F.lit(False).alias("inside"),
@@ -237,10 +256,12 @@ def bounded(families: DataFrame, percent: int, block: int) -> tuple[DataFrame, D
         sizes = current.groupBy("region").agg(F.count("*").alias("members"), F.count(outside).alias("others"),
                                               F.min(outside).alias("gap"), F.first("whole").alias("whole"))
         sizes, _ = materialize(sizes.where(F.col("members") > block), "near-duplicates")
-        sized = current.drop("whole").join(F.broadcast(sizes), "region", "left")
+        sized = current.drop("whole").join(sizes, "region", "left")
         # those inside matter only within a link's distance of the nearest one outside
         open_ = sized.where(~F.col("inside") | (F.col("distance") + 1 - percent / 100 + SLACK >= F.col("gap"))).where("others > 0")
-        regions = regions.union(sized.where("members is null").select(columns)).union(paired(open_.where("whole"), block).select(columns))
+        alike = by_shingle(open_.where("whole").withColumn("unlike", F.floor(F.col("n_shingles") * (100 - percent) / 100)))
+        regions = (regions.union(sized.where("members is null").select(columns)).union(alike.where(F.col("members") <= block).select(columns))
+                   .union(paired(alike.where(F.col("members") > block), block).select(columns)))
         if sizes.where("others > 0 and not whole").isEmpty():
             return regions, links
         split, _ = materialize(placed(open_.where("not whole"), percent, block), "near-duplicates")
@@ -248,7 +269,7 @@ def bounded(families: DataFrame, percent: int, block: int) -> tuple[DataFrame, D
         children = split.groupBy("region", "child").agg(F.count("*").alias("n"), F.first("members").alias("before"))
         stuck = F.sum("n").over(Window.partitionBy("region")) > 2 * F.col("before")
         children = children.select("region", "child", stuck.alias("stuck"), (F.col("n") * 2 > F.col("before")).alias("most"))
-        split = split.join(F.broadcast(children), ["region", "child"]).where("home or not stuck")
+        split = split.join(children, ["region", "child"]).where("home or not stuck")
         current = split.select(
             F.when(F.col("stuck"), F.col("region")).otherwise(F.concat_ws(".", "region", "child")).alias("region"), *columns[1:4],
             *[F.when(F.col("stuck"), F.col(f"{x}_first")).otherwise(F.col(x)).alias(x) for x in ("inside", "distance")],
@@ -288,8 +309,8 @@ def first_keys(batches):
     for batch in batches:
         prefix = batch.column("prefix").to_pylist()
         keys = [np.frombuffer(x, np.int64)[:n] for x, n in zip(batch.column("shared").to_pylist(), prefix, strict=True)]
-        points = np.repeat(batch.column("point").to_numpy(), [len(x) for x in keys])
-        yield pa.record_batch({"point": pa.array(points, pa.int64()), "key": pa.array(np.concatenate(keys or [np.empty(0, np.int64)]), pa.int64())})
+        points = batch.column("point").take(pa.array(np.repeat(np.arange(batch.num_rows), [len(x) for x in keys]), pa.int64()))
+        yield pa.record_batch({"point": points, "key": pa.array(np.concatenate(keys or [np.empty(0, np.int64)]), pa.int64())})
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

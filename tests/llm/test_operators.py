@@ -293,3 +293,25 @@ def test_empty_tables_give_empty_results(spark, none):
 def test_digest_of_nothing_kept(docs):
     empty = substrings.remove_substrings(docs.where("text is null")).select(F.sha2("text", 256)).first()[0]
     assert empty == hashlib.sha256(b"").hexdigest()
+
+
+def test_documents_that_quote_the_same_passages_are_not_compared_in_pairs(spark, monkeypatch):
+    compared, links = [], near_duplicates.region_links
+
+    def counted(regions, percent):
+        compared.append(regions.count())
+        return links(regions, percent)
+
+    monkeypatch.setattr(near_duplicates, "region_links", counted)
+    for count in (150, 300, 600):
+        # made up: each text puts together four passages that others quote, too, and every tenth is like the one before
+        rng = random.Random(count)
+        passages = [" ".join(f"p{i}w{k}" for k in range(40)) for i in range(count // 3)]
+        texts = [" ".join(rng.sample(passages, 4)) for _ in range(count)]
+        texts = [texts[i - 1] + " end" if i % 10 == 9 else x for i, x in enumerate(texts)]
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+        got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicates(docs, block=20).collect()}
+        if count == 150:
+            assert got == classes_by_pairs(list(enumerate(texts)), 5, 75)
+        assert all(got[i][1] == got[i - 1][1] for i in range(9, count, 10))
+    assert compared[2] < 2.5 * compared[1] < 6 * compared[0] and compared[2] < 20 * 600
