@@ -25,9 +25,10 @@ from shopstream.llm.wordhash import byte_table, hash_words, mix, slices
 BITS = 18
 BUCKETS = 1 << (BITS + 1)
 #: Documents that each n-gram is taken to have been seen in besides, at the same rate in both models.
-PRIOR = 4
-#: Log-ratios above this don't count, and a document needs a sum below it to be doubted.
-CLEAR = -1.5
+PRIOR = 1
+#: N-grams with a log-ratio above the first don't count, and a document needs a sum below the second to be doubted. In a small
+#: corpus ordinary words may look suspect by chance, but hardly two of them in one document.
+SUSPECT, CLEAR = -1.6, -3.0
 #: Log-weights are divided by this before the noise is added; at 0 the noise would have no part.
 TEMPERATURE = 0.1
 TARGET_SAMPLE = 200_000
@@ -130,7 +131,7 @@ def evidence(docs: DataFrame, target: set) -> Evidence:
     raw, good = np.concatenate(parts[:-1]).reshape(-1, 2).T
     number, known = (max(1, int(x)) for x in parts[-1])
     share = known / number
-    flagged = spark.sparkContext.broadcast(np.log((good + PRIOR) / (raw * share + PRIOR)) < CLEAR)
+    flagged = spark.sparkContext.broadcast(np.log((good + PRIOR) / (raw * share + PRIOR)) < SUSPECT)
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (piece for whole in batches for piece in slices(whole, "text")):
@@ -145,7 +146,7 @@ def evidence(docs: DataFrame, target: set) -> Evidence:
     found = []
     if flagged.value.any():
         counts = docs.mapInArrow(confirm, "key long, raw long, good long").groupBy("key").agg(F.sum("raw").alias("raw"), F.sum("good").alias("good"))
-        found = counts.where(F.log((F.col("good") + PRIOR) / (F.col("raw") * share + PRIOR)) < CLEAR).collect()
+        found = counts.where(F.log((F.col("good") + PRIOR) / (F.col("raw") * share + PRIOR)) < SUSPECT).collect()
     keys, raw_found, good_found = (np.array([row[i] for row in found], np.int64) for i in range(3))
     return Evidence(keys.view(np.uint64), (good_found + PRIOR) / (known + PRIOR), (raw_found * share + PRIOR) / (known + PRIOR), max(1, raw.sum() / number))
 
