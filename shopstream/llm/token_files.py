@@ -25,7 +25,7 @@ from shopstream.llm.wordhash import POWERS, byte_table, mix, slices, text_buffer
 LONGEST_CODE = 20
 MARK_EVERY = 256
 BLOCK_TOKENS = 1 << 18
-CACHED_PIECES = 400_000
+CACHED_PIECES = 1_000_000
 #: White space beyond space and 0x09-0x0D, next to which a text can't be cut safely.
 RARE_SPACES = "[\\x{1C}-\\x{1F}\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
 BLOCKS = "part int, first long, tokens long, doc_ids binary, lengths binary, marks binary, bits binary"
