@@ -14,7 +14,7 @@ MS_PER_DAY = 86_400_000
 MS_PER_HOUR = 3_600_000
 
 # create_time shape required of orders: yyyy-MM-dd HH:mm:ss
-DATETIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DATETIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def utc_date(ms: Column) -> Column:

@@ -174,6 +174,17 @@ def line_rejects(entries: DataFrame) -> DataFrame:
             .select("entry_id", "row_index", "reason").dropDuplicates(["entry_id", "row_index"]))
 
 
+def insert_rejects(entries: DataFrame) -> DataFrame:
+    """Every inserted order or order line that can't be decoded, with the first reason: no_id, bad_time or no_order_id.
+
+    Columns: entry_id, row_index, table_name, reason, id, execute_time; a re-delivered entry counts once.
+    """
+    found = [inserts(entries, []).where(F.col("reason").isNotNull()).select(
+        "entry_id", "row_index", F.lit(table).alias("table_name"), F.when(F.col("reason") == "bad_create_time", "bad_time").otherwise(F.col("reason")).alias("reason"),
+        "id", "execute_time") for table, inserts in ((ORDER_TABLE, order_inserts), (LINE_TABLE, line_inserts))]
+    return found[0].unionByName(found[1]).dropDuplicates(["entry_id", "row_index"])
+
+
 def utc_datetime(text: Column) -> Column:
     """TIMESTAMP of yyyy-MM-dd HH:mm:ss text read as UTC, whatever the session zone; NULL if invalid."""
     return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss Z"))

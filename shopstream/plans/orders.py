@@ -49,6 +49,11 @@ def order_detail_decode(spark: SparkSession, data_dir: str, rejects_path: str |
     return C.decode_lines(T.binlog_entries(spark, data_dir))
 
 
+def cdc_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Captured order and order-line inserts that can't be decoded, with the first reason."""
+    return C.insert_rejects(T.binlog_entries(spark, data_dir))
+
+
 def user_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed captured user inserts."""
     return C.decode_users(T.binlog_entries(spark, data_dir))

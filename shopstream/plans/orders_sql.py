@@ -319,3 +319,14 @@ pairs AS (SELECT a.sku_id AS sku_a, b.sku_id AS sku_b, count(*) AS orders
 SELECT sku_a, sku_b, orders, a.n AS orders_a, b.n AS orders_b,
        orders * CAST((SELECT count(DISTINCT order_id) FROM held) AS DOUBLE) / (a.n * b.n) AS lift
 FROM pairs JOIN single a ON a.sku_id = sku_a JOIN single b ON b.sku_id = sku_b"""
+
+CDC_REJECTS = BASE + f""",
+checked AS (
+  SELECT entry_id, row_index, 'order_info' AS table_name, id, execute_time,
+         CASE WHEN coalesce(length(id), 0) = 0 THEN 'no_id' WHEN NOT coalesce(regexp_full_match(create_time, {_SHAPE}), false) THEN 'bad_time' END AS reason
+  FROM order_ins
+  UNION ALL
+  SELECT entry_id, row_index, 'order_detail', id, execute_time,
+         CASE WHEN coalesce(length(id), 0) = 0 THEN 'no_id' WHEN coalesce(length(order_id), 0) = 0 THEN 'no_order_id' END
+  FROM line_ins)
+SELECT * FROM checked WHERE reason IS NOT NULL"""

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the reports in :mod:`shopstream.plans.reports`."""
 
-from shopstream.plans.logs_sql import STARTUPS
+from shopstream.plans.logs_sql import STARTUP_DECODE, STARTUPS
 from shopstream.plans.orders_sql import BASE
 
 # Log records and captured orders side by side.
@@ -34,3 +34,12 @@ SELECT a.metric, a.report_date, a.value, b.value AS previous,
        CASE WHEN b.value <> 0 THEN (a.value - b.value) / b.value * 100 END AS pct
 FROM m a LEFT JOIN m b
   ON a.metric = b.metric AND b.report_date = strftime(CAST(a.report_date AS DATE) - 1, '%Y-%m-%d')"""
+
+ORDER_AMOUNT_BY_CHANNEL = BASE + f""",
+launches AS (SELECT * FROM ({STARTUP_DECODE})),
+last_launch AS (
+  SELECT o.id, l.ch, row_number() OVER (PARTITION BY o.id ORDER BY l.ts DESC, l.msg_id DESC) AS rn
+  FROM orders o JOIN launches l ON l.uid = o.user_id AND l.ts * 1000 <= epoch_us(o.execute_time))
+SELECT create_date, ch AS channel, count(*) AS orders, count(DISTINCT CASE WHEN length(user_id) > 0 THEN user_id END) AS buyers,
+       CAST(sum(total_amount) AS DECIMAL(18,2)) AS order_amount
+FROM orders o LEFT JOIN last_launch l ON l.id = o.id AND l.rn = 1 GROUP BY ALL"""

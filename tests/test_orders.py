@@ -18,7 +18,7 @@ CASES = [
     ("order_status_mix", S.ORDER_STATUS_MIX), ("order_amount_total", S.ORDER_AMOUNT_TOTAL),
     ("order_amount_by_hour", S.ORDER_AMOUNT_BY_HOUR), ("order_amount_by_province", S.ORDER_AMOUNT_BY_PROVINCE),
     ("user_first_order", S.USER_FIRST_ORDER), ("order_lifecycle", S.ORDER_LIFECYCLE),
-    ("user_dim_history", S.USER_DIM_HISTORY),
+    ("user_dim_history", S.USER_DIM_HISTORY), ("cdc_rejects", S.CDC_REJECTS),
 ]
 DIRS = ["small_dir", "odd_dir"]
 
