@@ -93,8 +93,9 @@ def sale_writer(base: str):
 
     def write(entries: DataFrame, batch_id: int) -> None:
         spark, batch = entries.sparkSession, F.col(BATCH_COL)
-        orders.write_batch(order_images(entries), batch_id)
-        lines.write_batch(line_images(entries), batch_id)
+        # a backlog has many hours; each of them becomes few files
+        orders.write_batch(order_images(entries).repartition("hour"), batch_id)
+        lines.write_batch(line_images(entries).repartition("hour"), batch_id)
         all_orders, all_lines = orders.raw(spark), lines.raw(spark)
         new_orders, new_lines = all_orders.where(batch == batch_id), all_lines.where(batch == batch_id)
         firsts.write_batch(first_places(new_orders, new_lines), batch_id)
