@@ -46,13 +46,35 @@ class PieceEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)  # a token's text has a sign for each byte
         self.bytes[list(vocabulary.values())] = [len(x) for x in vocabulary]
-        self.known: dict[int, bytes] = {}
+        self.forget()
         self.table = byte_table(lower=False)
         self.space = self.table == 0
         self.table[self.space] = mix(np.flatnonzero(self.space).astype(np.uint64) + np.uint64(1 << 20))
 
+    def forget(self) -> None:
+        """Empty the cache: hashes of pieces in ascending order, and where each one's ids lie in one array."""
+        self.known, self.begins = np.empty(0, np.uint64), np.empty(0, np.int64)
+        self.sizes, self.ids = np.empty(0, np.int32), np.empty(0, np.uint32)
+
+    def learn(self, names: np.ndarray, encoded: list[bytes]) -> None:
+        """Add pieces that the cache does not hold yet; ``names`` are their hashes, in ascending order."""
+        sizes = np.array([len(x) // 4 for x in encoded], np.int32)
+        begins = np.cumsum(sizes, dtype=np.int64) - sizes + len(self.ids)
+        place = np.searchsorted(self.known, names)
+        self.known, self.begins, self.sizes = (np.insert(old, place, new) for old, new in
+                                               ((self.known, names), (self.begins, begins), (self.sizes, sizes)))
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(encoded), np.uint32)])
+
+    def unknown(self, names: np.ndarray) -> np.ndarray:
+        """Places in ``names`` of the hashes that the cache does not hold."""
+        if not len(self.known):
+            return np.arange(len(names))
+        return np.flatnonzero(self.known[np.minimum(np.searchsorted(self.known, names), len(self.known) - 1)] != names)
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # few at a time, as the tokenizer's own results take some hundred bytes a token
+        return [np.array(x.ids, np.uint32) for at in range(0, len(texts), 32)
+                for x in self.tokenizer.encode_batch_fast(texts[at: at + 32], add_special_tokens=False)]
 
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
         """Ids of each piece. Those that begin with white space and end without are encoded as one text for
@@ -93,22 +115,20 @@ class PieceEncoder:
             place = start[at:to] - start[at]
             hashes.append(mix(np.add.reduceat(self.table[part] * up[:len(part)], place) * down[place]))
             at = to
-        codes, names = pd.factorize(np.concatenate(hashes))
+        codes, names = pd.factorize(np.concatenate(hashes), sort=True)
         where = np.empty(len(names), np.int64)
         where[codes[::-1]] = np.arange(len(codes))[::-1]
-        names = names.tolist()
-        new = [i for i, name in enumerate(names) if name not in self.known]
+        new = self.unknown(names)
         if len(self.known) + len(new) > CACHED_PIECES:
-            self.known, new = {}, range(len(names))
-        view = data.tobytes()
-        fresh = self.encode_pieces([view[start[where[i]]: ends[where[i]]].decode() for i in new])
-        self.known.update(zip([names[i] for i in new], fresh, strict=True))
-        ids = [self.known[name] for name in names]
-        sizes = np.array([len(x) // 4 for x in ids])
-        flat, begins = np.frombuffer(b"".join(ids), np.uint32), np.cumsum(sizes) - sizes
-        sizes = sizes[codes]
+            self.forget()
+            new = np.arange(len(names))
+        if len(new):
+            view = data.tobytes()
+            self.learn(names[new], self.encode_pieces([view[start[i]: ends[i]].decode() for i in where[new].tolist()]))
+        place = np.searchsorted(self.known, names)[codes]
+        begins, sizes = self.begins[place], self.sizes[place].astype(np.int64)
         total = np.cumsum(sizes)
-        out = flat[np.repeat(begins[codes] - (total - sizes), sizes) + np.arange(total[-1])]
+        out = self.ids[np.repeat(begins - (total - sizes), sizes) + np.arange(total[-1])]
         rows = np.searchsorted(start, offsets)
         return out, np.diff(np.r_[0, total][rows])
 

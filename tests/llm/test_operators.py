@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -142,6 +143,18 @@ def test_marks_of_a_text_end_are_one_token():
     assert [x.count(tokenizer.token_to_id("<|endoftext|>")) for x in got] == [1, 1, 2, 2, 0]
 
 
+def test_kept_pieces_take_little_memory():
+    encoder = token_files.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = pa.array([" ".join(f"w{i}" for i in range(k, k + 5000)) for k in range(0, 50_000, 5000)])
+    tracemalloc.start()
+    before = tracemalloc.get_traced_memory()[0]
+    first = encoder.column(texts)
+    kept = tracemalloc.get_traced_memory()[0] - before - sum(x.nbytes for x in first)
+    tracemalloc.stop()
+    assert kept < 100 * 50_000
+    assert all((a == b).all() for a, b in zip(first, encoder.column(texts), strict=True))
+
+
 def test_huffman_codes_are_limited_and_decode():
     rng = np.random.default_rng(1)
     counts = np.r_[0, 2 ** np.arange(40, dtype=np.int64), 0]  # an unlimited code would need 39 bits
