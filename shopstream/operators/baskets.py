@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from shopstream.config import materialize
 
 PART = 256
+#: Rows that a task may make of its buyers' products and their neighbours.
+TASK_ROWS = 1_000_000
+#: Neighbours up to this number are sent to every task.
+SMALL = 2_000_000
 
 
 def item_pairs(baskets: DataFrame, part: int = PART) -> DataFrame:
@@ -59,6 +63,7 @@ def recommendations(purchases: DataFrame, count: int = 10, prior: float = 20.0,
     """
     owned = purchases.where("length(user_id) > 0 and length(sku_id) > 0").select(F.col("user_id").alias("basket"), F.col("sku_id").alias("item")).distinct()
     owned, _ = materialize(owned, "buyer-baskets")
+    bought, products = owned.agg(F.count(F.lit(1)), F.count_distinct("item")).first()
     buyers = owned.agg(F.count_distinct("basket")).scalar()
     items = owned.groupBy("item").agg(F.count(F.lit(1)).alias("owners")).withColumn("share", F.col("owners") / buyers)
     pairs = item_pairs(owned)
@@ -71,7 +76,13 @@ def recommendations(purchases: DataFrame, count: int = 10, prior: float = 20.0,
     # what every product gets from its share of all buyers, by the buyer's own products
     profile = (owned.join(items.select("item", "owners"), "item").groupBy("basket")
                .agg(F.count(F.lit(1)).alias("size"), F.avg(F.lit(prior) / (F.col("owners") + prior)).alias("unseen"), F.collect_set("item").alias("owned")))
-    met = owned.join(near, "item").groupBy("basket", F.col("other").alias("candidate")).agg(F.sum("seen").alias("seen"))
+    # each product becomes up to ``neighbours`` rows, so buyers are dealt out by the rows to come, not by those there are
+    most_near = min(neighbours, products)
+    tasks = 1 + bought * most_near // TASK_ROWS
+    spread = owned.repartition(tasks, "basket")
+    if products * most_near <= SMALL:
+        near = F.broadcast(near)
+    met = spread.join(near, "item").groupBy("basket", F.col("other").alias("candidate")).agg(F.sum("seen").alias("seen"))
     # a buyer of n products can need the first n more of the best-sellers
     most = profile.agg(F.max("size")).first()[0] or 0
     ranked = F.sort_array(F.collect_list(F.struct(-F.col("owners"), "item")))
@@ -79,8 +90,9 @@ def recommendations(purchases: DataFrame, count: int = 10, prior: float = 20.0,
     sellers = profile.withColumn("best", best.scalar()).select(
         "basket", F.explode(F.slice(F.array_except(F.slice("best", 1, F.col("size").cast("int") + count), "owned"), 1, count)).alias("candidate"),
         F.lit(0.0).alias("seen"))
-    scored = (met.unionByName(sellers).groupBy("basket", "candidate").agg(F.sum("seen").alias("seen"))
-              .join(owned.withColumnRenamed("item", "candidate"), ["basket", "candidate"], "left_anti")
+    had = owned.select("basket", F.col("item").alias("candidate"), F.lit(None).cast("double").alias("seen"), F.lit(True).alias("had"))
+    scored = (met.unionByName(sellers).withColumn("had", F.lit(False)).unionByName(had).repartition(tasks, "basket")
+              .groupBy("basket", "candidate").agg(F.sum("seen").alias("seen"), F.max("had").alias("had")).where("not had")
               .join(profile.select("basket", "size", "unseen"), "basket").join(items.select(F.col("item").alias("candidate"), "share"), "candidate")
               .withColumn("score", F.col("seen") / F.col("size") + F.col("share") * F.col("unseen")))
     order = Window.partitionBy("basket").orderBy(F.desc("score"), "candidate")

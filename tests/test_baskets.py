@@ -67,3 +67,13 @@ def test_recommendations_on_the_small_tables(spark, small_dir):
 def test_no_purchases(spark):
     none = spark.createDataFrame([], "user_id string, sku_id string, order_id string")
     assert B.recommendations(none).collect() == B.bought_together(none).collect() == []
+
+
+def test_buyers_are_dealt_out_by_the_rows_to_come(spark, monkeypatch):
+    bought = spark.createDataFrame(purchases_with_tastes()[0], "user_id string, sku_id string")
+    whole = {tuple(r)[:3] for r in B.recommendations(bought).collect()}
+    monkeypatch.setattr(B, "TASK_ROWS", 20_000)
+    cut = B.recommendations(bought)
+    tasks = 1 + 3200 * 106 // 20_000
+    assert f", {tasks}), REPARTITION_BY_NUM" in cut._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r)[:3] for r in cut.collect()} == whole
