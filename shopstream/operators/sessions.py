@@ -96,25 +96,36 @@ FUNNEL = ("launch", "coupon", "cart", "click")
 FUNNEL_ACTIONS = {"coupon": "coupon", "addCart": "cart", "clickItem": "click"}
 
 
-def session_funnel(records: DataFrame, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
+def session_funnel(records: DataFrame, gap_ms: int = DEFAULT_GAP_MS, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """How many of a day's sessions go from launch to coupon to cart to item click.
 
     A step is reached by its earliest record that is not older than the step before; other records may lie
     between. Four rows per UTC day with a session: log_date, position, step, sessions, share (of all sessions).
+
+    Records are ordered within their time bucket only. Each bucket's part of a session is summed up by where it
+    leads from every number of steps reached before it, and these sums are followed from part to part.
     """
-    step = F.when(F.col("topic") == STARTUP_TOPIC, F.lit("launch"))
+    step = F.when(F.col("topic") == STARTUP_TOPIC, F.lit(1))
     for evid, name in FUNNEL_ACTIONS.items():
-        step = step.when(F.col("evid") == evid, F.lit(name))
-    rows = assign_sessions(records, gap_ms).select("mid", "session_start", "ts", step.alias("step"))
-    # equal steps at one time are one row, which keeps a busy session small before its rows meet
-    rows = rows.groupBy("mid", "session_start", "step", "ts").agg(F.lit(1).alias("n"))
-    session = Window.partitionBy("mid", "session_start")
-    before = F.col("session_start")
-    for position, name in enumerate(FUNNEL, 1):
-        rows = rows.withColumn(f"_at{position}", F.min(F.when((F.col("step") == name) & (F.col("ts") >= before), F.col("ts"))).over(session))
-        before = F.col(f"_at{position}")
-    reached = [F.max(F.col(f"_at{p}").isNotNull().cast("int")).alias(f"_r{p}") for p in range(1, len(FUNNEL) + 1)]
-    sessions = rows.groupBy("mid", "session_start").agg(*reached)
+        step = step.when(F.col("evid") == evid, F.lit(FUNNEL.index(name) + 1))
+    in_bucket = Window.partitionBy("mid", "_bucket").orderBy("ts")
+    rows = records.select("mid", "ts", step.alias("step"), F.floor(F.col("ts") / F.lit(bucket_ms)).alias("_bucket"))
+    opens = _apart(F.col("ts"), F.col("_before"), gap_ms)
+    rows = (rows.withColumn("_before", F.lag("ts").over(in_bucket))
+            .withColumn("_part", F.max(F.when(opens, F.col("ts"))).over(in_bucket)))
+    # steps at one time count in the funnel's order
+    parts = rows.groupBy("mid", "_bucket", "_part").agg(
+        F.max("ts").alias("_end"), F.sort_array(F.collect_list(F.when(F.col("step").isNotNull(), F.struct("ts", "step")))).alias("_steps"))
+    leads = [F.aggregate("_steps", F.lit(reached), lambda at, x: F.when(x["step"] == at + 1, at + 1).otherwise(at)) for reached in range(len(FUNNEL))]
+    parts = parts.select("mid", "_part", "_end", F.array(*leads, F.lit(len(FUNNEL))).alias("_leads"))
+
+    by_part = Window.partitionBy("mid").orderBy("_part")
+    new = _apart(F.col("_part"), F.col("_before"), gap_ms)
+    parts = (parts.withColumn("_before", F.lag("_end").over(by_part))
+             .withColumn("session_start", F.max(F.when(new, F.col("_part"))).over(by_part)))
+    ordered = F.sort_array(F.collect_list(F.struct("_part", "_leads")))
+    sessions = (parts.groupBy("mid", "session_start").agg(F.aggregate(ordered, F.lit(0), lambda at, x: F.get(x["_leads"], at)).alias("_reached"))
+                .select("session_start", *[(F.col("_reached") >= p).cast("int").alias(f"_r{p}") for p in range(1, len(FUNNEL) + 1)]))
     days = sessions.groupBy(utc_date(F.col("session_start")).alias("log_date")).agg(
         F.count(F.lit(1)).alias("_all"), *[F.sum(f"_r{p}").alias(f"_r{p}") for p in range(1, len(FUNNEL) + 1)])
     steps = F.array(*[F.struct(F.lit(p).alias("position"), F.lit(name).alias("step"), F.col(f"_r{p}").alias("sessions"))
