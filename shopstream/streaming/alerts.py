@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from shopstream.config import job_dir
+from shopstream.config import job_dir, materialize, remove_path
 from shopstream.functions.timefmt import utc_date
 from shopstream.operators import alerts as AL
 from shopstream.operators import logs as L
@@ -40,6 +40,7 @@ from shopstream.streaming.runner import run_until_done
 
 DEFAULT_DELAY_MS = 31 * 3_600_000
 DELAY_MS = DEFAULT_DELAY_MS
+STORED_KEYS = ["uid", "evid", "itemid"]
 ALERT_COLUMNS = ["alert_id", "mid", "uids", "item_ids", "events", "ts"]
 NO_WATERMARK = -(2 ** 62)
 # The end of year 9998: actions dated later are stored, but their windows never close.
@@ -82,13 +83,15 @@ class AlertJob:
 
     def write_batch(self, messages: DataFrame, batch_id: int) -> None:
         spark = messages.sparkSession
-        parsed = L.with_parsed(messages.where(F.col("topic") == L.EVENT_TOPIC), L.ACTION_KEYS).persist()
+        parsed = L.with_parsed(messages.where(F.col("topic") == L.EVENT_TOPIC), STORED_KEYS)
+        # decoded once into files: a split of packed messages is many times larger as a cached block
+        parsed, written = materialize(parsed.select(
+            L.reject_reason(F.col("topic")).isNull().alias("usable"), *L.action_columns(keep_payload_key=True, keys=STORED_KEYS)), "alerts/batch")
         try:
             newest = parsed.agg(F.max(F.least("ts", F.unix_millis("arrival_time")))).first()[0]
             prev_wm = self.previous_watermark(spark, batch_id)
             new_wm = prev_wm if newest is None else max(prev_wm, int(newest) - self.delay_ms)
-            actions = (parsed.where(L.reject_reason(F.col("topic")).isNull())
-                       .select(*L.action_columns(keep_payload_key=True))
+            actions = (parsed.where("usable")
                        .select("mid", "ts", "payload_key", "msg_id", "uid", "evid", "itemid", "log_date"))
             last_end = F.floor(F.col("ts") / AL.PANE_MS) * AL.PANE_MS + AL.WINDOW_MS
             on_time = actions.where(last_end > F.lit(prev_wm))
@@ -101,7 +104,7 @@ class AlertJob:
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(BATCH_COL).parquet(self.progress_path))
         finally:
-            parsed.unpersist()
+            remove_path(spark, written)
 
     def closed_alerts(self, spark: SparkSession, prev_wm: int, new_wm: int) -> DataFrame:
         """Alerts of the windows ending in (prev_wm, new_wm]."""

@@ -115,6 +115,13 @@ def test_an_alert_stream_keeps_actions_after_one_dated_ahead(spark):
     assert {tuple(a.uids) for a in job.alerts.read(spark).collect()} == {("2", "3", "4")}
 
 
+def test_an_alert_batch_is_kept_in_files_and_not_cached(spark, monkeypatch):
+    job, root = SA.AlertJob(f"{_scratch()}/job"), spark.conf.get("spark.checkpoint.dir")
+    monkeypatch.setattr(type(spark.range(1)), "persist", None)
+    job.write_batch(SA.heartbeat_rows(spark, 1_772_409_600_000), 0)
+    assert job.progress(spark).count() == 1 and not os.listdir(f"{root}/alerts/batch")
+
+
 def test_streams_without_input_rows_return_empty_tables(spark, small_dir):
     folder = _scratch()
     for name in ("app_logs", "binlog_entries"):
