@@ -5,11 +5,10 @@ Windows are 300 s long and start every 10 s, so every action lies in 30 windows.
 action into 30 windows multiplies the shuffle by 30 and builds 30 event lists per action. The batch
 plan instead works on 10 s panes (a window is exactly 30 consecutive panes):
 
-1. distinct (device, pane, coupon account) triples and (device, pane) pairs with a click are
-   small; only they are fanned out to the 30 windows containing the pane;
-2. windows with 3+ accounts and no click are the alerting ones;
-3. only for alerting windows are the pane's actions gathered into the account, item and event
-   lists.
+1. each coupon account of a device, and its clicks, turn into stretches of windows that hold them,
+   cut at full hours so that a busy device is spread over many tasks;
+2. counting where stretches begin and end gives the windows with 3+ accounts and no click;
+3. only for alerting windows are the actions gathered into the account, item and event lists.
 
 The streaming job (:mod:`shopstream.streaming.alerts`) applies the same rule to a watermarked
 sliding-window aggregate.
@@ -17,7 +16,7 @@ sliding-window aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.config import materialize
@@ -27,6 +26,8 @@ from shopstream.operators.asof import latest_before
 PANE_MS = 10_000
 WINDOW_MS = 300_000
 PANES_PER_WINDOW = WINDOW_MS // PANE_MS
+PANES_PER_MINUTE = 60_000 // PANE_MS
+PANES_PER_HOUR = 3_600_000 // PANE_MS
 MIN_ACCOUNTS = 3
 COUPON = "coupon"
 CLICK = "clickItem"
@@ -37,9 +38,37 @@ def alert_id(mid, end_ms):
     return F.concat(mid, F.lit("_"), F.floor(end_ms / F.lit(60_000)).cast("string"))
 
 
-def _covering_windows(pane):
-    """Start panes of the 30 windows that contain ``pane``."""
-    return F.sequence(pane - (PANES_PER_WINDOW - 1), pane)
+def _alerting(acts: DataFrame, min_accounts: int, latest_only: bool) -> DataFrame:
+    """``(mid, wpane)``: first panes of the alerting windows; with ``latest_only`` the last one of each minute.
+
+    An account's windows are those from 29 panes before each of its panes on, less those of its pane before. Counting
+    up where such a stretch begins and down where it ends gives the accounts of every window.
+    """
+    last = PANES_PER_WINDOW - 1
+    coupon = (F.col("evid") == COUPON) & F.col("uid").isNotNull()
+    # an account of null stands for clicks
+    panes = acts.where(coupon | (F.col("evid") == CLICK)).select("mid", "pane", F.when(coupon, F.col("uid")).alias("uid"))
+    hours = F.array_distinct(F.array(F.floor((F.col("pane") - last) / PANES_PER_HOUR), F.floor(F.col("pane") / PANES_PER_HOUR)))
+    panes = panes.select("*", F.explode(hours).alias("hour")).repartition("mid", "hour").distinct()
+    before = F.lag("pane").over(Window.partitionBy("mid", "hour", "uid").orderBy("pane"))
+    begin = F.greatest(F.col("pane") - last, before + 1, F.col("hour") * PANES_PER_HOUR)
+    end = F.least(F.col("pane") + 1, (F.col("hour") + 1) * PANES_PER_HOUR)
+    steps = F.inline(F.array(F.struct(F.col("begin").alias("wpane"), F.lit(1).alias("step")), F.struct(F.col("end").alias("wpane"), F.lit(-1).alias("step"))))
+    changes = (panes.select("mid", "hour", "uid", begin.alias("begin"), end.alias("end")).where("begin < end").select("mid", "hour", "uid", steps)
+               .groupBy("mid", "hour", "wpane").agg(F.sum(F.when(F.col("uid").isNotNull(), F.col("step")).otherwise(0)).alias("accounts"),
+                                                    F.sum(F.when(F.col("uid").isNull(), F.col("step")).otherwise(0)).alias("clicks")))
+    by_time = Window.partitionBy("mid", "hour").orderBy("wpane")
+    upto = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = (changes.select("mid", "hour", "wpane", (F.lead("wpane").over(by_time) - 1).alias("to"),
+                            F.sum("accounts").over(upto).alias("accounts"), F.sum("clicks").over(upto).alias("clicks"))
+             .where((F.col("accounts") >= min_accounts) & (F.col("clicks") == 0) & F.col("to").isNotNull()))
+    if not latest_only:
+        return found.select("mid", F.explode(F.sequence("wpane", "to")).alias("wpane"))
+    # windows that end in one minute begin in one, as they are whole minutes long
+    minutes = F.sequence(F.floor(F.col("wpane") / PANES_PER_MINUTE), F.floor(F.col("to") / PANES_PER_MINUTE))
+    return (found.select("mid", "hour", "to", F.explode(minutes).alias("minute"))
+            .groupBy("mid", "hour", "minute").agg(F.max(F.least("to", F.col("minute") * PANES_PER_MINUTE + (PANES_PER_MINUTE - 1))).alias("wpane"))
+            .select("mid", "wpane"))
 
 
 def alert_windows(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS, checkpoint: bool = True,
@@ -55,24 +84,18 @@ def alert_windows(actions: DataFrame, min_accounts: int = MIN_ACCOUNTS, checkpoi
     acts = actions.select("mid", "ts", "msg_id", "uid", "evid", "itemid",
                           F.floor(F.col("ts") / PANE_MS).alias("pane"))
     if checkpoint:
-        # read by three branches below: decode the log once and keep it in the checkpoint folder
+        # read by both branches below: decode the log once and keep it in the checkpoint folder
         acts, _ = materialize(acts, "alerts/actions")
     coupon = F.col("evid") == COUPON
-    accounts = (acts.where(coupon & F.col("uid").isNotNull()).select("mid", "pane", "uid").distinct()
-                .select("mid", "uid", F.explode(_covering_windows(F.col("pane"))).alias("wpane"))
-                .groupBy("mid", "wpane").agg(F.count_distinct("uid").alias("_accounts"))
-                .where(F.col("_accounts") >= min_accounts))
-    clicked = (acts.where(F.col("evid") == CLICK).select("mid", "pane").distinct()
-               .select("mid", F.explode(_covering_windows(F.col("pane"))).alias("wpane")).distinct())
-    alerting = accounts.join(clicked, ["mid", "wpane"], "left_anti").select("mid", "wpane")
-    if latest_only:
-        minute = alert_id(F.col("mid"), F.col("wpane") * PANE_MS + WINDOW_MS)
-        alerting = alerting.groupBy("mid", minute.alias("_id")).agg(F.max("wpane").alias("wpane")).drop("_id")
-
-    members = alerting.select("mid", "wpane",
-                              F.explode(F.sequence(F.col("wpane"), F.col("wpane") + (PANES_PER_WINDOW - 1)))
-                              .alias("pane"))
-    details = (members.join(acts, ["mid", "pane"])
+    alerting = _alerting(acts, min_accounts, latest_only)
+
+    # a window lies in two blocks of its own length at most
+    block = F.floor(F.col("pane") / PANES_PER_WINDOW)
+    blocks = F.array_distinct(F.array(F.floor(F.col("wpane") / PANES_PER_WINDOW),
+                                      F.floor((F.col("wpane") + (PANES_PER_WINDOW - 1)) / PANES_PER_WINDOW)))
+    details = (alerting.select("mid", "wpane", F.explode(blocks).alias("block"))
+               .join(acts.withColumn("block", block), ["mid", "block"])
+               .where(F.col("pane").between(F.col("wpane"), F.col("wpane") + (PANES_PER_WINDOW - 1)))
                .groupBy("mid", "wpane")
                .agg(F.array_sort(F.collect_set(F.when(coupon, F.col("uid")))).alias("uids"),
                     F.array_sort(F.collect_set(F.when(coupon, F.col("itemid")))).alias("item_ids"),

@@ -11,7 +11,7 @@ from shopstream.sources import tables as T
 
 
 def _actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    decoded = L.decode_actions(T.app_logs(spark, data_dir), keep_payload_key=True)
+    decoded = L.decode_actions(T.app_logs(spark, data_dir), keep_payload_key=True, keys=["uid", "evid", "itemid"])
     return L.distinct_payloads(decoded.select("mid", "ts", "payload_key", "msg_id", "uid", "evid", "itemid"))
 
 

@@ -1,5 +1,7 @@
 """Coupon-abuse rule against its reference SQL, and hand-made cases of the rule."""
 
+import random
+
 import pytest
 
 from shopstream.operators import alerts as AL
@@ -61,3 +63,19 @@ def test_event_at_window_end_is_outside(spark):
     rows = [("d", BASE, "1", "coupon", "5"), ("d", BASE + 1, "2", "coupon", "6"),
             ("d", BASE + 300_000, "3", "coupon", "5")]
     assert AL.alert_windows(_actions(spark, rows)).count() == 0
+
+
+def test_windows_over_full_hours_match_a_plain_count(spark, tmp_path):
+    rng, hour = random.Random(5), 3_600_000
+    rows = [("d", 500_000 * hour + rng.randrange(-900, 900) * 1000, str(rng.randrange(6)), rng.choice(["coupon"] * 40 + ["clickItem"]), "1") for _ in range(70)]
+    actions = _actions(spark, rows)
+    got = {r.ts for r in AL.alert_windows(actions).collect()}
+    expected = set()
+    for end in range(500_000 * hour - 1_200_000, 500_000 * hour + 1_300_000, 10_000):
+        inside = [r for r in rows if end - 300_000 <= r[1] < end]
+        if len({r[2] for r in inside if r[3] == "coupon"}) >= 3 and all(r[3] != "clickItem" for r in inside):
+            expected.add(end)
+    assert expected and got == expected
+    actions.write.parquet(f"{tmp_path}/actions")
+    plan = AL.alert_windows(spark.read.parquet(f"{tmp_path}/actions"), checkpoint=False)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 2
