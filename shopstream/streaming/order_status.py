order_status_hourly_stream: keep the state of neighbouring orders together

Symptom: the job spent nearly all of its time in Python, which was called once for each order.
Evidence: on 0.03 GB of changes it took 5394 CPU seconds a GB. The stage that keeps the state took 177 seconds of tasks for 130343 changes, 2 of them in the JVM; a function that did nothing was as slow, so the calls themselves cost the time.
Fix: orders whose ids differ in the last two characters only share an entry of the state, so one call takes all their changes. An entry stays small however many orders there are.
Effect: at 1 GB of input CPU 2402 -> 472 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 13099 -> 882 s, shuffle 0.15 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.96 GB, longest task 87 -> 18 s, peak JVM execution memory of a task 68 -> 69 MB; with hot keys, at 1 GB of input CPU 2509 -> 439 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -3,10 +3,14 @@
 An order counts in one group at a time. The stream keeps, for each order, only its last change and the group that this
 put it in. A later change takes the order out of that group and adds it to its new one, so a batch writes what it
 changed and never reads the orders again.
+
+Orders whose ids differ in the last two characters only share an entry of the state. Each entry costs a call of Python,
+which takes far longer than the few changes in it, and orders numbered in turn mostly change at about the same time.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -23,6 +27,7 @@ from shopstream.streaming.runner import run_until_done
 
 GROUP = ["create_date", "create_hour", "order_status"]
 GROUP_TYPES = "create_date string, create_hour string, order_status string"
+CHANGE = ["entry_id", "row_index", *GROUP]
 
 
 def status_table(path: str) -> KeyedTable:
@@ -41,25 +46,30 @@ def grouped_changes(entries: DataFrame) -> DataFrame:
 
 
 def move(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Where the order's last change is new: -1 for the group it was in, if any, and 1 for its new one."""
-    before = last = state.get if state.exists else None
+    """Of each order whose last change is new: -1 for the group it was in, if any, and 1 for its new one, added up by group."""
+    before = {order: tuple(change) for order, change in state.get[0].items()} if state.exists else {}
+    new = {}
     for frame in frames:
-        row = frame.sort_values(["entry_id", "row_index"]).iloc[-1]
-        place = int(row.entry_id), int(row.row_index)
-        if last is None or place > tuple(last[:2]):
-            last = (*place, *(x if isinstance(x, str) else None for x in row[GROUP]))
-    if last is not before:
-        state.update(last)
-        if before is None or tuple(before[2:]) != last[2:]:
-            moved = [(*last[2:], 1)] + ([(*before[2:], -1)] if before is not None else [])
-            yield pd.DataFrame(moved, columns=[*GROUP, "orders"])
+        for order, *change in frame[["id", *CHANGE]].itertuples(index=False, name=None):
+            last = new.get(order) or before.get(order)
+            if last is None or tuple(change[:2]) > last[:2]:
+                new[order] = (*change[:2], *(x if isinstance(x, str) else None for x in change[2:]))
+    if new:
+        state.update((before | new,))
+        moved = Counter(change[2:] for change in new.values())
+        moved.subtract(before[order][2:] for order in new if order in before)
+        rows = [(*group, orders) for group, orders in moved.items() if orders]
+        if rows:
+            yield pd.DataFrame(rows, columns=[*GROUP, "orders"])
 
 
 def run_status_stream(entries: DataFrame, base: str) -> KeyedTable:
     """Process what is there. A repeated batch writes its own changes again, and they count once."""
     counts = status_table(f"{base}/counts")
-    moved = grouped_changes(entries).groupBy("id").applyInPandasWithState(
-        move, f"{GROUP_TYPES}, orders bigint", f"entry_id bigint, row_index int, {GROUP_TYPES}", "update", GroupStateTimeout.NoTimeout)
+    neighbours = F.left("id", F.length("id") - 2).alias("neighbours")
+    moved = grouped_changes(entries).select(neighbours, "*").groupBy("neighbours").applyInPandasWithState(
+        move, f"{GROUP_TYPES}, orders bigint", f"orders map<string, struct<entry_id bigint, row_index int, {GROUP_TYPES}>>", "update",
+        GroupStateTimeout.NoTimeout)
     run_until_done(moved, lambda batch, n: counts.write_batch(batch.groupBy(*GROUP).agg(F.sum("orders").alias("orders")).where("orders != 0"), n),
                    f"{base}/checkpoint", "update")
     return counts
