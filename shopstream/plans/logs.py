event_mix_hourly: shuffle only the fields that the counts need

Symptom: the job shuffled nearly three times as much as it read.
Evidence: on 0.06 GB of logs it wrote 167 MB of shuffle, 144 MB of it to find copies of actions. Each action carried its page and item ids, its day and hour as text and a 32-byte hash.
Fix: jobs name the fields they need, day and hour are told from the time after copies are gone, and 128 bits of the hash tell payloads apart.
Effect: at 1 GB of input CPU 1020 -> 747 s, shuffle 1.84 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 77 -> 50 s, peak JVM execution memory of a task 403 -> 470 MB; at 6 GB of input CPU 4913 -> 3846 s, shuffle 11.21 -> 6.63 GB, spill 0.00 -> 0.00 GB, read 2.63 -> 2.63 GB, longest task 118 -> 85 s, peak JVM execution memory of a task 671 -> 403 MB; with hot keys, at 1 GB of input CPU 966 -> 797 s, shuffle 1.84 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 71 -> 57 s, peak JVM execution memory of a task 403 -> 470 MB.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstream.functions.timefmt import utc_date, utc_hour
 from shopstream.operators import activity as A
 from shopstream.operators import logs as L
 from shopstream.operators import clusters as C
@@ -20,10 +21,16 @@ def _startups(spark: SparkSession, data_dir: str, keep_payload_key: bool = False
     return L.decode_startups(T.app_logs(spark, data_dir), keep_payload_key)
 
 
-def _distinct_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    actions = L.decode_actions(T.app_logs(spark, data_dir), keep_payload_key=True)
-    return L.distinct_payloads(actions.select("mid", "ts", "payload_key", "msg_id", "evid", "pgid", "npgid", "itemid",
-                                              "log_date", "log_hour"))
+def _distinct_actions(spark: SparkSession, data_dir: str, fields: list[str]) -> DataFrame:
+    """Distinct actions with their device, day, hour and ``fields``.
+
+    All of an action's columns are shuffled to find its copies. So jobs name the fields they need, day and hour are told
+    from the time afterwards, and half of the payload's SHA-256, 128 bits, tells payloads apart.
+    """
+    actions = L.decode_actions(T.app_logs(spark, data_dir), keep_payload_key=True, keys=fields)
+    key = F.substring("payload_key", 1, 16).alias("payload_key")
+    distinct = L.distinct_payloads(actions.select("mid", "ts", key, "msg_id", *fields))
+    return distinct.withColumns({"log_date": utc_date(F.col("ts")), "log_hour": utc_hour(F.col("ts"))})
 
 
 def startup_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,17 +120,17 @@ def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_mix_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actions and devices per hour and action kind."""
-    return A.event_mix_hourly(_distinct_actions(spark, data_dir))
+    return A.event_mix_hourly(_distinct_actions(spark, data_dir, ["evid"]))
 
 
 def item_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item and day: counts per action kind and devices."""
-    return A.item_engagement(_distinct_actions(spark, data_dir))
+    return A.item_engagement(_distinct_actions(spark, data_dir, ["evid", "itemid"]))
 
 
 def page_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page transitions per day."""
-    return A.page_flow(_distinct_actions(spark, data_dir))
+    return A.page_flow(_distinct_actions(spark, data_dir, ["pgid", "npgid"]))
 
 
 def log_collect(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,6 +49,11 @@ def test_each_table_is_scanned_once(spark, small_dir, job, scans):
     assert _plan(job(spark, small_dir)).count("FileScan parquet") == scans
 
 
+def test_action_counts_shuffle_only_the_fields_they_need(spark, small_dir):
+    assert "evid" in (plan := _plan(logs.event_mix_hourly(spark, small_dir)))
+    assert not [f for f in ("itemid", "pgid", "npgid", "appid") if f in plan]
+
+
 def test_day_filter_prunes_keyed_table_partitions(spark):
     # the day is part of the key, as in the daily-active table: the filter passes the resolution
     table = KeyedTable(tempfile.mkdtemp(prefix="plan-") + "/t", keys=["log_date", "k"], order_by=["v"],
